@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlens.plans import blocks, reports
+from crashlens.plans import blocks, quality, reports, trends
+from crashlens.schema import RECORD_TABLES
+from crashlens.session import fresh_dir
 from crashlens.sources.tables import CrashTables
 
 
@@ -179,3 +181,148 @@ def rank_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     return blocks.group_leaders(open_tables(spark, data_dir).units)
+
+
+# Current crash versions and crash-level analyses ------------------------------
+
+def crash_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merges all report versions into a fresh current-crash table and reads it back."""
+    from crashlens.operators.versions import read_merged, upsert_best
+    from pyspark.sql import functions as F
+    target = fresh_dir(spark, "current_crashes")
+    upsert_best(spark, target, open_tables(spark, data_dir).crashes, "CRASH_ID",
+                [F.col("RPT_SEQ_NBR")])
+    return read_merged(spark, target)
+
+
+def crash_snapshot_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.crash_snapshot_as_of(open_tables(spark, data_dir).crashes)
+
+
+def fatal_crashes_by_county_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.fatal_crashes_by_county_month(open_tables(spark, data_dir).crashes)
+
+
+def crash_hour_weekday_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.crash_hour_weekday_counts(open_tables(spark, data_dir).crashes)
+
+
+def rolling_28_day_fatal_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.rolling_28_day_fatal_crashes(open_tables(spark, data_dir).crashes)
+
+
+def report_lag_median_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.report_lag_median_by_county(open_tables(spark, data_dir).crashes)
+
+
+def speed_limit_fatality_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.speed_limit_fatality_rate(open_tables(spark, data_dir).crashes)
+
+
+def late_report_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.late_report_share_by_month(open_tables(spark, data_dir).crashes)
+
+
+def unlicensed_driver_share_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = open_tables(spark, data_dir)
+    return trends.unlicensed_driver_share_by_county(t.persons, t.crashes)
+
+
+def crash_severity_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = open_tables(spark, data_dir)
+    return trends.crash_severity_reconciliation(t.crashes, t.persons)
+
+
+def vehicle_repeat_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = open_tables(spark, data_dir)
+    return trends.vehicle_repeat_history(t.units, t.crashes)
+
+
+def units_per_crash_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.units_per_crash_histogram(open_tables(spark, data_dir).units)
+
+
+def multi_vehicle_fatal_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = open_tables(spark, data_dir)
+    return trends.multi_vehicle_fatal_crashes(t.units, t.persons)
+
+
+def motorcycle_helmet_injury(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = open_tables(spark, data_dir)
+    return trends.motorcycle_helmet_injury(t.units, t.persons)
+
+
+def motorcycle_endorsement_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = open_tables(spark, data_dir)
+    return trends.motorcycle_endorsement_gap(t.units, t.endorsements)
+
+
+def injury_severity_by_body_style(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = open_tables(spark, data_dir)
+    return trends.injury_severity_by_body_style(t.units, t.persons)
+
+
+def contributing_factor_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.contributing_factor_top10(open_tables(spark, data_dir).units)
+
+
+def top_makes_per_plate_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.top_makes_per_plate_state(open_tables(spark, data_dir).units)
+
+
+def casualty_rollup_state_make(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.casualty_rollup_state_make(open_tables(spark, data_dir).units)
+
+
+# Data quality ---------------------------------------------------------------
+
+def duplicate_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_row_audit(open_tables(spark, data_dir), RECORD_TABLES)
+
+
+def unit_key_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audits unit keys; conflicting keys' rows are written to a quarantine table."""
+    units = open_tables(spark, data_dir).units
+    clean, conflicts = quality.split_unit_keys(units)
+    out = fresh_dir(spark, "unit_key_quarantine")
+    conflicts.write.parquet(f"{out}/quarantine")
+    clean.write.parquet(f"{out}/clean")
+    return quality.unit_key_validation(units)
+
+
+def orphan_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes clean and orphan child rows per source, then summarises the quarantine."""
+    t = open_tables(spark, data_dir)
+    out = fresh_dir(spark, "orphan_quarantine")
+    for name in quality.ORPHAN_SOURCES:
+        clean, orphans = quality.split_orphans(t.units, t[name])
+        orphans.write.parquet(f"{out}/quarantine/{name}")
+        clean.write.parquet(f"{out}/clean/{name}")
+    return quality.orphan_summary(
+        {name: spark.read.parquet(f"{out}/quarantine/{name}") for name in quality.ORPHAN_SOURCES})
+
+
+def code_value_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarises unlisted coded values; the offending rows are written for review."""
+    t = open_tables(spark, data_dir)
+    out = fresh_dir(spark, "code_review")
+    for name in ("units", "persons"):
+        fields = quality.coded_fields(t.codebook, t[name])
+        quality.invalid_code_rows(t[name], t.codebook, fields).write.parquet(f"{out}/{name}")
+    return quality.code_value_validation(t.units, t.persons, t.codebook)
+
+
+def death_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = open_tables(spark, data_dir)
+    return quality.death_count_reconciliation(t.units, t.persons)
+
+
+def citation_reuse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.citation_reuse_audit(open_tables(spark, data_dir).charges)
+
+
+def vin_check_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes flagged motor-vehicle rows to a quarantine table and reads them back."""
+    out = fresh_dir(spark, "vin_quarantine")
+    quality.vin_check_quarantine(open_tables(spark, data_dir).units).write.parquet(out)
+    return spark.read.parquet(out)

@@ -61,3 +61,23 @@ def keep_top_values(df: DataFrame, col: str, k: int, exclude: Sequence[str] = ()
     """
     basis = df if basis is None else basis
     return df.join(top_values(basis, col, k, exclude), col, "left_semi").select(*df.columns)
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+                   ) -> DataFrame:
+    """Equi-join on ``keys`` where NULL matches NULL; the keys appear once.
+
+    Used to bring group-level results back to their groups when a NULL group
+    key (an unknown county) is a group of its own. Spark still plans it as an
+    equi-join, so it shuffles or broadcasts like any other.
+    """
+    renamed = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys],
+                           *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        term = left[k].eqNullSafe(renamed[f"__r_{k}"])
+        cond = term if cond is None else cond & term
+    out = left.join(renamed, cond, how)
+    if how in ("left_semi", "left_anti", "semi", "anti"):
+        return out
+    return out.drop(*[f"__r_{k}" for k in keys])
