@@ -326,3 +326,81 @@ def vin_check_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     out = fresh_dir(spark, "vin_quarantine")
     quality.vin_check_quarantine(open_tables(spark, data_dir).units).write.parquet(out)
     return spark.read.parquet(out)
+
+
+# Estimates and samples -------------------------------------------------------
+
+def approx_distinct_crashes_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crashlens.plans import estimates
+    return estimates.approx_distinct_crashes_by_make(open_tables(spark, data_dir).units)
+
+
+def approx_age_quantiles_by_person_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crashlens.plans import estimates
+    return estimates.approx_age_quantiles_by_person_type(open_tables(spark, data_dir).persons)
+
+
+def approx_frequent_driver_zips(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crashlens.plans import estimates
+    return estimates.approx_frequent_driver_zips(open_tables(spark, data_dir).persons)
+
+
+def stratified_person_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crashlens.plans import estimates
+    return estimates.stratified_person_sample(open_tables(spark, data_dir).persons)
+
+
+# Loading, writing and the report batch ---------------------------------------
+
+def table_paths(data_dir: str, names, fmt: str = "parquet") -> dict[str, str]:
+    """Name-to-location map of tables stored as ``<data_dir>/<name>.<fmt>``."""
+    return {n: f"{data_dir.rstrip('/')}/{n}.{fmt}" for n in names}
+
+
+def table_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opens the six report tables from a name-to-location map and counts their rows."""
+    from crashlens.schema import REPORT_TABLES
+    from crashlens.sources.tables import load_tables, table_row_counts
+    tables = load_tables(spark, table_paths(data_dir, REPORT_TABLES), fmt="parquet")
+    return table_row_counts(tables)
+
+
+def report_destinations(spark: SparkSession) -> dict[str, str]:
+    """Fresh output folders for the eight reports."""
+    from crashlens.plans.batch import REPORTS
+    base = fresh_dir(spark, "reports")
+    return {name: f"{base}/{name}" for name in REPORTS}
+
+
+def report_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the eight reports into fresh folders and returns the written row counts."""
+    from crashlens.plans.batch import run_reports
+    from crashlens.schema import REPORT_TABLES
+    from crashlens.sources.tables import load_tables
+    tables = load_tables(spark, table_paths(data_dir, REPORT_TABLES), fmt="parquet")
+    return run_reports(tables, report_destinations(spark))
+
+
+def report_file_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the body-style ethnicity report as one CSV file and reads it back typed."""
+    from pyspark.sql import types as T
+    from crashlens.sources.csv import scan_csv, write_report
+    t = open_tables(spark, data_dir)
+    folder = fresh_dir(spark, "report_file")
+    write_report(reports.body_style_top_ethnicity(t.units, t.persons), folder,
+                 ["VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID"])
+    types = {"VEH_BODY_STYL_ID": T.StringType(), "PRSN_ETHNICITY_ID": T.StringType(),
+             "TOTAL_CNT": T.LongType()}
+    return scan_csv(spark, folder, types=types)
+
+
+def male_person_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exports every male person row to CSV in parallel files and reads the export back."""
+    from crashlens.sources.csv import export_table
+    from crashlens.sources.ingest import read_typed_csv
+    folder = fresh_dir(spark, "male_persons")
+    export_table(reports.person_extract(open_tables(spark, data_dir).persons), folder)
+    return read_typed_csv(spark, folder, "persons")
+
+
+REPORT_FILE_WRITE_SQL = reports.BODY_STYLE_TOP_ETHNICITY_SQL

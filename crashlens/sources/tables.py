@@ -105,3 +105,8 @@ def table_row_counts(tables: Mapping[str, DataFrame], names: Iterable[str] | Non
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+TABLE_LOAD_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}"
+    for t in ("units", "persons", "charges", "damages", "endorsements", "restrictions"))
