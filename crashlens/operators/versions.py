@@ -9,13 +9,14 @@ table whatever the batch order, and is idempotent when a batch is replayed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.session import shared_dir
 from crashlens.sources.csv import replace_folder
-from crashlens.session import fresh_dir
 
 BUCKET = "_bucket"
 
@@ -62,35 +63,54 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def upsert_best(spark: SparkSession, path: str, updates: DataFrame, key: str,
-                order: Sequence[Column], buckets: int = 64) -> None:
-    """Merges ``updates`` into the parquet table at ``path``, keeping the best row per key.
+def merge_into(spark: SparkSession, path: str, updates: DataFrame, key: Sequence[str] | str,
+               reduce: Callable[[DataFrame], DataFrame], buckets: int = 64) -> None:
+    """Merges ``updates`` into the parquet table at ``path``, one row per key.
 
-    The table is partitioned by a hash bucket of the key. Only buckets that
-    the update touches are read, merged and rewritten (dynamic partition
-    overwrite); the merged buckets are checkpointed first so that the rewrite
-    never reads the files it replaces. New keys are inserted, worse versions
-    replaced, and replaying the same updates leaves the table as it is.
+    ``reduce`` combines any number of rows per key into one; it must be
+    idempotent and order-free (a maximum, a minimum, a sum of distinct
+    contributions), so that replaying a batch or merging in another order
+    gives the same table. The table is partitioned by a hash bucket of the
+    key and only the buckets an update touches are read, merged and rewritten
+    with dynamic partition overwrite. Merged buckets are checkpointed first so
+    that the rewrite never reads the files it replaces.
     """
+    keys = [key] if isinstance(key, str) else list(key)
+    shared_dir(spark)
+
+    def bucketed(df: DataFrame) -> DataFrame:
+        return df.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in keys]),
+                                            F.lit(buckets)).cast("int"))
+
     cols = [c for c in updates.columns if c != BUCKET]
-    fresh = best_versions(updates.select(*cols), key, order).withColumn(
-        BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
+    if updates.isEmpty():
+        return
+    fresh = bucketed(reduce(updates.select(*cols)))
     if not _path_exists(spark, path):
-        staged = f"{path.rstrip('/')}.staging-{fresh_dir(spark, 'merge').rsplit('/', 1)[1]}"
+        staged = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex}"
         fresh.write.partitionBy(BUCKET).parquet(staged)
         replace_folder(spark, staged, path)
         return
-    current = spark.read.parquet(path)
+    current = spark.read.schema(fresh.schema).parquet(path)
+    out_cols = [c for c in fresh.columns if c != BUCKET]
     touched = fresh.select(BUCKET).distinct()
-    merged = best_versions(
-        current.join(touched, BUCKET, "left_semi").select(*cols).unionByName(fresh.select(*cols)),
-        key, order)
-    merged = merged.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
-    merged = merged.checkpoint(eager=True)
+    both = (current.join(touched, BUCKET, "left_semi").select(*out_cols)
+            .unionByName(fresh.select(*out_cols)))
+    merged = bucketed(reduce(both)).checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
 
 
+def upsert_best(spark: SparkSession, path: str, updates: DataFrame, key: Sequence[str] | str,
+                order: Sequence[Column], buckets: int = 64) -> None:
+    """Merges ``updates`` into the table at ``path`` keeping the best row per key.
+
+    New keys are inserted and worse versions replaced; replaying the same
+    updates leaves the table as it is.
+    """
+    merge_into(spark, path, updates, key, lambda df: best_versions(df, key, order), buckets)
+
+
 def read_merged(spark: SparkSession, path: str) -> DataFrame:
     """The merged table at ``path`` without its bucket column."""
     return spark.read.parquet(path).drop(BUCKET)
