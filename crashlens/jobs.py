@@ -404,3 +404,15 @@ def male_person_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REPORT_FILE_WRITE_SQL = reports.BODY_STYLE_TOP_ETHNICITY_SQL
+
+
+# Networks -------------------------------------------------------------------
+
+def vin_crash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crashlens.plans import networks
+    return networks.vin_crash_components(open_tables(spark, data_dir).units)
+
+
+def zip_coinvolvement_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crashlens.plans import networks
+    return networks.zip_coinvolvement_rank(open_tables(spark, data_dir).persons)
