@@ -416,3 +416,32 @@ def vin_crash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def zip_coinvolvement_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     from crashlens.plans import networks
     return networks.zip_coinvolvement_rank(open_tables(spark, data_dir).persons)
+
+
+# Learned models -------------------------------------------------------------
+
+def person_fatality_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crashlens.plans import models
+    t = open_tables(spark, data_dir)
+    return models.person_fatality_risk_scores(t.persons, t.units, t.crashes,
+                                              model_path=fresh_dir(spark, "fatality_model"))
+
+
+def injury_severity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crashlens.plans import models
+    t = open_tables(spark, data_dir)
+    return models.injury_severity_classifier(t.persons, t.units, t.crashes,
+                                             model_path=fresh_dir(spark, "severity_model"))
+
+
+def unit_casualty_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crashlens.plans import models
+    t = open_tables(spark, data_dir)
+    return models.unit_casualty_regression(t.units, t.persons, t.crashes,
+                                           model_path=fresh_dir(spark, "casualty_model"))
+
+
+def crash_location_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crashlens.plans import models
+    return models.crash_location_clusters(open_tables(spark, data_dir).crashes,
+                                          model_path=fresh_dir(spark, "hotspot_model"))
