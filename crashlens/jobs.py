@@ -445,3 +445,22 @@ def crash_location_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     from crashlens.plans import models
     return models.crash_location_clusters(open_tables(spark, data_dir).crashes,
                                           model_path=fresh_dir(spark, "hotspot_model"))
+
+
+# Questions as worded --------------------------------------------------------
+
+def alcohol_factor_zip_top5(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crashlens.plans import questions
+    t = open_tables(spark, data_dir)
+    return questions.alcohol_factor_zip_top5(t.units, t.persons)
+
+
+def insured_high_damage_crash_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crashlens.plans import questions
+    t = open_tables(spark, data_dir)
+    return questions.insured_high_damage_crash_count(t.units, t.damages)
+
+
+def weather_light_fatality_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crashlens.plans import questions
+    return questions.weather_light_fatality_rate(open_tables(spark, data_dir).crashes)

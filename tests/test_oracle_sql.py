@@ -10,7 +10,7 @@ import duckdb
 import pytest
 
 from crashlens import jobs
-from crashlens.plans import batch, blocks, estimates, quality, reports, trends
+from crashlens.plans import batch, blocks, estimates, quality, questions, reports, trends
 from crashlens.sources import tables
 from tests.conftest import bag
 
@@ -64,6 +64,11 @@ CASES = {
     "table_load_counts": (jobs.table_load_counts, tables.TABLE_LOAD_COUNTS_SQL),
     "report_batch_run": (jobs.report_batch_run, batch.REPORT_BATCH_RUN_SQL),
     "report_file_write": (jobs.report_file_write, jobs.REPORT_FILE_WRITE_SQL),
+    "alcohol_factor_zip_top5": (jobs.alcohol_factor_zip_top5, questions.ALCOHOL_FACTOR_ZIP_TOP5_SQL),
+    "insured_high_damage_crash_count": (jobs.insured_high_damage_crash_count,
+                                        questions.INSURED_HIGH_DAMAGE_CRASH_COUNT_SQL),
+    "weather_light_fatality_rate": (jobs.weather_light_fatality_rate,
+                                    questions.WEATHER_LIGHT_FATALITY_RATE_SQL),
 }
 for _name in ("crash_latest_upsert", "crash_snapshot_as_of", "fatal_crashes_by_county_month",
               "crash_hour_weekday_counts", "rolling_28_day_fatal_crashes",
