@@ -64,7 +64,9 @@ def shared_group_pagerank(membership: DataFrame, nodes: DataFrame, member: str,
     pairs = (membership.where(F.col(member).isNotNull() & F.col(group).isNotNull())
              .select(F.col(member).alias("m"), F.col(group).alias("g")).distinct())
     sizes = pairs.groupBy("g").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= 2)
-    links = pairs.join(sizes, "g").checkpoint(eager=True)
+    # Stored partitioned by group, so the per-group sums and the join back to the
+    # memberships need no shuffle of the membership table in the iterations.
+    links = pairs.join(sizes, "g").repartition("g").checkpoint(eager=True)
     weight = links.groupBy("m").agg(F.sum(F.col("size") - 1).alias("w"),
                                     F.count(F.lit(1)).alias("deg"))
     all_nodes = nodes.select(F.col(member).alias("m")).where(F.col("m").isNotNull()).distinct()

@@ -72,7 +72,9 @@ def merge_into(spark: SparkSession, path: str, updates: DataFrame, key: Sequence
     contributions), so that replaying a batch or merging in another order
     gives the same table. The table is partitioned by a hash bucket of the
     key and only the buckets an update touches are read, merged and rewritten
-    with dynamic partition overwrite. Merged buckets are checkpointed first so
+    with dynamic partition overwrite, one writer per bucket (one row per key
+    after the merge, so buckets are even). Size ``buckets`` so that a bucket
+    is about a gigabyte. Merged buckets are checkpointed first so
     that the rewrite never reads the files it replaces.
     """
     keys = [key] if isinstance(key, str) else list(key)
@@ -88,7 +90,7 @@ def merge_into(spark: SparkSession, path: str, updates: DataFrame, key: Sequence
     fresh = bucketed(reduce(updates.select(*cols)))
     if not _path_exists(spark, path):
         staged = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex}"
-        fresh.write.partitionBy(BUCKET).parquet(staged)
+        fresh.repartition(BUCKET).write.partitionBy(BUCKET).parquet(staged)
         replace_folder(spark, staged, path)
         return
     current = spark.read.schema(fresh.schema).parquet(path)
@@ -97,7 +99,7 @@ def merge_into(spark: SparkSession, path: str, updates: DataFrame, key: Sequence
     both = (current.join(touched, BUCKET, "left_semi").select(*out_cols)
             .unionByName(fresh.select(*out_cols)))
     merged = bucketed(reduce(both)).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (merged.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
 
 

@@ -21,7 +21,7 @@ from crashlens.operators.ranking import top_ranks, top_ranks_within
 from crashlens.operators.versions import as_of, latest_versions
 from crashlens.plans.reports import KEY, MAKE_PLACEHOLDERS
 
-# Latest version of each crash, as the oracles state it.
+# Latest version of each crash, in SQL, for the statements below.
 LATEST_CRASHES_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY CRASH_ID ORDER BY RPT_SEQ_NBR DESC) AS rn FROM crashes)
