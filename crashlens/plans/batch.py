@@ -12,6 +12,7 @@ untouched; names are checked before anything is written.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,16 +59,26 @@ def written_row_counts(spark, destinations: Mapping[str, str], names: Sequence[s
 
 
 def run_reports(tables: Mapping[str, DataFrame], destinations: Mapping[str, str],
-                only: Sequence[str] | None = None) -> DataFrame:
-    """Writes the named reports (all eight by default) and returns their written row counts."""
+                only: Sequence[str] | None = None, parallel: int = 4) -> DataFrame:
+    """Writes the named reports (all eight by default) and returns their written row counts.
+
+    Names are checked before anything is written. Up to ``parallel`` reports
+    are written at the same time, so their Spark jobs share the cluster
+    instead of queueing; each folder is still replaced whole.
+    """
     names = check_names(list(only) if only is not None else list(REPORTS), destinations)
-    spark = None
-    for name in names:
-        build, order = REPORTS[name]
-        df = build(tables)
-        spark = df.sparkSession
-        write_report(df, destinations[name],
-                     [F.col(c).asc_nulls_last() for c in order])
+    if not names:
+        raise ValueError("no reports to run")
+    built = {name: REPORTS[name][0](tables) for name in names}
+
+    def write(name: str) -> None:
+        order = [F.col(c).asc_nulls_last() for c in REPORTS[name][1]]
+        write_report(built[name], destinations[name], order)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        for future in [pool.submit(write, name) for name in names]:
+            future.result()
+    spark = next(iter(built.values())).sparkSession
     return written_row_counts(spark, destinations, names)
 
 

@@ -35,3 +35,23 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, not yet existing folder below the shared folder, one per call."""
     return f"{shared_dir(spark)}/crashlens/{purpose}/{uuid.uuid4().hex}"
+
+
+def cluster_settings(shuffle_partitions: int = 2000) -> dict[str, str]:
+    """Session settings these jobs are designed around, for large clusters.
+
+    Adaptive execution re-plans joins from measured sizes, coalesces small
+    shuffle partitions and splits skewed ones; the RocksDB state store keeps
+    streaming state (every version key seen) off the JVM heap. Pass them to
+    ``SparkSession.builder.config`` or ``spark-submit --conf``.
+    """
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
