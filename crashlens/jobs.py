@@ -10,6 +10,7 @@ cluster's shared checkpoint folder and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crashlens.plans import blocks, quality, reports, trends
 from crashlens.schema import RECORD_TABLES
@@ -188,7 +189,6 @@ def group_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 def crash_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merges all report versions into a fresh current-crash table and reads it back."""
     from crashlens.operators.versions import read_merged, upsert_best
-    from pyspark.sql import functions as F
     target = fresh_dir(spark, "current_crashes")
     upsert_best(spark, target, open_tables(spark, data_dir).crashes, "CRASH_ID",
                 [F.col("RPT_SEQ_NBR")])
@@ -283,11 +283,12 @@ def duplicate_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def unit_key_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audits unit keys; conflicting keys' rows are written to a quarantine table."""
     units = open_tables(spark, data_dir).units
-    clean, conflicts = quality.split_unit_keys(units)
+    clean, conflicts, audit = quality.split_unit_keys(units)
     out = fresh_dir(spark, "unit_key_quarantine")
     conflicts.write.parquet(f"{out}/quarantine")
     clean.write.parquet(f"{out}/clean")
-    return quality.unit_key_validation(units)
+    audit.write.parquet(f"{out}/audit")
+    return spark.read.parquet(f"{out}/audit")
 
 
 def orphan_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -295,11 +296,12 @@ def orphan_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     t = open_tables(spark, data_dir)
     out = fresh_dir(spark, "orphan_quarantine")
     for name in quality.ORPHAN_SOURCES:
-        clean, orphans = quality.split_orphans(t.units, t[name])
-        orphans.write.parquet(f"{out}/quarantine/{name}")
-        clean.write.parquet(f"{out}/clean/{name}")
-    return quality.orphan_summary(
-        {name: spark.read.parquet(f"{out}/quarantine/{name}") for name in quality.ORPHAN_SOURCES})
+        quality.tag_orphans(t.units, t[name]).write.partitionBy("orphan").parquet(f"{out}/{name}")
+    orphans = {}
+    for name in quality.ORPHAN_SOURCES:
+        tagged = spark.read.schema(t[name].schema.add("orphan", "boolean")).parquet(f"{out}/{name}")
+        orphans[name] = tagged.where(F.col("orphan")).drop("orphan")
+    return quality.orphan_summary(orphans)
 
 
 def code_value_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,18 +59,25 @@ HAVING sum(c) > 1
 """
 
 
-def split_unit_keys(units: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Splits units into clean rows (one per key) and the rows of conflicting keys.
+def split_unit_keys(units: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Splits units into clean rows (one per key), the rows of conflicting keys, and
+    the audit of keys with more than one row.
 
     A key whose rows are verbatim repeats passes on as one row; every row of a
-    key with two or more different rows goes to quarantine unchanged.
+    key with two or more different rows goes to quarantine unchanged (with its
+    repeats). The distinct rows and per-key counts are persisted, so the three
+    outputs share one full-row aggregation of the table.
     """
-    m = row_multiplicity(units)
-    conflicts = (m.groupBy(*KEY).agg(F.count(F.lit(1)).alias("__distinct"))
-                 .where(F.col("__distinct") > 1).select(*KEY))
+    m = row_multiplicity(units).persist(StorageLevel.MEMORY_AND_DISK)
+    per_key = (m.groupBy(*KEY).agg(F.sum("__copies").cast("bigint").alias("row_count"),
+                                   F.count(F.lit(1)).alias("distinct_rows"))
+               .persist(StorageLevel.MEMORY_AND_DISK))
+    conflicts = per_key.where(F.col("distinct_rows") > 1).select(*KEY)
     clean = m.join(conflicts, KEY, "left_anti").drop("__copies")
-    quarantine = units.join(conflicts, KEY, "left_semi")
-    return clean, quarantine
+    quarantine = (m.join(conflicts, KEY, "left_semi")
+                  .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
+                  .drop("__copies", "__copy"))
+    return clean, quarantine, per_key.where(F.col("row_count") > 1)
 
 
 ORPHAN_SOURCES = ("persons", "charges", "endorsements", "restrictions")
@@ -81,6 +89,18 @@ def split_orphans(units: DataFrame, child: DataFrame) -> tuple[DataFrame, DataFr
     return child.join(keys, KEY, "left_semi"), child.join(keys, KEY, "left_anti")
 
 
+def tag_orphans(units: DataFrame, child: DataFrame, flag: str = "orphan") -> DataFrame:
+    """``child`` with a boolean ``flag`` column: true when no units row has its key.
+
+    One left join against the distinct unit keys tags every row, so clean and
+    orphan rows can be written in a single pass (partitioned by the flag).
+    """
+    keys = (units.select(*KEY).where(F.col("CRASH_ID").isNotNull()).distinct()
+            .withColumn("__matched", F.lit(True)))
+    tagged = child.join(keys, KEY, "left")
+    return tagged.select(*child.columns, F.col("__matched").isNull().alias(flag))
+
+
 def orphan_summary(orphans: Mapping[str, DataFrame]) -> DataFrame:
     """One row per (source table, unit key) with its number of orphan rows."""
     parts = [df.groupBy(*KEY).agg(F.count(F.lit(1)).alias("orphan_rows"))
