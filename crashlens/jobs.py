@@ -11,11 +11,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from crashlens.plans import blocks, quality, reports, trends
-from crashlens.schema import RECORD_TABLES
+from crashlens.operators.versions import read_merged, upsert_best
+from crashlens.plans import blocks, estimates, models, networks, quality, questions, reports, trends
+from crashlens.plans.batch import REPORTS, run_reports
+from crashlens.schema import RECORD_TABLES, REPORT_TABLES
 from crashlens.session import fresh_dir
-from crashlens.sources.tables import CrashTables
+from crashlens.sources.csv import export_table, scan_csv, write_report
+from crashlens.sources.ingest import read_typed_csv
+from crashlens.sources.tables import CrashTables, load_tables, table_row_counts
 
 
 def open_tables(spark: SparkSession, data_dir: str) -> CrashTables:
@@ -188,7 +193,6 @@ def group_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crash_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merges all report versions into a fresh current-crash table and reads it back."""
-    from crashlens.operators.versions import read_merged, upsert_best
     target = fresh_dir(spark, "current_crashes")
     upsert_best(spark, target, open_tables(spark, data_dir).crashes, "CRASH_ID",
                 [F.col("RPT_SEQ_NBR")])
@@ -333,22 +337,18 @@ def vin_check_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 # Estimates and samples -------------------------------------------------------
 
 def approx_distinct_crashes_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
-    from crashlens.plans import estimates
     return estimates.approx_distinct_crashes_by_make(open_tables(spark, data_dir).units)
 
 
 def approx_age_quantiles_by_person_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    from crashlens.plans import estimates
     return estimates.approx_age_quantiles_by_person_type(open_tables(spark, data_dir).persons)
 
 
 def approx_frequent_driver_zips(spark: SparkSession, data_dir: str) -> DataFrame:
-    from crashlens.plans import estimates
     return estimates.approx_frequent_driver_zips(open_tables(spark, data_dir).persons)
 
 
 def stratified_person_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    from crashlens.plans import estimates
     return estimates.stratified_person_sample(open_tables(spark, data_dir).persons)
 
 
@@ -361,32 +361,24 @@ def table_paths(data_dir: str, names, fmt: str = "parquet") -> dict[str, str]:
 
 def table_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opens the six report tables from a name-to-location map and counts their rows."""
-    from crashlens.schema import REPORT_TABLES
-    from crashlens.sources.tables import load_tables, table_row_counts
     tables = load_tables(spark, table_paths(data_dir, REPORT_TABLES), fmt="parquet")
     return table_row_counts(tables)
 
 
 def report_destinations(spark: SparkSession) -> dict[str, str]:
     """Fresh output folders for the eight reports."""
-    from crashlens.plans.batch import REPORTS
     base = fresh_dir(spark, "reports")
     return {name: f"{base}/{name}" for name in REPORTS}
 
 
 def report_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs the eight reports into fresh folders and returns the written row counts."""
-    from crashlens.plans.batch import run_reports
-    from crashlens.schema import REPORT_TABLES
-    from crashlens.sources.tables import load_tables
     tables = load_tables(spark, table_paths(data_dir, REPORT_TABLES), fmt="parquet")
     return run_reports(tables, report_destinations(spark))
 
 
 def report_file_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the body-style ethnicity report as one CSV file and reads it back typed."""
-    from pyspark.sql import types as T
-    from crashlens.sources.csv import scan_csv, write_report
     t = open_tables(spark, data_dir)
     folder = fresh_dir(spark, "report_file")
     write_report(reports.body_style_top_ethnicity(t.units, t.persons), folder,
@@ -398,8 +390,6 @@ def report_file_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def male_person_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exports every male person row to CSV in parallel files and reads the export back."""
-    from crashlens.sources.csv import export_table
-    from crashlens.sources.ingest import read_typed_csv
     folder = fresh_dir(spark, "male_persons")
     export_table(reports.person_extract(open_tables(spark, data_dir).persons), folder)
     return read_typed_csv(spark, folder, "persons")
@@ -411,40 +401,34 @@ REPORT_FILE_WRITE_SQL = reports.BODY_STYLE_TOP_ETHNICITY_SQL
 # Networks -------------------------------------------------------------------
 
 def vin_crash_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    from crashlens.plans import networks
     return networks.vin_crash_components(open_tables(spark, data_dir).units)
 
 
 def zip_coinvolvement_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    from crashlens.plans import networks
     return networks.zip_coinvolvement_rank(open_tables(spark, data_dir).persons)
 
 
 # Learned models -------------------------------------------------------------
 
 def person_fatality_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    from crashlens.plans import models
     t = open_tables(spark, data_dir)
     return models.person_fatality_risk_scores(t.persons, t.units, t.crashes,
                                               model_path=fresh_dir(spark, "fatality_model"))
 
 
 def injury_severity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    from crashlens.plans import models
     t = open_tables(spark, data_dir)
     return models.injury_severity_classifier(t.persons, t.units, t.crashes,
                                              model_path=fresh_dir(spark, "severity_model"))
 
 
 def unit_casualty_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    from crashlens.plans import models
     t = open_tables(spark, data_dir)
     return models.unit_casualty_regression(t.units, t.persons, t.crashes,
                                            model_path=fresh_dir(spark, "casualty_model"))
 
 
 def crash_location_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    from crashlens.plans import models
     return models.crash_location_clusters(open_tables(spark, data_dir).crashes,
                                           model_path=fresh_dir(spark, "hotspot_model"))
 
@@ -452,17 +436,14 @@ def crash_location_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 # Questions as worded --------------------------------------------------------
 
 def alcohol_factor_zip_top5(spark: SparkSession, data_dir: str) -> DataFrame:
-    from crashlens.plans import questions
     t = open_tables(spark, data_dir)
     return questions.alcohol_factor_zip_top5(t.units, t.persons)
 
 
 def insured_high_damage_crash_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    from crashlens.plans import questions
     t = open_tables(spark, data_dir)
     return questions.insured_high_damage_crash_count(t.units, t.damages)
 
 
 def weather_light_fatality_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    from crashlens.plans import questions
     return questions.weather_light_fatality_rate(open_tables(spark, data_dir).crashes)
