@@ -127,6 +127,15 @@ def person_fatality_risk_scores(persons: DataFrame, units: DataFrame, crashes: D
     return scored.groupBy(*PERSON_KEY).agg(F.avg(risk).alias("risk"))
 
 
+def fit_severity_model(features: DataFrame) -> PipelineModel:
+    """Multinomial logistic regression of the recorded severity label on person features."""
+    label = StringIndexer(inputCol="PRSN_INJRY_SEV_ID", outputCol="label")
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=1e-3,
+                            family="multinomial")
+    return Pipeline(stages=[label] + _encoder(PERSON_CATEGORIES) + [lr]).fit(
+        features.where(is_training()))
+
+
 def injury_severity_classifier(persons: DataFrame, units: DataFrame, crashes: DataFrame,
                                model_path: str | None = None) -> DataFrame:
     """Predicted injury severity class of each person of an odd-numbered crash.
@@ -136,11 +145,7 @@ def injury_severity_classifier(persons: DataFrame, units: DataFrame, crashes: Da
     predicted one and the predicted class probability.
     """
     feats = person_features(persons, units, crashes).where(F.col("PRSN_INJRY_SEV_ID").isNotNull())
-    label = StringIndexer(inputCol="PRSN_INJRY_SEV_ID", outputCol="label")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=1e-3,
-                            family="multinomial")
-    model = Pipeline(stages=[label] + _encoder(PERSON_CATEGORIES) + [lr]).fit(
-        feats.where(is_training()))
+    model = fit_severity_model(feats)
     if model_path:
         model.write().overwrite().save(model_path)
     labels = model.stages[0].labels
@@ -176,6 +181,15 @@ def unit_features(units: DataFrame, persons: DataFrame, crashes: DataFrame) -> D
     return joined.fillna(MISSING, subset=list(UNIT_CATEGORIES))
 
 
+def fit_casualty_model(features: DataFrame) -> PipelineModel:
+    """Poisson regression (log link) of casualties per unit on unit features."""
+    train = features.where(is_training() & F.col("casualties").isNotNull()).withColumn(
+        "label", F.col("casualties").cast("double"))
+    glm = GeneralizedLinearRegression(family="poisson", link="log", maxIter=50, regParam=1e-3,
+                                      featuresCol="features", labelCol="label")
+    return Pipeline(stages=_encoder(UNIT_CATEGORIES) + [glm]).fit(train)
+
+
 def unit_casualty_regression(units: DataFrame, persons: DataFrame, crashes: DataFrame,
                              model_path: str | None = None) -> DataFrame:
     """Predicted injuries plus deaths per unit of an odd-numbered crash.
@@ -184,11 +198,7 @@ def unit_casualty_regression(units: DataFrame, persons: DataFrame, crashes: Data
     on units of even-numbered crashes with a known casualty count.
     """
     feats = unit_features(units, persons, crashes)
-    train = feats.where(is_training() & F.col("casualties").isNotNull()).withColumn(
-        "label", F.col("casualties").cast("double"))
-    glm = GeneralizedLinearRegression(family="poisson", link="log", maxIter=50, regParam=1e-3,
-                                      featuresCol="features", labelCol="label")
-    model = Pipeline(stages=_encoder(UNIT_CATEGORIES) + [glm]).fit(train)
+    model = fit_casualty_model(feats)
     if model_path:
         model.write().overwrite().save(model_path)
     scored = model.transform(feats.where(~is_training()))

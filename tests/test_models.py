@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import tempfile
 
@@ -46,3 +47,35 @@ def test_other_models_shapes(spark, sf001):
     clusters = models.crash_location_clusters(t.crashes)
     assert clusters.select("CRASH_ID").distinct().count() == clusters.count()
     assert clusters.select("hotspot").distinct().count() == 25
+
+
+def test_severity_model_beats_class_prior_on_held_out_crashes(spark, data_root):
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+    t = CrashTables.from_folder(spark, f"{data_root}/sf0.1")
+    feats = models.person_features(t.persons, t.units, t.crashes).where(
+        F.col("PRSN_INJRY_SEV_ID").isNotNull()).cache()
+    model = models.fit_severity_model(feats)
+    test = model.transform(feats.where(~models.is_training()))
+    loss = MulticlassClassificationEvaluator(metricName="logLoss").evaluate(test)
+    train = feats.where(models.is_training())
+    n = train.count()
+    prior = {r[0]: r[1] / n for r in train.groupBy("PRSN_INJRY_SEV_ID").count().collect()}
+    held = test.groupBy("PRSN_INJRY_SEV_ID").count().collect()
+    m = sum(r[1] for r in held)
+    prior_loss = -sum(r[1] * math.log(prior.get(r[0], 1e-15)) for r in held) / m
+    assert loss < prior_loss
+
+
+def test_casualty_model_beats_constant_rate_on_held_out_units(spark, data_root):
+    t = CrashTables.from_folder(spark, f"{data_root}/sf0.1")
+    feats = models.unit_features(t.units, t.persons, t.crashes).cache()
+    model = models.fit_casualty_model(feats)
+    test = model.transform(feats.where(~models.is_training() & F.col("casualties").isNotNull()))
+    mean = feats.where(models.is_training()).agg(F.avg("casualties")).first()[0]
+
+    def deviance(pred):
+        y = F.col("casualties").cast("double")
+        term = F.when(y > 0, y * F.log(y / pred)).otherwise(0.0) - (y - pred)
+        return test.agg(F.avg(2 * term)).first()[0]
+
+    assert deviance(F.col("prediction")) < deviance(F.lit(mean))
