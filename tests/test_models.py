@@ -79,3 +79,14 @@ def test_casualty_model_beats_constant_rate_on_held_out_units(spark, data_root):
         return test.agg(F.avg(2 * term)).first()[0]
 
     assert deviance(F.col("prediction")) < deviance(F.lit(mean))
+
+
+def test_hotspots_assign_each_crash_to_its_nearest_center(spark, sf001):
+    t = CrashTables.from_folder(spark, sf001)
+    rows = models.crash_location_clusters(t.crashes).collect()
+    centers = {r["hotspot"]: (r["hotspot_latitude"], r["hotspot_longitude"]) for r in rows}
+    assert len(centers) == 25
+    for r in rows:
+        dist = {h: (r["LATITUDE"] - c[0]) ** 2 + (r["LONGITUDE"] - c[1]) ** 2
+                for h, c in centers.items()}
+        assert dist[r["hotspot"]] <= min(dist.values()) + 1e-9
