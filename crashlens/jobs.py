@@ -232,6 +232,10 @@ def unlicensed_driver_share_by_county(spark: SparkSession, data_dir: str) -> Dat
     return trends.unlicensed_driver_share_by_county(t.persons, t.crashes)
 
 
+def alcohol_positive_rate_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.alcohol_positive_rate_by_age(open_tables(spark, data_dir).persons)
+
+
 def crash_severity_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     t = open_tables(spark, data_dir)
     return trends.crash_severity_reconciliation(t.crashes, t.persons)

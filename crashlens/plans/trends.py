@@ -428,3 +428,29 @@ SELECT CAST(grouping(VEH_LIC_STATE_ID) + grouping(VEH_MAKE_ID) AS INT) AS groupi
 FROM units GROUP BY ROLLUP (VEH_LIC_STATE_ID, VEH_MAKE_ID)
 """
 
+
+
+def alcohol_positive_rate_by_age(persons: DataFrame) -> DataFrame:
+    """Share of alcohol-tested drivers testing positive, per ten-year age band.
+
+    Only the exact labels ``Positive`` and ``Negative`` count as tested; ages
+    below 10 and unknown ages are left out. Repeated rows count each time.
+    """
+    tested = drivers(persons).where(F.col("PRSN_ALC_RSLT_ID").isin("Positive", "Negative")
+                                    & (F.col("PRSN_AGE") >= 10))
+    out = tested.groupBy((F.floor(F.col("PRSN_AGE") / 10) * 10).cast("int").alias("age_band")).agg(
+        F.count(F.lit(1)).alias("tested"),
+        F.sum(F.when(F.col("PRSN_ALC_RSLT_ID") == "Positive", 1).otherwise(0)).cast("bigint")
+        .alias("positive"))
+    return out.withColumn("positive_rate", F.col("positive") / F.col("tested"))
+
+
+ALCOHOL_POSITIVE_RATE_BY_AGE_SQL = """
+SELECT CAST(floor(PRSN_AGE / 10) * 10 AS INT) AS age_band, count(*) AS tested,
+       CAST(sum(CASE WHEN PRSN_ALC_RSLT_ID = 'Positive' THEN 1 ELSE 0 END) AS BIGINT) AS positive,
+       sum(CASE WHEN PRSN_ALC_RSLT_ID = 'Positive' THEN 1 ELSE 0 END) / count(*) AS positive_rate
+FROM persons
+WHERE PRSN_TYPE_ID IN ('DRIVER', 'DRIVER OF MOTORCYCLE TYPE VEHICLE')
+  AND PRSN_ALC_RSLT_ID IN ('Positive', 'Negative') AND PRSN_AGE >= 10
+GROUP BY 1
+"""
