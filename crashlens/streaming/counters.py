@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crashlens.operators.versions import merge_into
 from crashlens.plans.reports import KEY, speeding_charges
 from crashlens.sources.csv import replace_folder
+from crashlens.streaming.sinks import COMPACT_EVERY, merge_batch
 from crashlens.streaming.sources import start
 
 
@@ -46,18 +46,21 @@ def speeding_make_counts(charges: DataFrame, unit_counts: DataFrame) -> DataFram
                                              .alias("speeding_charges"))
 
 
+def largest_make_count(df: DataFrame) -> DataFrame:
+    """Per make, the largest running count seen (counts only grow)."""
+    return df.groupBy("VEH_MAKE_ID").agg(F.max("speeding_charges").alias("speeding_charges"))
+
+
 def start_speeding_make_counts(charges: DataFrame, unit_counts: DataFrame, table: str,
-                               checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+                               checkpoint: str, trigger: dict | None = None,
+                               compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Keeps the table at ``table`` equal to the running per-make counts.
 
     ``unit_counts`` should be a stored table (see ``units_by_key_and_make``)
-    so each micro-batch joins a compact, already aggregated side.
+    so each micro-batch joins a compact, already aggregated side. Read the
+    table with ``read_table(spark, table, largest_make_count)``.
     """
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_into(batch.sparkSession, table, batch, "VEH_MAKE_ID",
-                   lambda df: df.groupBy("VEH_MAKE_ID").agg(
-                       F.max("speeding_charges").alias("speeding_charges")))
-
+    merge = merge_batch(table, "VEH_MAKE_ID", largest_make_count, compact_every)
     writer = (speeding_make_counts(charges, unit_counts).writeStream.outputMode("update")
               .foreachBatch(merge))
     return start(writer, checkpoint, trigger)

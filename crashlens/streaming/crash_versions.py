@@ -8,6 +8,10 @@
 * ``start_fatal_alerts``: one alert per crash the first time a version marks
   it fatal, refined to the earliest received fatal version.
 
+Merged tables are kept merge-on-read: each micro-batch appends its rows
+reduced per key, so a batch costs what its own rows cost; readers fold the
+appended rows with the same idempotent reducer (``read_table``), and every
+``compact_every`` batches the table is compacted to one row per key.
 Keyed state grows with the number of keys, so a long-running deployment
 should use the RocksDB state store provider.
 """
@@ -19,8 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crashlens.functions.values import FATAL_SEVERITY
-from crashlens.operators.versions import merge_into, read_merged, upsert_best
+from crashlens.operators.versions import best_versions, read_reduced
 from crashlens.schema import VERSION_KEY
+from crashlens.streaming.sinks import COMPACT_EVERY, merge_batch
 from crashlens.streaming.sources import start
 
 
@@ -37,12 +42,19 @@ def start_version_dedup(source: DataFrame, sink: str, checkpoint: str,
     return start(writer, checkpoint, trigger)
 
 
+def latest_crash(df: DataFrame) -> DataFrame:
+    """One row per crash: the highest version."""
+    return best_versions(df, "CRASH_ID", [F.col("RPT_SEQ_NBR")])
+
+
 def start_current_upsert(source: DataFrame, target: str, checkpoint: str,
-                         trigger: dict | None = None) -> StreamingQuery:
-    """Upserts each batch into the current-crash table at ``target`` keyed by ``CRASH_ID``."""
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_best(batch.sparkSession, target, batch, "CRASH_ID", [F.col("RPT_SEQ_NBR")])
+                         trigger: dict | None = None, compact_every: int = COMPACT_EVERY
+                         ) -> StreamingQuery:
+    """Upserts each batch into the current-crash table at ``target`` keyed by ``CRASH_ID``.
 
+    Read the table with ``read_table(spark, target, latest_crash)``.
+    """
+    merge = merge_batch(target, "CRASH_ID", latest_crash, compact_every)
     return start(source.writeStream.foreachBatch(merge), checkpoint, trigger)
 
 
@@ -53,29 +65,29 @@ def daily_county_counts(source: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("crash_count"))
 
 
-def _keep_largest(keys: list[str], value: str):
-    def reduce(df: DataFrame) -> DataFrame:
-        return df.groupBy(*keys).agg(F.max(value).alias(value))
-    return reduce
+DAILY_KEYS = ["RPT_CNTY_ID", "crash_day"]
+
+
+def largest_count(df: DataFrame) -> DataFrame:
+    """Per county and day, the largest running count seen (counts only grow)."""
+    return df.groupBy(*DAILY_KEYS).agg(F.max("crash_count").alias("crash_count"))
 
 
 def start_daily_county_counts(source: DataFrame, table: str, checkpoint: str,
-                              trigger: dict | None = None) -> StreamingQuery:
+                              trigger: dict | None = None, compact_every: int = COMPACT_EVERY
+                              ) -> StreamingQuery:
     """Keeps the table at ``table`` equal to the running counts.
 
-    Updated counts only grow, so merging by the largest count per key is
-    the same as replacing it, and a replayed batch changes nothing.
+    Updated counts only grow, so folding by the largest count per key is
+    the same as replacing it, and a replayed batch changes nothing. Read the
+    table with ``read_table(spark, table, largest_count)``.
     """
-    keys = ["RPT_CNTY_ID", "crash_day"]
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_into(batch.sparkSession, table, batch, keys, _keep_largest(keys, "crash_count"))
-
+    merge = merge_batch(table, DAILY_KEYS, largest_count, compact_every)
     writer = daily_county_counts(source).writeStream.outputMode("update").foreachBatch(merge)
     return start(writer, checkpoint, trigger)
 
 
-def _earliest_fatal(df: DataFrame) -> DataFrame:
+def earliest_fatal(df: DataFrame) -> DataFrame:
     """Per crash, the fatal version received first (lower version on a tie)."""
     received = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
                                 F.col("first_fatal_received"))
@@ -89,24 +101,26 @@ def _earliest_fatal(df: DataFrame) -> DataFrame:
 
 
 def start_fatal_alerts(source: DataFrame, table: str, checkpoint: str,
-                       trigger: dict | None = None) -> StreamingQuery:
+                       trigger: dict | None = None, compact_every: int = COMPACT_EVERY
+                       ) -> StreamingQuery:
     """Maintains the alert table at ``table``: one row per crash ever marked fatal.
 
     ``alert_batch`` is the batch in which the crash first appeared fatal, so
     the alerts raised by batch N are the rows with ``alert_batch = N``, each
     crash exactly once, also when batches are replayed after a restart. A
-    later non-fatal amendment never withdraws an alert.
+    later non-fatal amendment never withdraws an alert. Read the table with
+    ``read_table(spark, table, earliest_fatal)``.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
         fatal = batch.where(F.col("CRASH_SEV_ID") == FATAL_SEVERITY).select(
             "CRASH_ID", "CRASH_DATE", F.col("RPT_RECEIVED_TS").alias("first_fatal_received"),
             F.col("RPT_SEQ_NBR").alias("fatal_version"), F.lit(batch_id).cast("long")
             .alias("alert_batch"))
-        merge_into(batch.sparkSession, table, fatal, "CRASH_ID", _earliest_fatal)
+        merge_batch(table, "CRASH_ID", earliest_fatal, compact_every)(fatal, batch_id)
 
     return start(source.writeStream.foreachBatch(merge), checkpoint, trigger)
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """A merged streaming table without its bucket column."""
-    return read_merged(spark, path)
+def read_table(spark: SparkSession, path: str, reduce) -> DataFrame:
+    """A merge-on-read streaming table, folded to one row per key by ``reduce``."""
+    return read_reduced(spark, path, reduce)

@@ -31,23 +31,22 @@ def current_crash_upsert(spark: SparkSession, source: str) -> DataFrame:
     table, ckpt = _folders(spark, "stream_current")
     crash_versions.start_current_upsert(read_stream(spark, source, "crashes"), table, ckpt
                                         ).awaitTermination()
-    return crash_versions.read_table(spark, table)
+    return crash_versions.read_table(spark, table, crash_versions.latest_crash)
 
 
 def daily_county_crash_counts(spark: SparkSession, source: str) -> DataFrame:
     table, ckpt = _folders(spark, "stream_daily_counts")
     crash_versions.start_daily_county_counts(read_stream(spark, source, "crashes"), table, ckpt
                                              ).awaitTermination()
-    return crash_versions.read_table(spark, table).select("RPT_CNTY_ID", "crash_day",
-                                                          "crash_count")
+    return crash_versions.read_table(spark, table, crash_versions.largest_count)
 
 
 def fatal_crash_alerts(spark: SparkSession, source: str) -> DataFrame:
     table, ckpt = _folders(spark, "stream_alerts")
     crash_versions.start_fatal_alerts(read_stream(spark, source, "crashes"), table, ckpt
                                       ).awaitTermination()
-    return crash_versions.read_table(spark, table).select("CRASH_ID", "CRASH_DATE",
-                                                          "first_fatal_received")
+    return crash_versions.read_table(spark, table, crash_versions.earliest_fatal).select(
+        "CRASH_ID", "CRASH_DATE", "first_fatal_received")
 
 
 def male_fatal_crash_count(spark: SparkSession, source: str) -> DataFrame:
@@ -66,4 +65,4 @@ def speeding_make_counts(spark: SparkSession, charges_source: str, units: DataFr
     counters.start_speeding_make_counts(read_stream(spark, charges_source, "charges"),
                                         spark.read.parquet(static), table, ckpt
                                         ).awaitTermination()
-    return crash_versions.read_table(spark, table)
+    return crash_versions.read_table(spark, table, counters.largest_make_count)

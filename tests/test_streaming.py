@@ -57,16 +57,17 @@ def test_upsert_keeps_highest_version_and_replay_changes_nothing(spark, arrivals
     replay = crash_versions.start_current_upsert(
         read_stream(spark, f"{arrivals}/in/batch=1", "crashes"), target, f"{arrivals}/ckpt-replay")
     replay.awaitTermination()
-    got = {r["CRASH_ID"]: r["RPT_SEQ_NBR"] for r in crash_versions.read_table(spark, target).collect()}
+    table = crash_versions.read_table(spark, target, crash_versions.latest_crash)
+    got = {r["CRASH_ID"]: r["RPT_SEQ_NBR"] for r in table.collect()}
     assert got == {1: 2, 2: 2, 3: 1, 4: 1}
 
 
 def test_daily_counts_count_each_original_once(spark, arrivals):
-    src = read_stream(spark, f"{arrivals}/in/batch=*", "crashes")
-    crash_versions.start_daily_county_counts(src, f"{arrivals}/daily", f"{arrivals}/ckpt"
-                                             ).awaitTermination()
-    got = {(r[0], r[1].day): r[2] for r in crash_versions.read_table(spark, f"{arrivals}/daily")
-           .select("RPT_CNTY_ID", "crash_day", "crash_count").collect()}
+    src = read_stream(spark, f"{arrivals}/in/batch=*", "crashes", files_per_trigger=1)
+    crash_versions.start_daily_county_counts(src, f"{arrivals}/daily", f"{arrivals}/ckpt",
+                                             compact_every=2).awaitTermination()
+    table = crash_versions.read_table(spark, f"{arrivals}/daily", crash_versions.largest_count)
+    got = {(r[0], r[1].day): r[2] for r in table.collect()}
     assert got == {("Travis", 1): 2, (None, 2): 2}
 
 
@@ -74,7 +75,7 @@ def test_fatal_alerts_once_with_earliest_fatal_version(spark, arrivals):
     src = read_stream(spark, f"{arrivals}/in/batch=*", "crashes", files_per_trigger=1)
     crash_versions.start_fatal_alerts(src, f"{arrivals}/alerts", f"{arrivals}/ckpt"
                                       ).awaitTermination()
-    rows = crash_versions.read_table(spark, f"{arrivals}/alerts").collect()
+    rows = crash_versions.read_table(spark, f"{arrivals}/alerts", crash_versions.earliest_fatal).collect()
     got = {r["CRASH_ID"]: (r["first_fatal_received"], r["fatal_version"]) for r in rows}
     assert got == {1: (D(2023, 3, 1), 2), 2: (D(2023, 1, 3), 1)}
     assert len(rows) == 2
@@ -105,5 +106,6 @@ def test_male_fatal_count_and_speeding_counts(spark):
     counters.start_speeding_make_counts(read_stream(spark, f"{base}/charges/*", "charges"),
                                         static, f"{base}/speeding", f"{base}/ckpt2"
                                         ).awaitTermination()
-    got = {r[0]: r[1] for r in crash_versions.read_table(spark, f"{base}/speeding").collect()}
+    table = crash_versions.read_table(spark, f"{base}/speeding", counters.largest_make_count)
+    got = {r[0]: r[1] for r in table.collect()}
     assert got == {"FORD": 2, None: 1}

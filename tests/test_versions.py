@@ -54,3 +54,20 @@ def test_merge_into_with_null_key_group(spark):
     merge_into(spark, path, spark.createDataFrame([("A", 3), (None, 1)], schema), "county", reduce)
     merge_into(spark, path, spark.createDataFrame([], schema), "county", reduce)
     assert bag(read_merged(spark, path).select("county", "n").collect()) == bag([("A", 3), (None, 2)])
+
+
+def test_append_then_compact_keeps_the_folded_table(spark):
+    from crashlens.operators.versions import append_reduced, best_versions, compact, read_reduced
+    path = tempfile.mkdtemp(prefix="crashlens-merge-") + "/t"
+
+    def reduce(df):
+        return best_versions(df, "CRASH_ID", [F.col("RPT_SEQ_NBR")])
+
+    for rows in (ROWS[:2], ROWS[2:], ROWS[:2], []):
+        append_reduced(spark, path, spark.createDataFrame(rows, SCHEMA), "CRASH_ID", reduce, buckets=4)
+    expected = bag(latest_versions(spark.createDataFrame(ROWS, SCHEMA)).collect())
+    assert spark.read.parquet(path).count() == 5
+    assert bag(read_reduced(spark, path, reduce).collect()) == expected
+    compact(spark, path, "CRASH_ID", reduce, buckets=4)
+    assert spark.read.parquet(path).count() == 2
+    assert bag(read_reduced(spark, path, reduce).collect()) == expected
