@@ -66,7 +66,7 @@ def test_append_then_compact_keeps_the_folded_table(spark):
     for rows in (ROWS[:2], ROWS[2:], ROWS[:2], []):
         append_reduced(spark, path, spark.createDataFrame(rows, SCHEMA), "CRASH_ID", reduce, buckets=4)
     expected = bag(latest_versions(spark.createDataFrame(ROWS, SCHEMA)).collect())
-    assert spark.read.parquet(path).count() == 5
+    assert spark.read.parquet(path).count() == 4
     assert bag(read_reduced(spark, path, reduce).collect()) == expected
     compact(spark, path, "CRASH_ID", reduce, buckets=4)
     assert spark.read.parquet(path).count() == 2
