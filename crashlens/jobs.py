@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashlens.operators.versions import read_merged, upsert_best
-from crashlens.plans import blocks, estimates, models, networks, quality, questions, reports, trends
+from crashlens.plans import (
+    blocks, estimates, models, narratives, networks, quality, questions, reports, trends)
 from crashlens.plans.batch import REPORTS, run_reports
 from crashlens.schema import RECORD_TABLES, REPORT_TABLES
 from crashlens.session import fresh_dir
@@ -451,3 +452,12 @@ def insured_high_damage_crash_count(spark: SparkSession, data_dir: str) -> DataF
 
 def weather_light_fatality_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return questions.weather_light_fatality_rate(open_tables(spark, data_dir).crashes)
+
+
+def driver_zip_quarter_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = open_tables(spark, data_dir)
+    return trends.driver_zip_quarter_trend(t.persons, t.crashes)
+
+
+def narrative_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return narratives.narrative_keyword_counts(open_tables(spark, data_dir).crashes)

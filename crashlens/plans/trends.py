@@ -454,3 +454,38 @@ WHERE PRSN_TYPE_ID IN ('DRIVER', 'DRIVER OF MOTORCYCLE TYPE VEHICLE')
   AND PRSN_ALC_RSLT_ID IN ('Positive', 'Negative') AND PRSN_AGE >= 10
 GROUP BY 1
 """
+
+
+def driver_zip_quarter_trend(persons: DataFrame, crashes: DataFrame) -> DataFrame:
+    """Crashes per driver postal code and calendar quarter, with the change on the quarter before.
+
+    A crash counts once per postal code of its drivers; its date is that of
+    its current version. ``previous_count`` is the count of the calendar
+    quarter just before (0 when that quarter had none).
+    """
+    zips = (drivers(persons).where(F.col("DRVR_ZIP").isNotNull() & F.col("CRASH_ID").isNotNull())
+            .select("DRVR_ZIP", "CRASH_ID").distinct())
+    dates = latest_versions(crashes, cols=["CRASH_DATE"]).select(
+        "CRASH_ID", F.trunc(F.to_date("CRASH_DATE"), "quarter").alias("quarter_start"))
+    counts = (zips.join(dates, "CRASH_ID").groupBy("DRVR_ZIP", "quarter_start")
+              .agg(F.count(F.lit(1)).alias("crash_count")))
+    w = Window.partitionBy("DRVR_ZIP").orderBy("quarter_start")
+    prev_q = F.lag("quarter_start").over(w)
+    prev_n = F.lag("crash_count").over(w)
+    previous = F.when(prev_q == F.add_months(F.col("quarter_start"), -3), prev_n).otherwise(F.lit(0))
+    return (counts.withColumn("previous_count", previous.cast("bigint"))
+            .withColumn("change", F.col("crash_count") - F.col("previous_count")))
+
+
+DRIVER_ZIP_QUARTER_TREND_SQL = f"""
+WITH z AS (SELECT DISTINCT DRVR_ZIP, CRASH_ID FROM persons
+           WHERE PRSN_TYPE_ID IN ('DRIVER', 'DRIVER OF MOTORCYCLE TYPE VEHICLE')
+             AND DRVR_ZIP IS NOT NULL AND CRASH_ID IS NOT NULL),
+     q AS (SELECT z.DRVR_ZIP, CAST(date_trunc('quarter', c.CRASH_DATE) AS DATE) AS quarter_start,
+                  count(*) AS crash_count
+           FROM z JOIN ({LATEST_CRASHES_SQL}) c ON z.CRASH_ID = c.CRASH_ID GROUP BY 1, 2)
+SELECT a.DRVR_ZIP, a.quarter_start, a.crash_count, coalesce(b.crash_count, 0) AS previous_count,
+       a.crash_count - coalesce(b.crash_count, 0) AS change
+FROM q a LEFT JOIN q b ON a.DRVR_ZIP = b.DRVR_ZIP
+  AND b.quarter_start = CAST(a.quarter_start - INTERVAL 3 MONTH AS DATE)
+"""

@@ -10,7 +10,7 @@ import duckdb
 import pytest
 
 from crashlens import jobs
-from crashlens.plans import batch, blocks, estimates, quality, questions, reports, trends
+from crashlens.plans import batch, blocks, estimates, narratives, quality, questions, reports, trends
 from crashlens.sources import tables
 from tests.conftest import bag
 
@@ -69,6 +69,9 @@ CASES = {
                                         questions.INSURED_HIGH_DAMAGE_CRASH_COUNT_SQL),
     "weather_light_fatality_rate": (jobs.weather_light_fatality_rate,
                                     questions.WEATHER_LIGHT_FATALITY_RATE_SQL),
+    "driver_zip_quarter_trend": (jobs.driver_zip_quarter_trend, trends.DRIVER_ZIP_QUARTER_TREND_SQL),
+    "narrative_keyword_counts": (jobs.narrative_keyword_counts,
+                                 narratives.NARRATIVE_KEYWORD_COUNTS_SQL),
 }
 for _name in ("crash_latest_upsert", "crash_snapshot_as_of", "fatal_crashes_by_county_month",
               "crash_hour_weekday_counts", "rolling_28_day_fatal_crashes",
