@@ -308,7 +308,8 @@ def orphan_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
         quality.tag_orphans(t.units, t[name]).write.partitionBy("orphan").parquet(f"{out}/{name}")
     orphans = {}
     for name in quality.ORPHAN_SOURCES:
-        tagged = spark.read.schema(t[name].schema.add("orphan", "boolean")).parquet(f"{out}/{name}")
+        schema = T.StructType(t[name].schema.fields + [T.StructField("orphan", T.BooleanType())])
+        tagged = spark.read.schema(schema).parquet(f"{out}/{name}")
         orphans[name] = tagged.where(F.col("orphan")).drop("orphan")
     return quality.orphan_summary(orphans)
 
