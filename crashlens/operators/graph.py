@@ -12,12 +12,25 @@ lineage stays short and a lost executor recomputes one step, not the loop.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.session import shared_dir
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Checkpoints ``df`` to the shared folder, computing it only once.
+
+    An eager checkpoint counts the rows and then writes them; persisting for
+    the duration lets the write read what the count computed.
+    """
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = df.checkpoint(eager=True)
+    df.unpersist()
+    return out
+
+
 def connected_components(membership: DataFrame, member: str, group: str,
                          max_iterations: int = 100) -> DataFrame:
     """Connected components of members linked through shared groups.
@@ -29,12 +42,12 @@ def connected_components(membership: DataFrame, member: str, group: str,
     """
     shared_dir(membership.sparkSession)
     edges = membership.select(F.col(member).alias("m"), F.col(group).alias("g")).distinct()
-    edges = edges.checkpoint(eager=True)
-    labels = edges.groupBy("m").agg(F.min("m").alias("label")).checkpoint(eager=True)
+    edges = cut_lineage(edges)
+    labels = cut_lineage(edges.groupBy("m").agg(F.min("m").alias("label")))
     for _ in range(max_iterations):
         group_label = edges.join(labels, "m").groupBy("g").agg(F.min("label").alias("gl"))
-        new = (edges.join(group_label, "g").groupBy("m").agg(F.min("gl").alias("label"))
-               .checkpoint(eager=True))
+        new = cut_lineage(edges.join(group_label, "g").groupBy("m")
+                          .agg(F.min("gl").alias("label")))
         changed = (new.join(labels.withColumnRenamed("label", "old"), "m")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = new
@@ -51,8 +64,8 @@ def shared_group_pagerank(membership: DataFrame, nodes: DataFrame, member: str,
     """PageRank over members, where the edge weight of two members is the number of
     groups holding both.
 
-    ``nodes`` lists every member (one column named ``member``), including
-    those without edges. Out-weights are normalised per member; the teleport
+    ``nodes`` lists the members (one column named ``member``), including
+    those without edges; members of ``membership`` are always included. Out-weights are normalised per member; the teleport
     is uniform; the score of members without edges is spread uniformly. For a
     member ``b`` the inflow ``sum_a r(a) w(a, b) / W(a)`` equals
     ``sum over groups g of b of (S_g - x(b))`` with ``x = r / W`` and ``S_g``
@@ -66,37 +79,39 @@ def shared_group_pagerank(membership: DataFrame, nodes: DataFrame, member: str,
     sizes = pairs.groupBy("g").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= 2)
     # Stored partitioned by group, so the per-group sums and the join back to the
     # memberships need no shuffle of the membership table in the iterations.
-    links = pairs.join(sizes, "g").repartition("g").checkpoint(eager=True)
+    links = cut_lineage(pairs.join(sizes, "g").repartition("g"))
     weight = links.groupBy("m").agg(F.sum(F.col("size") - 1).alias("w"),
                                     F.count(F.lit(1)).alias("deg"))
-    all_nodes = nodes.select(F.col(member).alias("m")).where(F.col("m").isNotNull()).distinct()
+    all_nodes = (nodes.select(F.col(member).alias("m")).unionByName(pairs.select("m"))
+                 .where(F.col("m").isNotNull()).distinct())
     n = all_nodes.count()
     if n == 0:
         return spark.createDataFrame([], f"{member} string, score double")
-    base = (all_nodes.join(weight, "m", "left")
-            .select("m", F.coalesce("w", F.lit(0)).cast("double").alias("w"),
-                    F.coalesce("deg", F.lit(0)).cast("double").alias("deg"))
-            .checkpoint(eager=True))
-    ranks = base.select("m", F.lit(1.0 / n).alias("r")).checkpoint(eager=True)
+    # Members without edges are exactly the dangling ones. They receive no
+    # inflow, so all of them hold the same score, tracked here as one number;
+    # only members with edges are iterated as rows.
+    ranks = cut_lineage(weight.select("m", F.col("w").cast("double").alias("w"),
+                                      F.col("deg").cast("double").alias("deg"),
+                                      F.lit(1.0 / n).alias("r")))
+    isolated = n - ranks.count()
+    r_iso = 1.0 / n
     for i in range(max_iterations):
-        cur = base.join(ranks, "m")
-        x = cur.select("m", F.when(F.col("w") > 0, F.col("r") / F.col("w")).otherwise(0.0)
-                       .alias("x"), "deg", "r", "w")
-        dangling = x.agg(F.sum(F.when(F.col("w") == 0, F.col("r")).otherwise(0.0))
-                         .alias("dangling"))
+        x = ranks.select("m", "w", "deg", "r", (F.col("r") / F.col("w")).alias("x"))
         group_sum = links.join(x.select("m", "x"), "m").groupBy("g").agg(F.sum("x").alias("s"))
         inflow = links.join(group_sum, "g").groupBy("m").agg(F.sum("s").alias("sum_s"))
-        step = (x.join(inflow, "m", "left").withColumn("__k", F.lit(1))
-                .join(dangling.withColumn("__k", F.lit(1)), "__k"))
-        new = step.select(
-            "m",
-            (F.lit((1 - damping) / n)
-             + F.lit(damping) * (F.coalesce("sum_s", F.lit(0.0)) - F.col("deg") * F.col("x"))
-             + F.lit(damping / n) * F.col("dangling")).alias("r"),
-            F.col("r").alias("old")).checkpoint(eager=True)
-        ranks = new.select("m", "r")
+        base_term = (1 - damping) / n + damping * isolated * r_iso / n
+        new = cut_lineage(x.join(inflow, "m", "left").select(
+            "m", "w", "deg",
+            (F.lit(base_term) + F.lit(damping)
+             * (F.coalesce("sum_s", F.lit(0.0)) - F.col("deg") * F.col("x"))).alias("r"),
+            F.col("r").alias("old")))
+        iso_change = abs(base_term - r_iso) * isolated
+        r_iso = base_term
+        ranks = new.select("m", "w", "deg", "r")
         if i % check_every == check_every - 1 or i == max_iterations - 1:
-            delta = new.agg(F.sum(F.abs(F.col("r") - F.col("old")))).first()[0]
-            if delta is None or delta < tol:
+            delta = new.agg(F.sum(F.abs(F.col("r") - F.col("old")))).first()[0] or 0.0
+            if delta + iso_change < tol:
                 break
-    return ranks.select(F.col("m").alias(member), F.col("r").alias("score"))
+    scored = all_nodes.join(ranks.select("m", "r"), "m", "left").select(
+        "m", F.coalesce(F.col("r"), F.lit(r_iso)).alias("r"))
+    return scored.select(F.col("m").alias(member), F.col("r").alias("score"))
