@@ -1,15 +1,16 @@
 """Run the streaming jobs over the files under a folder until they are caught up.
 
 Each function starts its query with an available-now trigger in a fresh
-folder below the shared checkpoint folder, waits for it, and returns the
-sink's content. Pointing the same query at the same checkpoint again resumes
-from the saved progress.
+folder below the shared checkpoint folder, waits for it, compacts keyed
+tables to one stored row per key, and returns the sink's content. Pointing
+the same query at the same checkpoint again resumes from the saved progress.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crashlens.operators.versions import compact
 from crashlens.session import fresh_dir
 from crashlens.streaming import counters, crash_versions
 from crashlens.streaming.sources import read_stream
@@ -31,6 +32,7 @@ def current_crash_upsert(spark: SparkSession, source: str) -> DataFrame:
     table, ckpt = _folders(spark, "stream_current")
     crash_versions.start_current_upsert(read_stream(spark, source, "crashes"), table, ckpt
                                         ).awaitTermination()
+    compact(spark, table, "CRASH_ID", crash_versions.latest_crash)
     return crash_versions.read_table(spark, table, crash_versions.latest_crash)
 
 
@@ -38,6 +40,7 @@ def daily_county_crash_counts(spark: SparkSession, source: str) -> DataFrame:
     table, ckpt = _folders(spark, "stream_daily_counts")
     crash_versions.start_daily_county_counts(read_stream(spark, source, "crashes"), table, ckpt
                                              ).awaitTermination()
+    compact(spark, table, crash_versions.DAILY_KEYS, crash_versions.largest_count)
     return crash_versions.read_table(spark, table, crash_versions.largest_count)
 
 
@@ -45,6 +48,7 @@ def fatal_crash_alerts(spark: SparkSession, source: str) -> DataFrame:
     table, ckpt = _folders(spark, "stream_alerts")
     crash_versions.start_fatal_alerts(read_stream(spark, source, "crashes"), table, ckpt
                                       ).awaitTermination()
+    compact(spark, table, "CRASH_ID", crash_versions.earliest_fatal)
     return crash_versions.read_table(spark, table, crash_versions.earliest_fatal).select(
         "CRASH_ID", "CRASH_DATE", "first_fatal_received")
 
@@ -65,4 +69,5 @@ def speeding_make_counts(spark: SparkSession, charges_source: str, units: DataFr
     counters.start_speeding_make_counts(read_stream(spark, charges_source, "charges"),
                                         spark.read.parquet(static), table, ckpt
                                         ).awaitTermination()
+    compact(spark, table, "VEH_MAKE_ID", counters.largest_make_count)
     return crash_versions.read_table(spark, table, counters.largest_make_count)
