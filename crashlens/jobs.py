@@ -462,3 +462,12 @@ def driver_zip_quarter_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def narrative_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return narratives.narrative_keyword_counts(open_tables(spark, data_dir).crashes)
+
+
+def female_crash_state_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return questions.female_crash_state_leaders(open_tables(spark, data_dir).persons)
+
+
+def offence_state_speeding_makes(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = open_tables(spark, data_dir)
+    return questions.offence_state_speeding_makes(t.units, t.charges, t.persons)

@@ -7,7 +7,11 @@ these variants answer the wording itself:
 * postal codes of drivers in crashes where alcohol was a contributing factor
   of their motor vehicle (instead of persons with a positive test);
 * crashes with an insured vehicle damaged above level 4 where no damaged
-  property was observed (instead of a damage text containing ``4``).
+  property was observed (instead of a damage text containing ``4``);
+* licence states by distinct crashes with a female person involved (instead
+  of female person rows);
+* speeding makes among the plate states with the most offences, that is
+  charges (instead of the states with the most unit rows).
 
 A fatality rate per weather and light condition completes the crash-level
 analyses.
@@ -20,9 +24,10 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.values import FATAL_SEVERITY
 from crashlens.operators.aggregates import count_rows
-from crashlens.operators.ranking import top_ranks
+from crashlens.operators.joins import top_values
+from crashlens.operators.ranking import leaders, top_ranks
 from crashlens.operators.versions import latest_versions
-from crashlens.plans.reports import KEY
+from crashlens.plans.reports import KEY, STATE_PLACEHOLDERS, licensed_persons, speeding_charges
 from crashlens.plans.trends import LATEST_CRASHES_SQL, drivers
 
 
@@ -116,3 +121,76 @@ SELECT WTHR_COND_ID, LIGHT_COND_ID, count(*) AS crash_count,
        sum(CASE WHEN CRASH_SEV_ID = 'K - FATAL INJURY' THEN 1 ELSE 0 END) / count(*) AS fatal_rate
 FROM ({LATEST_CRASHES_SQL}) GROUP BY 1, 2
 """
+
+
+def female_crash_state_leaders(persons: DataFrame) -> DataFrame:
+    """Licence states with the most distinct crashes in which a female person was involved.
+
+    A crash counts once per licence state of its female persons; placeholder
+    and NULL states are left out, ties kept.
+    """
+    crashes = (persons.where((F.col("PRSN_GNDR_ID") == "FEMALE") & F.col("CRASH_ID").isNotNull()
+                             & F.col("DRVR_LIC_STATE_ID").isNotNull()
+                             & ~F.col("DRVR_LIC_STATE_ID").isin(list(STATE_PLACEHOLDERS)))
+               .select("DRVR_LIC_STATE_ID", "CRASH_ID").distinct())
+    counts = crashes.groupBy("DRVR_LIC_STATE_ID").agg(F.count(F.lit(1)).alias("CRASH_COUNT"))
+    return leaders(counts, "CRASH_COUNT", "RANK")
+
+
+FEMALE_CRASH_STATE_LEADERS_SQL = """
+SELECT DRVR_LIC_STATE_ID, n AS CRASH_COUNT, CAST(r AS INT) AS RANK
+FROM (SELECT DRVR_LIC_STATE_ID, count(DISTINCT CRASH_ID) AS n,
+             dense_rank() OVER (ORDER BY count(DISTINCT CRASH_ID) DESC) AS r
+      FROM persons
+      WHERE PRSN_GNDR_ID = 'FEMALE' AND CRASH_ID IS NOT NULL
+        AND DRVR_LIC_STATE_ID NOT IN ('NA', 'Unknown', 'Other')
+      GROUP BY 1)
+WHERE r = 1
+"""
+
+
+def offence_state_speeding_makes(units: DataFrame, charges: DataFrame, persons: DataFrame,
+                                 k: int = 5, colors: int = 10, states: int = 25) -> DataFrame:
+    """Makes with the most speeding charges on licensed persons, among the top colours and
+    the plate states with the most offences.
+
+    A state's offences are the charges filed against units with that plate
+    (every charge, joined on the unit key); the rest is the speeding report.
+    Joined rows are counted, as there.
+    """
+    per_key = charges.where(F.col("CRASH_ID").isNotNull()).groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("__charges"))
+    unit_states = units.where(F.col("VEH_LIC_STATE_ID").isNotNull()
+                              & (F.col("VEH_LIC_STATE_ID") != "NA")).groupBy(
+        *KEY, "VEH_LIC_STATE_ID").agg(F.count(F.lit(1)).alias("__units"))
+    offences = (unit_states.join(per_key, KEY).groupBy("VEH_LIC_STATE_ID")
+                .agg(F.sum(F.col("__units") * F.col("__charges")).alias("__offences")))
+    top_states = top_ranks(offences, "__offences", states, "__r").select("VEH_LIC_STATE_ID")
+    top_colors = top_values(units, "VEH_COLOR_ID", colors, exclude=("NA",))
+    u = (units.select(*KEY, "VEH_MAKE_ID", "VEH_COLOR_ID", "VEH_LIC_STATE_ID")
+         .join(top_colors, "VEH_COLOR_ID", "left_semi").join(top_states, "VEH_LIC_STATE_ID", "left_semi")
+         .groupBy(*KEY, "VEH_MAKE_ID").agg(F.count(F.lit(1)).alias("__u")))
+    c = speeding_charges(charges).groupBy(*KEY).agg(F.count(F.lit(1)).alias("__c"))
+    p = licensed_persons(persons).groupBy(*KEY).agg(F.count(F.lit(1)).alias("__p"))
+    counts = (c.join(p, KEY).join(u, KEY).groupBy("VEH_MAKE_ID")
+              .agg(F.sum(F.col("__u") * F.col("__c") * F.col("__p")).alias("VEH_MAKE_ID_COUNT")))
+    return top_ranks(counts, "VEH_MAKE_ID_COUNT", k, "RANK")
+
+
+OFFENCE_STATE_SPEEDING_MAKES_SQL = """
+WITH colors AS (SELECT VEH_COLOR_ID FROM (
+                  SELECT VEH_COLOR_ID, dense_rank() OVER (ORDER BY count(*) DESC) AS r
+                  FROM units WHERE VEH_COLOR_ID <> 'NA' GROUP BY 1) WHERE r <= 10),
+     states AS (SELECT VEH_LIC_STATE_ID FROM (
+                  SELECT u.VEH_LIC_STATE_ID, dense_rank() OVER (ORDER BY count(*) DESC) AS r
+                  FROM units u JOIN charges c ON u.CRASH_ID = c.CRASH_ID AND u.UNIT_NBR = c.UNIT_NBR
+                  WHERE u.VEH_LIC_STATE_ID <> 'NA' GROUP BY 1) WHERE r <= 25)
+SELECT VEH_MAKE_ID, n AS VEH_MAKE_ID_COUNT, CAST(r AS INT) AS RANK
+FROM (SELECT u.VEH_MAKE_ID, count(*) AS n, dense_rank() OVER (ORDER BY count(*) DESC) AS r
+      FROM units u JOIN charges c ON u.CRASH_ID = c.CRASH_ID AND u.UNIT_NBR = c.UNIT_NBR
+                   JOIN persons p ON u.CRASH_ID = p.CRASH_ID AND u.UNIT_NBR = p.UNIT_NBR
+      WHERE c.CHARGE LIKE '%SPEED%' AND p.DRVR_LIC_CLS_ID <> 'UNLICENSED'
+        AND u.VEH_COLOR_ID IN (SELECT VEH_COLOR_ID FROM colors)
+        AND u.VEH_LIC_STATE_ID IN (SELECT VEH_LIC_STATE_ID FROM states) GROUP BY 1)
+WHERE r <= 5
+"""

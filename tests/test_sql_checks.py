@@ -72,6 +72,10 @@ CASES = {
     "driver_zip_quarter_trend": (jobs.driver_zip_quarter_trend, trends.DRIVER_ZIP_QUARTER_TREND_SQL),
     "narrative_keyword_counts": (jobs.narrative_keyword_counts,
                                  narratives.NARRATIVE_KEYWORD_COUNTS_SQL),
+    "female_crash_state_leaders": (jobs.female_crash_state_leaders,
+                                   questions.FEMALE_CRASH_STATE_LEADERS_SQL),
+    "offence_state_speeding_makes": (jobs.offence_state_speeding_makes,
+                                     questions.OFFENCE_STATE_SPEEDING_MAKES_SQL),
 }
 for _name in ("crash_latest_upsert", "crash_snapshot_as_of", "fatal_crashes_by_county_month",
               "crash_hour_weekday_counts", "rolling_28_day_fatal_crashes",
