@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.session import shared_dir
-from crashlens.sources.csv import replace_folder
+from crashlens.sources.csv import move_into_place
 
 BUCKET = "_bucket"
 
@@ -91,7 +91,7 @@ def merge_into(spark: SparkSession, path: str, updates: DataFrame, key: Sequence
     if not _path_exists(spark, path):
         staged = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex}"
         fresh.repartition(BUCKET).write.partitionBy(BUCKET).parquet(staged)
-        replace_folder(spark, staged, path)
+        move_into_place(spark, staged, path)
         return
     current = spark.read.schema(fresh.schema).parquet(path)
     out_cols = [c for c in fresh.columns if c != BUCKET]

@@ -48,29 +48,23 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(conf)
 
 
-def replace_folder(spark: SparkSession, staged: str, target: str) -> None:
-    """Moves a fully written ``staged`` folder to ``target``.
-
-    Whatever ``target`` held is first moved aside under a new name made here,
-    then removed once the new folder is in place, so a reader never sees a
-    half-written report folder.
-    """
+def move_into_place(spark: SparkSession, staged: str, target: str) -> None:
+    """Renames a fully written ``staged`` folder to ``target``, which must not exist yet."""
     src, fs = _hadoop_path(spark, staged)
     dst, _ = _hadoop_path(spark, target)
+    if fs.exists(dst):
+        raise IOError(f"{target} already exists")
     parent = dst.getParent()
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)
-    aside = None
-    if fs.exists(dst):
-        aside, _ = _hadoop_path(spark, f"{target.rstrip('/')}.replaced-{uuid.uuid4().hex}")
-        if not fs.rename(dst, aside):
-            raise IOError(f"could not move {target} aside")
     if not fs.rename(src, dst):
-        if aside is not None:
-            fs.rename(aside, dst)
         raise IOError(f"could not move {staged} to {target}")
-    if aside is not None:
-        fs.delete(aside, True)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Removes a staging folder this run created itself."""
+    p, fs = _hadoop_path(spark, path)
+    fs.delete(p, True)
 
 
 def write_report(df: DataFrame, path: str, order_by: Sequence[str | Column] = ()) -> None:
@@ -79,16 +73,24 @@ def write_report(df: DataFrame, path: str, order_by: Sequence[str | Column] = ()
     The result is gathered into one partition first and then sorted, so the
     file order is the requested order (a sort below the single-partition
     shuffle would not survive it). Values with commas are quoted. An empty
-    result still gives one file holding only the header. The file is written
-    to a staging folder next to ``path`` and swapped in whole.
+    result still gives one file holding only the header.
+
+    The report is first computed into a staging folder made by this call, so
+    a failure while computing it leaves ``path`` as it was. The small
+    finished file is then copied over ``path`` with Spark's overwrite, text
+    for text, and the staging folder is removed.
     """
     spark = df.sparkSession
     staged = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex}"
     one = df.repartition(1)
     if order_by:
         one = one.sortWithinPartitions(*order_by)
-    one.write.options(**_writer_options(keep_spaces=False)).mode("errorifexists").csv(staged)
-    replace_folder(spark, staged, path)
+    opts = _writer_options(keep_spaces=False)
+    one.write.options(**opts).mode("errorifexists").csv(staged)
+    text = (spark.read.schema(T.StructType([T.StructField(c, T.StringType()) for c in df.columns]))
+            .option("header", "true").option("multiLine", "true").csv(staged))
+    text.coalesce(1).write.options(**opts).mode("overwrite").csv(path)
+    remove_own_folder(spark, staged)
 
 
 def export_table(df: DataFrame, path: str, single_file: bool = False) -> None:

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crashlens.plans.reports import KEY, speeding_charges
-from crashlens.sources.csv import replace_folder
 from crashlens.streaming.sinks import COMPACT_EVERY, merge_batch
 from crashlens.streaming.sources import start
 
@@ -25,9 +22,7 @@ def start_male_fatal_count(source: DataFrame, table: str, checkpoint: str,
                            trigger: dict | None = None) -> StreamingQuery:
     """Replaces the one-row table at ``table`` with the current count after every batch."""
     def publish(batch: DataFrame, batch_id: int) -> None:
-        staged = f"{table.rstrip('/')}.staging-{uuid.uuid4().hex}"
-        batch.coalesce(1).write.parquet(staged)
-        replace_folder(batch.sparkSession, staged, table)
+        batch.coalesce(1).write.mode("overwrite").parquet(table)
 
     writer = male_fatal_crash_count(source).writeStream.outputMode("complete").foreachBatch(publish)
     return start(writer, checkpoint, trigger)
