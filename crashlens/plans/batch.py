@@ -3,10 +3,11 @@
 A batch run opens the input tables by name, writes every report to its own
 folder as exactly one part file with a header (rows sorted by rank, then
 key), and returns the number of data rows read back from each written file.
-Each folder is written to a staging folder and swapped in whole, so a stopped
-run leaves every report folder either as it was or complete. Restarting with
-``only`` recomputes just the named reports and leaves the other folders
-untouched; names are checked before anything is written.
+Each report is computed into a staging folder first and only then copied
+over its folder with Spark's overwrite, so a failure while computing leaves
+the folder as it was. Restarting with ``only`` recomputes just the named
+reports and leaves the other folders untouched; names are checked before
+anything is written.
 """
 
 from __future__ import annotations
