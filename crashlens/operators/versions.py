@@ -118,22 +118,19 @@ def read_merged(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(BUCKET)
 
 
-def append_reduced(spark: SparkSession, path: str, updates: DataFrame, key: Sequence[str] | str,
-                   reduce: Callable[[DataFrame], DataFrame], buckets: int = 64) -> None:
-    """Appends the reduced ``updates`` to the bucketed table at ``path`` (merge on read).
+def append_reduced(spark: SparkSession, path: str, updates: DataFrame,
+                   reduce: Callable[[DataFrame], DataFrame]) -> None:
+    """Appends the reduced ``updates`` to the table at ``path`` (merge on read).
 
     The cost is that of the update alone, however large the table. Readers
     apply the same ``reduce`` (``read_reduced``), which must be idempotent and
     order-free, so rows appended again by a replayed batch change nothing.
     ``compact`` folds the appended rows into one row per key.
     """
-    keys = [key] if isinstance(key, str) else list(key)
     if updates.isEmpty():
         return
     cols = [c for c in updates.columns if c != BUCKET]
-    fresh = reduce(updates.select(*cols)).withColumn(
-        BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int"))
-    fresh.repartition(BUCKET).write.mode("append").partitionBy(BUCKET).parquet(path)
+    reduce(updates.select(*cols)).write.mode("append").parquet(path)
 
 
 def read_reduced(spark: SparkSession, path: str, reduce: Callable[[DataFrame], DataFrame]
@@ -142,20 +139,15 @@ def read_reduced(spark: SparkSession, path: str, reduce: Callable[[DataFrame], D
     return reduce(read_merged(spark, path))
 
 
-def compact(spark: SparkSession, path: str, key: Sequence[str] | str,
-            reduce: Callable[[DataFrame], DataFrame], buckets: int = 64) -> None:
+def compact(spark: SparkSession, path: str, reduce: Callable[[DataFrame], DataFrame]) -> None:
     """Rewrites the table at ``path`` with one reduced row per key.
 
-    The reduced rows are checkpointed first, so the rewrite never reads the
-    files it replaces; buckets are overwritten whole by Spark's dynamic
-    partition overwrite.
+    The reduced rows are checkpointed first, so the rewrite reads the
+    checkpoint, never the files it replaces; the table is then replaced by
+    Spark's overwrite.
     """
-    keys = [key] if isinstance(key, str) else list(key)
     shared_dir(spark)
     if not _path_exists(spark, path):
         return
-    merged = reduce(read_merged(spark, path)).withColumn(
-        BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int"))
-    merged = merged.checkpoint(eager=True)
-    (merged.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
+    merged = reduce(read_merged(spark, path)).checkpoint(eager=True)
+    merged.write.mode("overwrite").parquet(path)

@@ -55,7 +55,7 @@ def start_speeding_make_counts(charges: DataFrame, unit_counts: DataFrame, table
     so each micro-batch joins a compact, already aggregated side. Read the
     table with ``read_table(spark, table, largest_make_count)``.
     """
-    merge = merge_batch(table, "VEH_MAKE_ID", largest_make_count, compact_every)
+    merge = merge_batch(table, largest_make_count, compact_every)
     writer = (speeding_make_counts(charges, unit_counts).writeStream.outputMode("update")
               .foreachBatch(merge))
     return start(writer, checkpoint, trigger)

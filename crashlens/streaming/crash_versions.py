@@ -54,7 +54,7 @@ def start_current_upsert(source: DataFrame, target: str, checkpoint: str,
 
     Read the table with ``read_table(spark, target, latest_crash)``.
     """
-    merge = merge_batch(target, "CRASH_ID", latest_crash, compact_every)
+    merge = merge_batch(target, latest_crash, compact_every)
     return start(source.writeStream.foreachBatch(merge), checkpoint, trigger)
 
 
@@ -82,7 +82,7 @@ def start_daily_county_counts(source: DataFrame, table: str, checkpoint: str,
     the same as replacing it, and a replayed batch changes nothing. Read the
     table with ``read_table(spark, table, largest_count)``.
     """
-    merge = merge_batch(table, DAILY_KEYS, largest_count, compact_every)
+    merge = merge_batch(table, largest_count, compact_every)
     writer = daily_county_counts(source).writeStream.outputMode("update").foreachBatch(merge)
     return start(writer, checkpoint, trigger)
 
@@ -116,7 +116,7 @@ def start_fatal_alerts(source: DataFrame, table: str, checkpoint: str,
             "CRASH_ID", "CRASH_DATE", F.col("RPT_RECEIVED_TS").alias("first_fatal_received"),
             F.col("RPT_SEQ_NBR").alias("fatal_version"), F.lit(batch_id).cast("long")
             .alias("alert_batch"))
-        merge_batch(table, "CRASH_ID", earliest_fatal, compact_every)(fatal, batch_id)
+        merge_batch(table, earliest_fatal, compact_every)(fatal, batch_id)
 
     return start(source.writeStream.foreachBatch(merge), checkpoint, trigger)
 

@@ -32,7 +32,7 @@ def current_crash_upsert(spark: SparkSession, source: str) -> DataFrame:
     table, ckpt = _folders(spark, "stream_current")
     crash_versions.start_current_upsert(read_stream(spark, source, "crashes"), table, ckpt
                                         ).awaitTermination()
-    compact(spark, table, "CRASH_ID", crash_versions.latest_crash)
+    compact(spark, table, crash_versions.latest_crash)
     return crash_versions.read_table(spark, table, crash_versions.latest_crash)
 
 
@@ -40,7 +40,7 @@ def daily_county_crash_counts(spark: SparkSession, source: str) -> DataFrame:
     table, ckpt = _folders(spark, "stream_daily_counts")
     crash_versions.start_daily_county_counts(read_stream(spark, source, "crashes"), table, ckpt
                                              ).awaitTermination()
-    compact(spark, table, crash_versions.DAILY_KEYS, crash_versions.largest_count)
+    compact(spark, table, crash_versions.largest_count)
     return crash_versions.read_table(spark, table, crash_versions.largest_count)
 
 
@@ -48,7 +48,7 @@ def fatal_crash_alerts(spark: SparkSession, source: str) -> DataFrame:
     table, ckpt = _folders(spark, "stream_alerts")
     crash_versions.start_fatal_alerts(read_stream(spark, source, "crashes"), table, ckpt
                                       ).awaitTermination()
-    compact(spark, table, "CRASH_ID", crash_versions.earliest_fatal)
+    compact(spark, table, crash_versions.earliest_fatal)
     return crash_versions.read_table(spark, table, crash_versions.earliest_fatal).select(
         "CRASH_ID", "CRASH_DATE", "first_fatal_received")
 
@@ -69,5 +69,5 @@ def speeding_make_counts(spark: SparkSession, charges_source: str, units: DataFr
     counters.start_speeding_make_counts(read_stream(spark, charges_source, "charges"),
                                         spark.read.parquet(static), table, ckpt
                                         ).awaitTermination()
-    compact(spark, table, "VEH_MAKE_ID", counters.largest_make_count)
+    compact(spark, table, counters.largest_make_count)
     return crash_versions.read_table(spark, table, counters.largest_make_count)

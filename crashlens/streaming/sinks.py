@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
@@ -12,7 +12,7 @@ from crashlens.operators.versions import append_reduced, compact
 COMPACT_EVERY = 20
 
 
-def merge_batch(target: str, key: Sequence[str] | str, reduce: Callable[[DataFrame], DataFrame],
+def merge_batch(target: str, reduce: Callable[[DataFrame], DataFrame],
                 compact_every: int = COMPACT_EVERY) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function appending each batch reduced per key to ``target``.
 
@@ -21,7 +21,7 @@ def merge_batch(target: str, key: Sequence[str] | str, reduce: Callable[[DataFra
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        append_reduced(spark, target, batch, key, reduce)
+        append_reduced(spark, target, batch, reduce)
         if compact_every and batch_id % compact_every == compact_every - 1:
-            compact(spark, target, key, reduce)
+            compact(spark, target, reduce)
     return merge

@@ -64,10 +64,10 @@ def test_append_then_compact_keeps_the_folded_table(spark):
         return best_versions(df, "CRASH_ID", [F.col("RPT_SEQ_NBR")])
 
     for rows in (ROWS[:2], ROWS[2:], ROWS[:2], []):
-        append_reduced(spark, path, spark.createDataFrame(rows, SCHEMA), "CRASH_ID", reduce, buckets=4)
+        append_reduced(spark, path, spark.createDataFrame(rows, SCHEMA), reduce)
     expected = bag(latest_versions(spark.createDataFrame(ROWS, SCHEMA)).collect())
     assert spark.read.parquet(path).count() == 4
     assert bag(read_reduced(spark, path, reduce).collect()) == expected
-    compact(spark, path, "CRASH_ID", reduce, buckets=4)
+    compact(spark, path, reduce)
     assert spark.read.parquet(path).count() == 2
     assert bag(read_reduced(spark, path, reduce).collect()) == expected
