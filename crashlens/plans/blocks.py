@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-
 from crashlens.operators import aggregates as agg
 from crashlens.operators import filters as flt
 from crashlens.operators import joins as jn

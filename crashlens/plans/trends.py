@@ -429,7 +429,6 @@ FROM units GROUP BY ROLLUP (VEH_LIC_STATE_ID, VEH_MAKE_ID)
 """
 
 
-
 def alcohol_positive_rate_by_age(persons: DataFrame) -> DataFrame:
     """Share of alcohol-tested drivers testing positive, per ten-year age band.
 
