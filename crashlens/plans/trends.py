@@ -15,7 +15,6 @@ from crashlens.functions.calendar import day_of_week, hours_between, month_start
 from crashlens.functions.values import (
     DRIVER_TYPES, FATAL_SEVERITY, contains, severity_label, severity_level)
 from crashlens.operators.aggregates import count_by
-
 from crashlens.operators.quantiles import exact_median_by
 from crashlens.operators.ranking import top_ranks, top_ranks_within
 from crashlens.operators.versions import as_of, latest_versions
