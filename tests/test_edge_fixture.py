@@ -7,6 +7,7 @@ import pytest
 from crashlens.plans import reports
 from tests.conftest import bag, table
 
+# Hand-worked rows made up for the test: ties, NULLs, placeholders and case variants.
 UNIT_COLS = ["CRASH_ID", "UNIT_NBR", "VEH_MAKE_ID", "VEH_BODY_STYL_ID", "VEH_COLOR_ID",
              "VEH_LIC_STATE_ID", "TOT_INJRY_CNT", "DEATH_CNT", "FIN_RESP_TYPE_ID",
              "VEH_DMAG_SCL_1_ID", "VEH_DMAG_SCL_2_ID"]

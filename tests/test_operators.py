@@ -1,4 +1,7 @@
-"""Generic operators on small made-up rows: three-valued logic, NULL keys, ties, fan-out."""
+"""Generic operators on small made-up rows: three-valued logic, NULL keys, ties, fan-out.
+
+All rows below are made up for the tests.
+"""
 
 from __future__ import annotations
 

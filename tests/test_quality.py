@@ -1,4 +1,7 @@
-"""Quarantine splits and audits on small made-up rows."""
+"""Quarantine splits and audits on small made-up rows.
+
+All rows below are made up for the tests.
+"""
 
 from __future__ import annotations
 

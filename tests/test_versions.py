@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from crashlens.operators.versions import as_of, latest_versions, merge_into, read_merged, upsert_best
 from tests.conftest import bag
 
+# Report versions made up for the test, one of them resent.
 ROWS = [(1, 1, dt.datetime(2023, 1, 1), "a"), (1, 3, dt.datetime(2023, 1, 2), "c"),
         (1, 2, dt.datetime(2023, 5, 1), "b"), (2, 1, dt.datetime(2023, 6, 1), "x"),
         (2, 1, dt.datetime(2023, 6, 1), "x")]
