@@ -33,6 +33,7 @@ def data_files(folder: str) -> list[str]:
 
 
 def test_typed_scan_binds_by_name_and_keeps_text(spark):
+    # A made-up export: reordered and extra columns, quoted commas, NA in a number column.
     path = write_text(f"{scratch()}/units.csv",
                       "EXTRA,UNIT_NBR,CRASH_ID,VEH_COLOR_ID,TOT_INJRY_CNT,VEH_BODY_STYL_ID\n"
                       'x,1,10,NA,NA,"PASSENGER CAR, 4-DOOR"\n'
@@ -52,6 +53,7 @@ def test_typed_scan_binds_by_name_and_keeps_text(spark):
 
 
 def test_inferred_scan_loses_leading_zero(spark):
+    # A made-up one-row export with a leading-zero postal code.
     path = write_text(f"{scratch()}/p.csv", "CRASH_ID,DRVR_ZIP\n1,07030\n")
     assert scan_csv(spark, path).collect()[0]["DRVR_ZIP"] == 7030
     assert scan_csv(spark, path, types=TABLE_TYPES["persons"]).collect()[0]["DRVR_ZIP"] == "07030"
@@ -115,6 +117,7 @@ def test_lazy_tables_missing_file_is_fine_until_used(spark, sf0001):
 
 
 def test_parquet_tables_get_known_types(spark):
+    # Made-up text-typed columns, as an untyped columnar export would hold them.
     df = spark.createDataFrame([("1", "2", "NA")], "CRASH_ID string, UNIT_NBR string, DEATH_CNT string")
     folder = f"{scratch()}/u.parquet"
     df.write.parquet(folder)
