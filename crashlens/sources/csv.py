@@ -24,8 +24,12 @@ def scan_csv(spark: SparkSession, path: str, types: Mapping[str, T.DataType] | N
     by position, so reordered or extra columns bind correctly, leading zeros
     in text columns survive and non-numeric text in numeric columns becomes
     NULL. An empty field reads as NULL; the text ``NA`` stays text.
+
+    Files are split across tasks (line-based parsing). Pass
+    ``multiLine="true"`` for exports whose quoted values contain line breaks;
+    each file is then parsed by a single task.
     """
-    reader = spark.read.option("header", "true").option("multiLine", "true")
+    reader = spark.read.option("header", "true").option("multiLine", "false")
     reader = reader.options(**options)
     if types is None:
         return reader.option("inferSchema", "true").csv(path)

@@ -126,3 +126,12 @@ def test_parquet_tables_get_known_types(spark):
     assert (row["CRASH_ID"], row["UNIT_NBR"], row["DEATH_CNT"]) == (1, 2, None)
     assert dict(t.units.dtypes)["CRASH_ID"] == "bigint"
     assert t.units.where(F.col("DEATH_CNT") == 1).count() == 0
+
+
+def test_multi_line_values_need_the_option(spark):
+    # A made-up narrative with a line break inside a quoted value.
+    path = write_text(f"{scratch()}/crashes.csv",
+                      'CRASH_ID,INVESTIGATOR_NARRATIVE\n1,"UNIT 1 STOPPED.\nUNIT 2 DID NOT"\n2,CLEAR\n')
+    rows = scan_csv(spark, path, types=TABLE_TYPES["crashes"], multiLine="true").collect()
+    assert [(r[0], r[1]) for r in sorted(rows)] == [(1, "UNIT 1 STOPPED.\nUNIT 2 DID NOT"),
+                                                    (2, "CLEAR")]
