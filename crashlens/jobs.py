@@ -471,3 +471,8 @@ def female_crash_state_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 def offence_state_speeding_makes(spark: SparkSession, data_dir: str) -> DataFrame:
     t = open_tables(spark, data_dir)
     return questions.offence_state_speeding_makes(t.units, t.charges, t.persons)
+
+
+def licence_restriction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = open_tables(spark, data_dir)
+    return trends.licence_restriction_outcomes(t.restrictions, t.persons, t.crashes)

@@ -487,3 +487,47 @@ SELECT a.DRVR_ZIP, a.quarter_start, a.crash_count, coalesce(b.crash_count, 0) AS
 FROM q a LEFT JOIN q b ON a.DRVR_ZIP = b.DRVR_ZIP
   AND b.quarter_start = CAST(a.quarter_start - INTERVAL 3 MONTH AS DATE)
 """
+
+
+# Restriction texts that record no restriction.
+NO_RESTRICTION = ("NONE", "NA", "UNKNOWN")
+
+
+def licence_restriction_outcomes(restrictions: DataFrame, persons: DataFrame,
+                                 crashes: DataFrame) -> DataFrame:
+    """Per driver licence restriction: units, crashes, fatal crashes, alcohol-positive drivers.
+
+    A unit is a distinct (CRASH_ID, UNIT_NBR) carrying the restriction; a
+    crash is fatal when its current version says so; a unit's driver is its
+    person 1, and counts when that person's alcohol result is exactly
+    ``Positive`` (for example an ignition-interlock restriction on a driver
+    who tested positive).
+    """
+    keys = (restrictions.where(F.col("CRASH_ID").isNotNull() & F.col("DRVR_LIC_RESTRIC_ID").isNotNull()
+                               & ~F.col("DRVR_LIC_RESTRIC_ID").isin(list(NO_RESTRICTION)))
+            .select(*KEY, "DRVR_LIC_RESTRIC_ID").distinct())
+    fatal = (latest_versions(crashes, cols=["CRASH_SEV_ID"])
+             .select("CRASH_ID", (F.col("CRASH_SEV_ID") == FATAL_SEVERITY).alias("__fatal")))
+    positive = (persons.where((F.col("PRSN_NBR") == 1) & (F.col("PRSN_ALC_RSLT_ID") == "Positive"))
+                .select(*KEY).distinct().withColumn("__positive", F.lit(True)))
+    tagged = keys.join(fatal, "CRASH_ID", "left").join(positive, KEY, "left")
+    return tagged.groupBy("DRVR_LIC_RESTRIC_ID").agg(
+        F.count(F.lit(1)).alias("unit_count"),
+        F.count_distinct("CRASH_ID").alias("crash_count"),
+        F.count_distinct(F.when(F.col("__fatal"), F.col("CRASH_ID"))).alias("fatal_crash_count"),
+        F.count("__positive").alias("alcohol_positive_units"))
+
+
+LICENCE_RESTRICTION_OUTCOMES_SQL = f"""
+WITH k AS (SELECT DISTINCT CRASH_ID, UNIT_NBR, DRVR_LIC_RESTRIC_ID FROM restrictions
+           WHERE CRASH_ID IS NOT NULL AND DRVR_LIC_RESTRIC_ID NOT IN ('NONE', 'NA', 'UNKNOWN')),
+     f AS (SELECT CRASH_ID, CRASH_SEV_ID = 'K - FATAL INJURY' AS fatal FROM ({LATEST_CRASHES_SQL})),
+     p AS (SELECT DISTINCT CRASH_ID, UNIT_NBR FROM persons
+           WHERE PRSN_NBR = 1 AND PRSN_ALC_RSLT_ID = 'Positive')
+SELECT k.DRVR_LIC_RESTRIC_ID, count(*) AS unit_count, count(DISTINCT k.CRASH_ID) AS crash_count,
+       count(DISTINCT CASE WHEN f.fatal THEN k.CRASH_ID END) AS fatal_crash_count,
+       count(p.CRASH_ID) AS alcohol_positive_units
+FROM k LEFT JOIN f ON k.CRASH_ID = f.CRASH_ID
+       LEFT JOIN p ON k.CRASH_ID = p.CRASH_ID AND k.UNIT_NBR = p.UNIT_NBR
+GROUP BY 1
+"""
