@@ -476,3 +476,8 @@ def offence_state_speeding_makes(spark: SparkSession, data_dir: str) -> DataFram
 def licence_restriction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     t = open_tables(spark, data_dir)
     return trends.licence_restriction_outcomes(t.restrictions, t.persons, t.crashes)
+
+
+def restriction_compliance_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = open_tables(spark, data_dir)
+    return trends.restriction_compliance_gap(t.restrictions, t.persons, t.crashes)

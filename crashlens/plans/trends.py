@@ -531,3 +531,58 @@ FROM k LEFT JOIN f ON k.CRASH_ID = f.CRASH_ID
        LEFT JOIN p ON k.CRASH_ID = p.CRASH_ID AND k.UNIT_NBR = p.UNIT_NBR
 GROUP BY 1
 """
+
+
+# Licence restrictions whose breach the records can show, and the evidence used:
+# DAYTIME ONLY -- the crash happened in darkness (light condition DARK, LIGHTED or
+# DARK, NOT LIGHTED); IGNITION INTERLOCK -- the unit's driver tested alcohol-positive.
+DARK_LIGHT = ("DARK, LIGHTED", "DARK, NOT LIGHTED")
+RESTRICTION_CHECKS = {"DAYTIME ONLY": "crash in darkness",
+                      "IGNITION INTERLOCK": "driver tested alcohol-positive"}
+
+
+def restriction_compliance_gap(restrictions: DataFrame, persons: DataFrame,
+                               crashes: DataFrame) -> DataFrame:
+    """Units whose crash record conflicts with the driver's licence restriction.
+
+    For each restriction in ``RESTRICTION_CHECKS``: the distinct units
+    carrying it, how many of them the crash record flags, and the share.
+    """
+    keys = (restrictions.where(F.col("CRASH_ID").isNotNull()
+                               & F.col("DRVR_LIC_RESTRIC_ID").isin(list(RESTRICTION_CHECKS)))
+            .select(*KEY, "DRVR_LIC_RESTRIC_ID").distinct())
+    light = latest_versions(crashes, cols=["LIGHT_COND_ID"]).select("CRASH_ID", "LIGHT_COND_ID")
+    positive = (persons.where((F.col("PRSN_NBR") == 1) & (F.col("PRSN_ALC_RSLT_ID") == "Positive"))
+                .select(*KEY).distinct().withColumn("__positive", F.lit(True)))
+    tagged = keys.join(light, "CRASH_ID", "left").join(positive, KEY, "left")
+    flag = (F.when(F.col("DRVR_LIC_RESTRIC_ID") == "DAYTIME ONLY",
+                   F.coalesce(F.col("LIGHT_COND_ID").isin(list(DARK_LIGHT)), F.lit(False)))
+            .otherwise(F.col("__positive").isNotNull()))
+    check = F.when(F.col("DRVR_LIC_RESTRIC_ID") == "DAYTIME ONLY",
+                   F.lit(RESTRICTION_CHECKS["DAYTIME ONLY"])).otherwise(
+        F.lit(RESTRICTION_CHECKS["IGNITION INTERLOCK"]))
+    out = tagged.groupBy("DRVR_LIC_RESTRIC_ID", check.alias("check")).agg(
+        F.count(F.lit(1)).alias("restricted_units"),
+        F.sum(flag.cast("long")).alias("flagged_units"))
+    return out.withColumn("flagged_share", F.col("flagged_units") / F.col("restricted_units"))
+
+
+RESTRICTION_COMPLIANCE_GAP_SQL = f"""
+WITH k AS (SELECT DISTINCT CRASH_ID, UNIT_NBR, DRVR_LIC_RESTRIC_ID FROM restrictions
+           WHERE CRASH_ID IS NOT NULL AND DRVR_LIC_RESTRIC_ID IN ('DAYTIME ONLY', 'IGNITION INTERLOCK')),
+     l AS (SELECT CRASH_ID, LIGHT_COND_ID FROM ({LATEST_CRASHES_SQL})),
+     p AS (SELECT DISTINCT CRASH_ID, UNIT_NBR FROM persons
+           WHERE PRSN_NBR = 1 AND PRSN_ALC_RSLT_ID = 'Positive'),
+     t AS (SELECT k.DRVR_LIC_RESTRIC_ID,
+                  CASE WHEN k.DRVR_LIC_RESTRIC_ID = 'DAYTIME ONLY'
+                       THEN coalesce(l.LIGHT_COND_ID IN ('DARK, LIGHTED', 'DARK, NOT LIGHTED'), false)
+                       ELSE p.CRASH_ID IS NOT NULL END AS flag
+           FROM k LEFT JOIN l ON k.CRASH_ID = l.CRASH_ID
+                  LEFT JOIN p ON k.CRASH_ID = p.CRASH_ID AND k.UNIT_NBR = p.UNIT_NBR)
+SELECT DRVR_LIC_RESTRIC_ID,
+       CASE WHEN DRVR_LIC_RESTRIC_ID = 'DAYTIME ONLY' THEN 'crash in darkness'
+            ELSE 'driver tested alcohol-positive' END AS "check",
+       count(*) AS restricted_units, CAST(sum(CASE WHEN flag THEN 1 ELSE 0 END) AS BIGINT) AS flagged_units,
+       sum(CASE WHEN flag THEN 1 ELSE 0 END) / count(*) AS flagged_share
+FROM t GROUP BY 1, 2
+"""
