@@ -481,3 +481,7 @@ def licence_restriction_outcomes(spark: SparkSession, data_dir: str) -> DataFram
 def restriction_compliance_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     t = open_tables(spark, data_dir)
     return trends.restriction_compliance_gap(t.restrictions, t.persons, t.crashes)
+
+
+def seasonal_county_fatality_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.seasonal_county_fatality_index(open_tables(spark, data_dir).crashes)

@@ -586,3 +586,32 @@ SELECT DRVR_LIC_RESTRIC_ID,
        sum(CASE WHEN flag THEN 1 ELSE 0 END) / count(*) AS flagged_share
 FROM t GROUP BY 1, 2
 """
+
+
+def seasonal_county_fatality_index(crashes: DataFrame) -> DataFrame:
+    """Fatal crashes per county and month of year against the county's monthly mean.
+
+    Each crash is taken in its current version. ``month_of_year`` is 1 to 12;
+    ``fatality_index`` is the month's fatal crashes divided by the county's
+    fatal crashes per month of year (its total over 12), NULL for a county
+    without fatal crashes. One row per county and month of year with a crash.
+    """
+    cur = latest_versions(crashes, cols=["RPT_CNTY_ID", "CRASH_DATE", "CRASH_SEV_ID"])
+    monthly = (cur.groupBy("RPT_CNTY_ID", F.month("CRASH_DATE").alias("month_of_year"))
+               .agg(F.count(F.lit(1)).alias("crash_count"),
+                    F.sum(_is_fatal()).cast("bigint").alias("fatal_count")))
+    w = Window.partitionBy("RPT_CNTY_ID")
+    mean = F.sum("fatal_count").over(w) / F.lit(12.0)
+    return monthly.withColumn("fatality_index",
+                              F.when(mean > 0, F.col("fatal_count") / mean))
+
+
+SEASONAL_COUNTY_FATALITY_INDEX_SQL = f"""
+WITH m AS (SELECT RPT_CNTY_ID, CAST(month(CRASH_DATE) AS INT) AS month_of_year, count(*) AS crash_count,
+                  CAST(sum(CASE WHEN CRASH_SEV_ID = 'K - FATAL INJURY' THEN 1 ELSE 0 END) AS BIGINT) AS fatal_count
+           FROM ({LATEST_CRASHES_SQL}) GROUP BY 1, 2)
+SELECT *, CASE WHEN sum(fatal_count) OVER (PARTITION BY RPT_CNTY_ID) > 0
+               THEN fatal_count / (sum(fatal_count) OVER (PARTITION BY RPT_CNTY_ID) / 12.0) END
+          AS fatality_index
+FROM m
+"""

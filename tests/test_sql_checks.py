@@ -82,7 +82,7 @@ for _name in ("crash_latest_upsert", "crash_snapshot_as_of", "fatal_crashes_by_c
               "report_lag_median_by_county", "speed_limit_fatality_rate",
               "late_report_share_by_month", "unlicensed_driver_share_by_county",
               "alcohol_positive_rate_by_age", "licence_restriction_outcomes",
-              "restriction_compliance_gap",
+              "restriction_compliance_gap", "seasonal_county_fatality_index",
               "crash_severity_reconciliation", "vehicle_repeat_history",
               "units_per_crash_histogram", "multi_vehicle_fatal_crashes",
               "motorcycle_helmet_injury", "motorcycle_endorsement_gap",
