@@ -48,10 +48,10 @@ def connected_components(membership: DataFrame, member: str, group: str,
         group_label = edges.join(labels, "m").groupBy("g").agg(F.min("label").alias("gl"))
         new = cut_lineage(edges.join(group_label, "g").groupBy("m")
                           .agg(F.min("gl").alias("label")))
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "m")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
+        settled = (new.join(labels.withColumnRenamed("label", "old"), "m")
+                   .where(F.col("label") != F.col("old")).isEmpty())
         labels = new
-        if changed == 0:
+        if settled:
             break
     else:
         raise RuntimeError(f"components did not settle within {max_iterations} iterations")
