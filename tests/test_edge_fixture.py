@@ -110,3 +110,8 @@ def test_empty_inputs(t):
     assert reports.insured_damage_crash_count(empty_u, t["damages"]).collect()[0][0] == 0
     assert reports.female_license_state_leaders(empty_p).collect() == []
     assert reports.speeding_make_top5(empty_u, t["charges"], t["persons"]).collect() == []
+    assert reports.make_casualty_rank_band(empty_u).collect() == []
+    assert reports.body_style_top_ethnicity(empty_u, t["persons"]).collect() == []
+    assert reports.alcohol_zip_top5(empty_p).collect() == []
+    assert reports.color_top10(empty_u).collect() == []
+    assert reports.plate_state_top25(empty_u).collect() == []
