@@ -485,3 +485,8 @@ def restriction_compliance_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonal_county_fatality_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.seasonal_county_fatality_index(open_tables(spark, data_dir).crashes)
+
+
+def endorsement_vehicle_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = open_tables(spark, data_dir)
+    return trends.endorsement_vehicle_mismatch(t.units, t.endorsements)

@@ -615,3 +615,50 @@ SELECT *, CASE WHEN sum(fatal_count) OVER (PARTITION BY RPT_CNTY_ID) > 0
           AS fatality_index
 FROM m
 """
+
+
+# Body-style text that needs a licence endorsement, and that endorsement.
+ENDORSEMENT_RULES = (("SCHOOL BUS", "SCHOOL BUS"), ("MOTORCYCLE", "MOTORCYCLE"))
+
+
+def endorsement_vehicle_mismatch(units: DataFrame, endorsements: DataFrame) -> DataFrame:
+    """Units whose vehicle needs a licence endorsement that the driver's records lack.
+
+    A unit (distinct CRASH_ID, UNIT_NBR and body style) needs an endorsement
+    when its body style contains a text of ``ENDORSEMENT_RULES``
+    (case-sensitive); it lacks it when no endorsements row of the unit holds
+    exactly that endorsement. One row per body style and required endorsement.
+    """
+    rule = None
+    for text, endorsement in ENDORSEMENT_RULES:
+        term = F.when(F.col("VEH_BODY_STYL_ID").contains(text), F.lit(endorsement))
+        rule = term if rule is None else rule.when(F.col("VEH_BODY_STYL_ID").contains(text),
+                                                   F.lit(endorsement))
+    needing = (units.where(F.col("CRASH_ID").isNotNull())
+               .select(*KEY, "VEH_BODY_STYL_ID", rule.alias("required_endorsement"))
+               .where(F.col("required_endorsement").isNotNull()).distinct())
+    held = (endorsements.where(F.col("DRVR_LIC_ENDORS_ID").isin([e for _, e in ENDORSEMENT_RULES]))
+            .select(*KEY, F.col("DRVR_LIC_ENDORS_ID").alias("required_endorsement")).distinct()
+            .withColumn("__held", F.lit(True)))
+    tagged = needing.join(held, [*KEY, "required_endorsement"], "left")
+    out = tagged.groupBy("VEH_BODY_STYL_ID", "required_endorsement").agg(
+        F.count(F.lit(1)).alias("unit_count"),
+        F.sum(F.col("__held").isNull().cast("long")).alias("lacking_units"))
+    return out.withColumn("lacking_share", F.col("lacking_units") / F.col("unit_count"))
+
+
+ENDORSEMENT_VEHICLE_MISMATCH_SQL = """
+WITH n AS (SELECT DISTINCT CRASH_ID, UNIT_NBR, VEH_BODY_STYL_ID,
+                  CASE WHEN VEH_BODY_STYL_ID LIKE '%SCHOOL BUS%' THEN 'SCHOOL BUS'
+                       WHEN VEH_BODY_STYL_ID LIKE '%MOTORCYCLE%' THEN 'MOTORCYCLE' END AS required_endorsement
+           FROM units WHERE CRASH_ID IS NOT NULL),
+     h AS (SELECT DISTINCT CRASH_ID, UNIT_NBR, DRVR_LIC_ENDORS_ID FROM endorsements
+           WHERE DRVR_LIC_ENDORS_ID IN ('SCHOOL BUS', 'MOTORCYCLE'))
+SELECT n.VEH_BODY_STYL_ID, n.required_endorsement, count(*) AS unit_count,
+       CAST(sum(CASE WHEN h.CRASH_ID IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS lacking_units,
+       sum(CASE WHEN h.CRASH_ID IS NULL THEN 1 ELSE 0 END) / count(*) AS lacking_share
+FROM n LEFT JOIN h ON n.CRASH_ID = h.CRASH_ID AND n.UNIT_NBR = h.UNIT_NBR
+                   AND n.required_endorsement = h.DRVR_LIC_ENDORS_ID
+WHERE n.required_endorsement IS NOT NULL
+GROUP BY 1, 2
+"""
