@@ -490,3 +490,8 @@ def seasonal_county_fatality_index(spark: SparkSession, data_dir: str) -> DataFr
 def endorsement_vehicle_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     t = open_tables(spark, data_dir)
     return trends.endorsement_vehicle_mismatch(t.units, t.endorsements)
+
+
+def repeat_speeding_vins(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = open_tables(spark, data_dir)
+    return trends.repeat_speeding_vins(t.units, t.charges, t.crashes)

@@ -662,3 +662,33 @@ FROM n LEFT JOIN h ON n.CRASH_ID = h.CRASH_ID AND n.UNIT_NBR = h.UNIT_NBR
 WHERE n.required_endorsement IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def repeat_speeding_vins(units: DataFrame, charges: DataFrame, crashes: DataFrame) -> DataFrame:
+    """Vehicles (by VIN) with a speeding charge in two or more crashes.
+
+    A crash counts for a VIN when a units row of the crash carries the VIN
+    and a charge on the same unit key contains ``SPEED`` (case-sensitive).
+    First and last crash times come from each crash's current version.
+    """
+    speeding = (charges.where(contains("CHARGE", "SPEED") & F.col("CRASH_ID").isNotNull())
+                .select(*KEY).distinct())
+    pairs = (units.where(F.col("VIN").isNotNull() & F.col("CRASH_ID").isNotNull())
+             .select(*KEY, "VIN").join(speeding, KEY, "left_semi")
+             .select("VIN", "CRASH_ID").distinct())
+    dates = latest_versions(crashes, cols=["CRASH_DATE"]).select("CRASH_ID", "CRASH_DATE")
+    out = (pairs.join(dates, "CRASH_ID", "left").groupBy("VIN")
+           .agg(F.count(F.lit(1)).alias("crash_count"),
+                F.min("CRASH_DATE").alias("first_crash"), F.max("CRASH_DATE").alias("last_crash")))
+    return out.where(F.col("crash_count") >= 2)
+
+
+REPEAT_SPEEDING_VINS_SQL = f"""
+WITH s AS (SELECT DISTINCT CRASH_ID, UNIT_NBR FROM charges
+           WHERE CHARGE LIKE '%SPEED%' AND CRASH_ID IS NOT NULL),
+     v AS (SELECT DISTINCT u.VIN, u.CRASH_ID FROM units u
+           JOIN s ON u.CRASH_ID = s.CRASH_ID AND u.UNIT_NBR = s.UNIT_NBR WHERE u.VIN IS NOT NULL)
+SELECT v.VIN, count(*) AS crash_count, min(c.CRASH_DATE) AS first_crash, max(c.CRASH_DATE) AS last_crash
+FROM v LEFT JOIN ({LATEST_CRASHES_SQL}) c ON v.CRASH_ID = c.CRASH_ID
+GROUP BY 1 HAVING count(*) >= 2
+"""
