@@ -495,3 +495,7 @@ def endorsement_vehicle_mismatch(spark: SparkSession, data_dir: str) -> DataFram
 def repeat_speeding_vins(spark: SparkSession, data_dir: str) -> DataFrame:
     t = open_tables(spark, data_dir)
     return trends.repeat_speeding_vins(t.units, t.charges, t.crashes)
+
+
+def county_severity_mix_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.county_severity_mix_shift(open_tables(spark, data_dir).crashes)

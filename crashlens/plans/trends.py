@@ -15,6 +15,7 @@ from crashlens.functions.calendar import day_of_week, hours_between, month_start
 from crashlens.functions.values import (
     DRIVER_TYPES, FATAL_SEVERITY, contains, severity_label, severity_level)
 from crashlens.operators.aggregates import count_by
+from crashlens.operators.joins import join_null_safe
 from crashlens.operators.quantiles import exact_median_by
 from crashlens.operators.ranking import top_ranks, top_ranks_within
 from crashlens.operators.versions import as_of, latest_versions
@@ -692,3 +693,43 @@ SELECT v.VIN, count(*) AS crash_count, min(c.CRASH_DATE) AS first_crash, max(c.C
 FROM v LEFT JOIN ({LATEST_CRASHES_SQL}) c ON v.CRASH_ID = c.CRASH_ID
 GROUP BY 1 HAVING count(*) >= 2
 """
+
+
+def county_severity_mix_shift(crashes: DataFrame) -> DataFrame:
+    """Per county and crash year, each severity class's share of crashes and the year before's.
+
+    Crashes are taken in their current versions. ``share`` is the class's
+    crashes over the county's crashes that year; ``previous_share`` is the
+    same for the calendar year before (0 when the county had crashes then
+    but none of this class, NULL when it had no crashes then).
+    """
+    cur = latest_versions(crashes, cols=["RPT_CNTY_ID", "CRASH_DATE", "CRASH_SEV_ID"])
+    counts = (cur.groupBy("RPT_CNTY_ID", F.year("CRASH_DATE").alias("crash_year"), "CRASH_SEV_ID")
+              .agg(F.count(F.lit(1)).alias("crash_count")))
+    totals = (counts.groupBy("RPT_CNTY_ID", "crash_year")
+              .agg(F.sum("crash_count").alias("__total")))
+    shares = join_null_safe(counts, totals, ["RPT_CNTY_ID", "crash_year"]).withColumn(
+        "share", F.col("crash_count") / F.col("__total"))
+    prev_totals = totals.select("RPT_CNTY_ID", (F.col("crash_year") + 1).alias("crash_year"),
+                                F.lit(True).alias("__had_prev"))
+    prev_shares = shares.select("RPT_CNTY_ID", (F.col("crash_year") + 1).alias("crash_year"),
+                                "CRASH_SEV_ID", F.col("share").alias("__prev"))
+    out = join_null_safe(shares, prev_totals, ["RPT_CNTY_ID", "crash_year"], "left")
+    out = join_null_safe(out, prev_shares, ["RPT_CNTY_ID", "crash_year", "CRASH_SEV_ID"], "left")
+    previous = F.when(F.col("__had_prev").isNotNull(), F.coalesce(F.col("__prev"), F.lit(0.0)))
+    return out.select("RPT_CNTY_ID", F.col("crash_year").cast("int").alias("crash_year"),
+                      "CRASH_SEV_ID", "crash_count", "share", previous.alias("previous_share"))
+
+
+COUNTY_SEVERITY_MIX_SHIFT_SQL = f"""
+WITH c AS (SELECT RPT_CNTY_ID, CAST(year(CRASH_DATE) AS INT) AS crash_year, CRASH_SEV_ID, count(*) AS n
+           FROM ({LATEST_CRASHES_SQL}) GROUP BY 1, 2, 3),
+     t AS (SELECT RPT_CNTY_ID, crash_year, sum(n) AS total FROM c GROUP BY 1, 2),
+     s AS (SELECT c.RPT_CNTY_ID, c.crash_year, c.CRASH_SEV_ID, c.n, c.n / t.total AS share FROM c
+           JOIN t ON c.RPT_CNTY_ID IS NOT DISTINCT FROM t.RPT_CNTY_ID AND c.crash_year = t.crash_year)
+SELECT s.RPT_CNTY_ID, s.crash_year, s.CRASH_SEV_ID, s.n AS crash_count, s.share,
+       CASE WHEN pt.total IS NOT NULL THEN coalesce(ps.share, 0.0) END AS previous_share
+FROM s LEFT JOIN t pt ON s.RPT_CNTY_ID IS NOT DISTINCT FROM pt.RPT_CNTY_ID AND pt.crash_year = s.crash_year - 1
+       LEFT JOIN s ps ON s.RPT_CNTY_ID IS NOT DISTINCT FROM ps.RPT_CNTY_ID AND ps.crash_year = s.crash_year - 1
+                     AND s.CRASH_SEV_ID IS NOT DISTINCT FROM ps.CRASH_SEV_ID
+"""

@@ -84,6 +84,7 @@ for _name in ("crash_latest_upsert", "crash_snapshot_as_of", "fatal_crashes_by_c
               "alcohol_positive_rate_by_age", "licence_restriction_outcomes",
               "restriction_compliance_gap", "seasonal_county_fatality_index",
               "endorsement_vehicle_mismatch", "repeat_speeding_vins",
+              "county_severity_mix_shift",
               "crash_severity_reconciliation", "vehicle_repeat_history",
               "units_per_crash_histogram", "multi_vehicle_fatal_crashes",
               "motorcycle_helmet_injury", "motorcycle_endorsement_gap",
