@@ -4,10 +4,10 @@ Graphs here are implied by shared membership: crashes are linked by a VIN
 they share, postal codes by a crash they share. Neither algorithm builds the
 pairwise edges, which would grow with the square of a hot group's size
 (one VIN or one crash can be very large). Both work on the bipartite
-membership table ``(member, group)`` instead, so each iteration is two
-grouped aggregations and two joins that grow linearly with the data.
-Labels and scores are checkpointed to the shared folder every iteration, so
-lineage stays short and a lost executor recomputes one step, not the loop.
+membership table ``(member, group)`` instead, so each iteration is a few
+grouped aggregations and joins that grow linearly with the data.
+Edges and scores are written to the shared folder every iteration, so lineage
+stays short and a lost executor recomputes one step, not the loop.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.session import shared_dir
+from crashlens.session import shared_dir, stored
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -31,31 +31,54 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return out
 
 
-def connected_components(membership: DataFrame, member: str, group: str,
-                         max_iterations: int = 100) -> DataFrame:
+def edge_components(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """Connected components of an undirected edge list.
+
+    Returns ``(node, component)`` for every node that has an edge to another
+    node, where ``component`` is the smallest node reachable. Two steps
+    alternate until nothing changes: every node points its larger neighbours
+    at its smallest neighbour, then all its smaller neighbours and itself. Paths
+    shorten by a constant factor each time, so long chains settle in a number
+    of rounds that grows with the logarithm of their length.
+    """
+    def signature(df: DataFrame) -> tuple:
+        return tuple(df.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first())
+
+    links = stored(edges.where(F.col(a) != F.col(b)).select(
+        F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct(), "components")
+    seen = signature(links)
+    while True:
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        lowest = both.groupBy("u").agg(F.min("v").alias("m"))
+        larger = (both.where(F.col("v") > F.col("u")).join(lowest, "u")
+                  .select(F.col("v").alias("u"), F.least("u", "m").alias("v")).distinct())
+        lowest = larger.groupBy("u").agg(F.min("v").alias("m"))
+        smaller = (larger.join(lowest, "u").where(F.col("v") != F.col("m"))
+                   .select(F.col("v").alias("u"), F.col("m").alias("v")))
+        links = stored(smaller.unionByName(lowest.withColumnRenamed("m", "v")).distinct(),
+                       "components")
+        now = signature(links)
+        if now == seen:
+            break
+        seen = now
+    return links.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
+        links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
+
+
+def connected_components(membership: DataFrame, member: str, group: str) -> DataFrame:
     """Connected components of members linked through shared groups.
 
     Returns ``(member, component)`` for every member in ``membership``, where
-    ``component`` is the smallest member id in its component. Labels spread
-    by alternating a minimum per group and a minimum per member until no
-    label changes.
+    ``component`` is the smallest member id in its component. Each member is
+    linked to the smallest member of its group only, so a group of any size
+    adds no more edges than it has members.
     """
-    shared_dir(membership.sparkSession)
-    edges = membership.select(F.col(member).alias("m"), F.col(group).alias("g")).distinct()
-    edges = cut_lineage(edges)
-    labels = cut_lineage(edges.groupBy("m").agg(F.min("m").alias("label")))
-    for _ in range(max_iterations):
-        group_label = edges.join(labels, "m").groupBy("g").agg(F.min("label").alias("gl"))
-        new = cut_lineage(edges.join(group_label, "g").groupBy("m")
-                          .agg(F.min("gl").alias("label")))
-        settled = (new.join(labels.withColumnRenamed("label", "old"), "m")
-                   .where(F.col("label") != F.col("old")).isEmpty())
-        labels = new
-        if settled:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_iterations} iterations")
-    return labels.select(F.col("m").alias(member), F.col("label").alias("component"))
+    pairs = membership.select(F.col(member).alias("m"), F.col(group).alias("g"))
+    smallest = pairs.groupBy("g").agg(F.min("m").alias("first"))
+    labels = edge_components(pairs.join(smallest, "g"), "m", "first")
+    members = pairs.select("m").where(F.col("m").isNotNull()).distinct()
+    return (members.join(labels, F.col("m") == F.col("node"), "left")
+            .select(F.col("m").alias(member), F.coalesce("component", "m").alias("component")))
 
 
 def shared_group_pagerank(membership: DataFrame, nodes: DataFrame, member: str, group: str,

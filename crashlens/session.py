@@ -13,7 +13,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -55,3 +55,15 @@ def cluster_settings(shuffle_partitions: int = 2000) -> dict[str, str]:
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to a new folder below the shared one, and read back.
+
+    It cuts lineage like a checkpoint, but computes the rows only once, keeps
+    them columnar and survives lost executors. The folder stays until the
+    owner of the shared folder clears it.
+    """
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -18,7 +18,7 @@ def test_components_follow_chains(spark):
 
 
 def test_components_long_chain(spark):
-    n = 30
+    n = 5000
     edges = [(i, f"v{i}") for i in range(n)] + [(i + 1, f"v{i}") for i in range(n)]
     df = spark.createDataFrame(edges, "m bigint, g string")
     labels = {r[0]: r[1] for r in connected_components(df, "m", "g").collect()}
