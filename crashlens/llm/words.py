@@ -23,8 +23,8 @@ _WHITE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
 
+_FIRST_BYTES = np.array([(1 << 8 * k) - 1 for k in range(9)], dtype=np.uint64)
 _rng = np.random.default_rng(20240229)
-_BYTE_CODES = _rng.integers(1, 1 << 63, 256, dtype=np.uint64)
 _PLACES = _rng.integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 
 
@@ -38,12 +38,6 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _powers(n: int) -> np.ndarray:
-    out = np.full(n, np.uint64(0x9E3779B97F4A7C15))
-    out[0] = 1
-    return np.multiply.accumulate(out)
-
-
 def text_slices(batch: pa.RecordBatch, column: str = "text",
                 max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cuts a batch into runs of rows with about ``max_bytes`` of text each."""
@@ -68,6 +62,22 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+def run_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of each run of bytes ``data[start:end]``, read eight bytes at a time."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eight = np.ndarray(len(data) + 1, np.uint64, padded, strides=(1,))
+    left = end - start
+    out = mix(left.astype(np.uint64) ^ (eight[start] & _FIRST_BYTES[np.minimum(left, 8)]))
+    at = np.flatnonzero(left > 8)
+    done = 8
+    while len(at):
+        rest = eight[start[at] + done] & _FIRST_BYTES[np.minimum(left[at] - done, 8)]
+        out[at] = mix(out[at] * _PLACES[0] + rest)
+        done += 8
+        at = at[left[at] > done]
+    return out
+
+
 @dataclass
 class Words:
     """Words of consecutive rows: byte range and hash of each, first word of each row."""
@@ -98,16 +108,8 @@ def split_words(column: pa.Array, lower: bool = False) -> Words:
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     if lower:
         data = _LOWER[data]
-    if len(start):
-        sizes = end - start
-        at = np.cumsum(sizes) - sizes
-        place = np.arange(int(sizes.sum())) - np.repeat(at, sizes)
-        codes = _BYTE_CODES[data[inside]]
-        codes *= _powers(int(sizes.max()))[place]
-        hashes = mix(np.add.reduceat(codes, at))
-    else:
-        hashes = np.zeros(0, np.uint64)
-    return Words(data, start, end, hashes, np.searchsorted(start, offsets))
+    return Words(data, start, end, run_hashes(data, start, end),
+                 np.searchsorted(start, offsets))
 
 
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
