@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crashlens.llm.tables import with_fields
 from crashlens.llm.tokens import encoder
 from crashlens.llm.words import text_slices
 from crashlens.session import stored
@@ -139,7 +140,7 @@ def place_pieces(pieces: DataFrame, size: int) -> DataFrame:
                                                             ["length", "__part"])
                 .withColumn("__number", F.col("__within") + F.col("__before"))
                 .drop("__part", "__within", "__before"))
-    names = [c for c in numbered.columns if c != "__number"]
+    names = pieces.columns
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,8 +151,8 @@ def place_pieces(pieces: DataFrame, size: int) -> DataFrame:
                                              pa.array(offsets[slot])],
                 names=[*names, "sequence_id", "offset"])
 
-    schema = numbered.select(names).schema.add("sequence_id", "long").add("offset", "long")
-    return numbered.mapInArrow(place, schema)
+    return numbered.mapInArrow(place, with_fields(
+        pieces.schema, "sequence_id long, offset long"))
 
 
 def pack_sequences(docs: DataFrame, tokenizer: str, size: int = 1024, end_id: int = 2,

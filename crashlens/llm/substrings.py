@@ -26,17 +26,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crashlens.llm.tables import with_fields
 from crashlens.llm.words import Words, split_words, text_slices, window_hashes, window_starts
 from crashlens.session import stored
 
 #: The first level's windows have at least this many words.
 SEED_WORDS = 6
+#: Each level reads the remaining candidates again, so there are at most this many.
+LEVELS = 3
 
 
 def level_sizes(min_words: int) -> list[int]:
     """Window lengths from short to ``min_words``, each at most twice the one before."""
     sizes = [min_words]
-    while sizes[0] >= 2 * SEED_WORDS:
+    while sizes[0] >= 2 * SEED_WORDS and len(sizes) < LEVELS:
         sizes.insert(0, -(-sizes[0] // 2))
     return sizes
 
@@ -206,8 +209,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13) -> DataFrame:
 
     repeated = survivors.select(F.col("doc_id").alias("__id"), F.col("keys").alias("__keys"))
     joined = docs.join(repeated, F.col("doc_id").cast("long") == F.col("__id"), "left").drop("__id")
-    schema = docs.schema.add("n_words", "long").add("n_removed", "long").add("kept_text", "string")
-    return joined.mapInArrow(remove, schema)
+    return joined.mapInArrow(remove, with_fields(
+        docs.schema, "n_words long, n_removed long, kept_text string"))
 
 
 def _listed_words(batch: pa.RecordBatch, min_words: int) -> list[np.ndarray | None]:

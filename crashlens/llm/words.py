@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 
 #: Text bytes handled at once; bounds a task's memory unless one text is longer.
 SLICE_BYTES = 3 << 20
+#: Rows handled at once.
+SLICE_ROWS = 2000
 
 _WHITE = np.zeros(256, dtype=bool)
 _WHITE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -39,7 +41,8 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def text_slices(batch: pa.RecordBatch, column: str = "text",
-                max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+                max_bytes: int = SLICE_BYTES, max_rows: int = SLICE_ROWS,
+                ) -> Iterator[pa.RecordBatch]:
     """Cuts a batch into runs of rows with about ``max_bytes`` of text each."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     filled = np.cumsum(sizes.astype(np.int64))
@@ -47,6 +50,7 @@ def text_slices(batch: pa.RecordBatch, column: str = "text",
     while at < batch.num_rows:
         before = filled[at - 1] if at else 0
         upto = max(at + 1, int(np.searchsorted(filled, before + max_bytes, "right")))
+        upto = min(upto, at + max_rows)
         yield batch.slice(at, upto - at)
         at = upto
 

@@ -46,7 +46,7 @@ def invented_rows(seed=3):
 
 def test_level_sizes_double():
     assert level_sizes(13) == [7, 13]
-    assert level_sizes(50) == [7, 13, 25, 50]
+    assert level_sizes(50) == [13, 25, 50]
     assert level_sizes(5) == [5]
 
 
