@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crashlens.llm.tables import whole_groups
 from crashlens.llm.words import mix, split_words, text_slices, window_hashes
 from crashlens.operators.graph import edge_components
 from crashlens.session import stored
@@ -103,24 +104,6 @@ def _fingerprints(words: int, lower: bool, keys: int) -> Callable:
     return run
 
 
-def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Whole tiles, many at a time, from batches sorted by tile."""
-    held: list[pa.Table] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        table = pa.Table.from_batches([batch])
-        tiles = table["tile"].to_numpy()
-        cut = int(np.searchsorted(tiles, tiles[-1]))
-        if cut or (held and held[0]["tile"][0].as_py() != tiles[0]):
-            ended = [*held, table.slice(0, cut)]
-            yield pa.concat_tables(ended).combine_chunks()
-            held = []
-        held.append(table.slice(cut))
-    if held:
-        yield pa.concat_tables(held).combine_chunks()
-
-
 def _likely_pairs(percent: int, across: bool) -> Callable:
     """Pairs whose sizes and bitmaps allow the threshold, inside each tile.
 
@@ -128,7 +111,7 @@ def _likely_pairs(percent: int, across: bool) -> Callable:
     nodes of other groups.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _tiles(batches):
+        for table in whole_groups(batches, "tile"):
             tile, node, size, group = (table[c].to_numpy() for c in ("tile", "node", "n", "group"))
             maps = np.frombuffer(b"".join(table["bitmap"].to_pylist()), dtype=np.uint64)
             maps = maps.reshape(len(tile), -1)
@@ -213,8 +196,9 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                         part["text"], shingle_words, lower)], pa.binary())],
                     names=["node", "shingles"])
 
-    sets = stored(texts.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id",
-                             "left_semi")
+    # Members grow with the corpus, so their ids are never sent to all tasks.
+    chosen = members.select(F.col("node").alias("doc_id")).distinct().hint("merge")
+    sets = stored(texts.join(chosen, "doc_id", "left_semi")
                   .mapInArrow(as_sets, "node long, shingles binary"), "similar-sets")
 
     def links(grouped: DataFrame, across: bool) -> DataFrame:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -29,3 +32,20 @@ def balanced_sample(rows: DataFrame, label: str, per_label: int) -> DataFrame:
     return rows.where(reduce(lambda a, b: a | b, (
         (F.col(label) == F.lit(value)) & (drawn < min(_STEPS, int(_STEPS * per_label / n)))
         for value, n in counts)))
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Tables that hold whole groups, many at a time, from batches sorted by ``key``."""
+    held: list[pa.Table] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        table = pa.Table.from_batches([batch])
+        keys = table[key].to_numpy()
+        cut = int(np.searchsorted(keys, keys[-1]))
+        if cut or (held and held[0][key][0].as_py() != keys[0]):
+            yield pa.concat_tables([*held, table.slice(0, cut)]).combine_chunks()
+            held = []
+        held.append(table.slice(cut))
+    if held:
+        yield pa.concat_tables(held).combine_chunks()
