@@ -11,7 +11,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm import (decontamination, languages, packing, similar_sets, substrings)
+from crashlens.llm import (decontamination, embeddings, languages, packing, pages, quality,
+                           similar_sets, substrings, toxicity)
+
+#: Documents with at least this score count as good.
+GOOD_QUALITY = 0.3
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -60,3 +64,32 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of every document under 85 % overlap of four-word shingles."""
     return similar_sets.similar_groups(_table(spark, data_dir, "documents"), shingle_words=4,
                                        percent=85)
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expected toxicity grade of every document, and which ones are toxic."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, data_dir, "labels").select("doc_id", "toxic")
+    model = toxicity.learn_toxicity(docs.join(labels, "doc_id"))
+    return toxicity.grade_toxicity(docs, model).select("doc_id", "severity", "grade", "toxic")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return pages.extract_pages(_table(spark, data_dir, "pages")).select(
+        "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of all embeddings under a cosine of at least 0.9."""
+    return embeddings.similar_vectors(_table(spark, data_dir, "embeddings"), threshold=0.9)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality score of every document; a fifth is kept from training."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, data_dir, "labels").select("doc_id", "quality")
+    model = quality.learn_quality(docs.where(~_held_out(5, 0)).join(labels, "doc_id"))
+    return quality.score_quality(docs, model).select(
+        "doc_id", _held_out(5, 0).alias("held_out"), "score",
+        (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted"))
