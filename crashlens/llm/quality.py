@@ -96,7 +96,7 @@ class QualityModel:
 
 
 def fit_quality(texts: pa.Array, labels: np.ndarray, weights: np.ndarray,
-                epochs: int = 8, batch: int = 32, rate: float = 0.004) -> QualityModel:
+                epochs: int = 10, batch: int = 16, rate: float = 0.004) -> QualityModel:
     """Trains the network on whole texts by Adam, in batches of ``batch`` texts."""
     model, rng = QualityModel.fresh(), np.random.default_rng(2)
     names = [f.name for f in fields(model)]

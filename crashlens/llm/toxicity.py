@@ -82,13 +82,16 @@ def fit_grades(present: np.ndarray, grades: np.ndarray,
                rounds: int = 300) -> tuple[np.ndarray, np.ndarray]:
     """Shared weights and ordered thresholds of a cumulative logit model."""
     above = np.where(grades[:, None] > np.arange(GRADES), 1.0, -1.0)
+    toxic = grades > 0
+    # Toxic and other texts weigh the same, however many there are of each.
+    weight = (0.5 / np.maximum(1, np.where(toxic, toxic.sum(), (~toxic).sum())))[:, None]
     weights, gaps = np.zeros(present.shape[1]), np.full(GRADES, 1.0)
     speed, gap_speed = np.zeros_like(weights), np.zeros_like(gaps)
     for _ in range(rounds):
         # Gaps between thresholds stay positive, which keeps the grades in order.
         thresholds = np.cumsum(np.append(gaps[0], np.exp(gaps[1:])))
         margin = above * ((present @ weights)[:, None] - thresholds)
-        pull = above / (1 + np.exp(np.clip(margin, -50, 50))) / len(grades)
+        pull = above / (1 + np.exp(np.clip(margin, -50, 50))) * weight
         by_threshold = -np.cumsum(pull.sum(axis=0)[::-1])[::-1]
         by_threshold[1:] *= np.exp(gaps[1:])
         speed = 0.9 * speed + present.T @ pull.sum(axis=1) - 2e-4 * weights
