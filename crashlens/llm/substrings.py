@@ -93,7 +93,7 @@ def _in_two_documents(docs: DataFrame, keys_of: Callable, later_only: bool) -> D
     ``keys_of`` gives row numbers and keys of a record batch. With
     ``later_only`` the document with the smallest id of each key is left out.
     """
-    ranges = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch in enumerate(batches):
