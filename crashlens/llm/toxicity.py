@@ -28,7 +28,7 @@ BEGINNINGS = (4, 5, 6)
 #: Features kept, those with the clearest difference.
 FEATURES = 200
 #: A feature needs this many training texts, and this many standard errors of difference.
-LEAST_TEXTS, LEAST_SCORE = 4, 4.0
+LEAST_TEXTS, LEAST_SCORE = 4, 8.0
 #: Training texts per label at most.
 SAMPLE = 2000
 #: Highest severity grade.
