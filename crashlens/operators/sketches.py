@@ -1,7 +1,7 @@
 """Approximate aggregates and sampling, each with a stated error bound.
 
 All of them are single grouped aggregations with mergeable buffers
-(HyperLogLog++ registers, quantile summaries), so they combine map-side and
+(HyperLogLog registers, quantile summaries), so they combine map-side and
 never gather a group's rows in one place.
 """
 
@@ -12,27 +12,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.operators.joins import join_null_safe
-
 
 def approx_distinct_by(df: DataFrame, group: Sequence[str], col: str, name: str,
-                       rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Approximate distinct non-NULL ``col`` values per group, exact for small groups.
+                       log_registers: int = 14) -> DataFrame:
+    """Approximate distinct non-NULL ``col`` values per group, from one scan.
 
-    HyperLogLog++ with relative standard deviation ``rsd`` gives every group's
-    estimate; groups whose estimate is below ``exact_below`` are then counted
-    exactly, which costs at most ``exact_below`` distinct values per such
-    group. Large groups keep the sketch's estimate.
+    A sketch keeps small sets exactly and larger ones in ``2 ** log_registers``
+    registers, with a relative standard error below 1 % at the default.
     """
-    keys = list(group)
-    est = df.groupBy(*keys).agg(F.approx_count_distinct(col, rsd).alias("__est"))
-    small = est.where(F.col("__est") < exact_below).select(*keys)
-    exact = (join_null_safe(df.select(*keys, col).where(F.col(col).isNotNull()), small, keys,
-                            "left_semi")
-             .distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("__exact")))
-    out = join_null_safe(est, exact, keys, "left")
-    value = F.when(F.col("__est") < exact_below, F.coalesce(F.col("__exact"), F.lit(0)))
-    return out.select(*keys, value.otherwise(F.col("__est")).cast("bigint").alias(name))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(col, F.lit(log_registers)))
+    return df.groupBy(*group).agg(F.coalesce(estimate, F.lit(0)).cast("bigint").alias(name))
 
 
 def approx_quantiles_by(df: DataFrame, group: Sequence[str], col: str,

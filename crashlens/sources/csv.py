@@ -37,12 +37,11 @@ def scan_csv(spark: SparkSession, path: str, types: Mapping[str, T.DataType] | N
     return apply_types(raw, types)
 
 
-def _writer_options(keep_spaces: bool) -> dict[str, str]:
-    opts = {"header": "true", "timestampNTZFormat": TIMESTAMP_FORMAT,
-            "timestampFormat": TIMESTAMP_FORMAT + "XXX"}
-    if keep_spaces:
-        opts.update(ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
-    return opts
+def _writer_options() -> dict[str, str]:
+    """CSV with a header, fixed time formats, and values written with their outer spaces."""
+    return {"header": "true", "timestampNTZFormat": TIMESTAMP_FORMAT,
+            "timestampFormat": TIMESTAMP_FORMAT + "XXX",
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -76,7 +75,8 @@ def write_report(df: DataFrame, path: str, order_by: Sequence[str | Column] = ()
 
     The result is gathered into one partition first and then sorted, so the
     file order is the requested order (a sort below the single-partition
-    shuffle would not survive it). Values with commas are quoted. An empty
+    shuffle would not survive it). Values with commas are quoted, and outer
+    spaces are kept. An empty
     result still gives one file holding only the header.
 
     The report is first computed into a staging folder made by this call, so
@@ -89,7 +89,7 @@ def write_report(df: DataFrame, path: str, order_by: Sequence[str | Column] = ()
     one = df.repartition(1)
     if order_by:
         one = one.sortWithinPartitions(*order_by)
-    opts = _writer_options(keep_spaces=False)
+    opts = _writer_options()
     one.write.options(**opts).mode("errorifexists").csv(staged)
     text = (spark.read.schema(T.StructType([T.StructField(c, T.StringType()) for c in df.columns]))
             .option("header", "true").option("multiLine", "true").csv(staged))
@@ -105,7 +105,7 @@ def export_table(df: DataFrame, path: str, single_file: bool = False) -> None:
     for small extracts meant for people.
     """
     out = df.repartition(1) if single_file else df
-    out.write.options(**_writer_options(keep_spaces=True)).mode("overwrite").csv(path)
+    out.write.options(**_writer_options()).mode("overwrite").csv(path)
 
 
 def csv_row_count(spark: SparkSession, path: str) -> DataFrame:
