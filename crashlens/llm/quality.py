@@ -25,7 +25,7 @@ WIDTH, CHUNK = 7, 192
 EMBEDDING, FILTERS, UNITS = 6, 24, 12
 #: Training texts per label at most.
 SAMPLE = 600
-_AT_ONCE = 256
+_AT_ONCE = 64
 
 
 def chunks(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -76,13 +76,16 @@ class QualityModel:
         """Each filter's strongest response in every chunk, and its position."""
         responses = np.empty((len(parts), FILTERS), np.float32)
         places = np.empty((len(parts), FILTERS), np.int64)
+        span = WIDTH * EMBEDDING
+        filters = np.ascontiguousarray(self.filters.reshape(span, FILTERS).T)
         for a in range(0, len(parts), _AT_ONCE):
-            seen = self.embedding[parts[a:a + _AT_ONCE]]
-            out = seen[:, :CHUNK] @ self.filters[0]
-            for k in range(1, WIDTH):
-                out += seen[:, k:k + CHUNK] @ self.filters[k]
-            places[a:a + _AT_ONCE] = out.argmax(axis=1)
-            responses[a:a + _AT_ONCE] = out.max(axis=1)
+            seen = self.embedding[parts[a:a + _AT_ONCE]].reshape(-1, parts.shape[1] * EMBEDDING)
+            views = np.lib.stride_tricks.sliding_window_view(seen, span, axis=1)[:, ::EMBEDDING]
+            # One matrix product for all filters and positions.
+            out = (filters @ views.reshape(-1, span).T).reshape(FILTERS, len(seen), CHUNK)
+            best = out.argmax(axis=2)
+            places[a:a + _AT_ONCE] = best.T
+            responses[a:a + _AT_ONCE] = np.take_along_axis(out, best[:, :, None], 2)[:, :, 0].T
         return responses + self.shift, places
 
     def scores(self, column: pa.Array) -> np.ndarray:
@@ -114,9 +117,8 @@ def fit_quality(texts: pa.Array, labels: np.ndarray, weights: np.ndarray,
             text = np.repeat(np.arange(len(chosen)), sizes)
             responses, places = model.strongest(own)
             found = np.tanh(responses)
-            mean = np.zeros((len(chosen), FILTERS), np.float32)
-            np.add.at(mean, text, found)
-            mean /= sizes[:, None]
+            mean = np.add.reduceat(found, np.cumsum(sizes) - sizes) / sizes[:, None]
+            mean = mean.astype(np.float32)
             units = np.tanh(mean @ model.layer + model.layer_shift)
             score = 1 / (1 + np.exp(-(units @ model.last + model.last_shift)))
             wrong = ((score - labels[chosen]) * weights[chosen] / batch).astype(np.float32)
@@ -124,12 +126,15 @@ def fit_quality(texts: pa.Array, labels: np.ndarray, weights: np.ndarray,
             to_found = ((to_units @ model.layer.T) / sizes[:, None])[text] * (1 - found ** 2)
             change = {"last": units.T @ wrong, "last_shift": wrong.sum(keepdims=True),
                       "layer": mean.T @ to_units, "layer_shift": to_units.sum(axis=0),
-                      "shift": to_found.sum(axis=0), "filters": np.empty_like(model.filters),
-                      "embedding": np.zeros_like(model.embedding)}
-            for k in range(WIDTH):
-                seen = np.take_along_axis(own, places + k, axis=1)
-                change["filters"][k] = np.einsum("cfe,cf->ef", model.embedding[seen], to_found)
-                np.add.at(change["embedding"], seen, to_found[:, :, None] * model.filters[k].T)
+                      "shift": to_found.sum(axis=0)}
+            # The bytes under every filter where it responded most: chunk, filter, byte.
+            seen = own[np.arange(len(own))[:, None, None], places[:, :, None] + np.arange(WIDTH)]
+            pull = to_found[:, :, None, None]
+            change["filters"] = (model.embedding[seen] * pull).sum(axis=0).transpose(1, 2, 0)
+            cell = seen[..., None].astype(np.int64) * EMBEDDING + np.arange(EMBEDDING)
+            change["embedding"] = np.bincount(
+                cell.ravel(), (pull * model.filters.transpose(2, 0, 1)).ravel(),
+                model.embedding.size).reshape(model.embedding.shape)
             step += 1
             for n in names:
                 first[n] += 0.1 * (change[n] - first[n])
