@@ -5,13 +5,15 @@ Features come from person, unit and crash attributes joined on their keys
 from the outcome columns themselves. Categorical attributes are indexed and
 one-hot encoded; numbers that act in bands (age, speed limit, model year)
 are banded first, so a linear model can pick up "age 70+" or "high speed
-limit". Rows are split by crash number parity, so all persons of a crash
-fall on one side. Every fitted pipeline can be saved for later scoring.
+limit". Every record gets a score: one model is fitted on even-numbered
+crashes and one on odd-numbered ones, and each scores the other half, so no
+record is scored by a model that has seen its crash. Fitted pipelines can be
+saved for later scoring.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -26,6 +28,7 @@ from crashlens.functions.values import contains
 from crashlens.operators.versions import best_versions, latest_versions
 from crashlens.plans.reports import KEY
 from crashlens.schema import PERSON_KEY
+from crashlens.session import stored
 
 MISSING = "__missing__"
 
@@ -78,7 +81,7 @@ PERSON_CATEGORIES = ("person_type", "gender", "helmet", "alcohol", "licence_clas
 
 def person_features(persons: DataFrame, units: DataFrame, crashes: DataFrame) -> DataFrame:
     """Person rows with their categorical features; outcome columns are kept apart."""
-    p = persons.where(F.col("CRASH_ID").isNotNull()).select(
+    p = persons.select(
         *PERSON_KEY, "PRSN_INJRY_SEV_ID",
         _text("PRSN_TYPE_ID").alias("person_type"), _text("PRSN_GNDR_ID").alias("gender"),
         _text("PRSN_HELMET_ID").alias("helmet"), _text("PRSN_ALC_RSLT_ID").alias("alcohol"),
@@ -97,14 +100,31 @@ def _encoder(categories: Sequence[str]) -> list:
             VectorAssembler(inputCols=vec, outputCol="features")]
 
 
-def is_training(crash_id: str = "CRASH_ID") -> Column:
-    """Training rows are those of even crash numbers; odd ones are scored."""
-    return F.col(crash_id) % 2 == 0
+def in_even_crash() -> Column:
+    """Whether a record belongs to an even-numbered crash; no number counts as odd."""
+    return F.coalesce(F.col("CRASH_ID") % 2 == 0, F.lit(False))
+
+
+def score_halves(features: DataFrame, fit: Callable[[DataFrame], PipelineModel],
+                 score: Callable[[PipelineModel, DataFrame], DataFrame],
+                 model_path: str | None = None) -> DataFrame:
+    """Scores every row with a model fitted on the other half of the crashes.
+
+    The models go to ``even_crashes`` and ``odd_crashes`` below ``model_path``,
+    named for the crashes they were fitted on. Existing models are not replaced.
+    """
+    scored = []
+    for name, half in (("even", in_even_crash()), ("odd", ~in_even_crash())):
+        model = fit(features.where(half))
+        if model_path:
+            model.save(f"{model_path}/{name}_crashes")
+        scored.append(score(model, features.where(~half)))
+    return scored[0].unionByName(scored[1])
 
 
 def fit_fatality_model(features: DataFrame) -> PipelineModel:
-    """Logistic regression of ``KILLED`` on the person features of training crashes."""
-    train = features.where(is_training()).withColumn(
+    """Logistic regression of ``KILLED`` on person features."""
+    train = features.withColumn(
         "label", F.when(F.col("PRSN_INJRY_SEV_ID") == "KILLED", 1.0).otherwise(0.0))
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=1e-3)
     return Pipeline(stages=_encoder(PERSON_CATEGORIES) + [lr]).fit(train)
@@ -112,19 +132,18 @@ def fit_fatality_model(features: DataFrame) -> PipelineModel:
 
 def person_fatality_risk_scores(persons: DataFrame, units: DataFrame, crashes: DataFrame,
                                 model_path: str | None = None) -> DataFrame:
-    """Probability of being killed for each person of an odd-numbered crash.
+    """Probability of being killed for each person, without a crash number too.
 
-    The model is fitted on even-numbered crashes and saved to ``model_path``
-    when given. Repeated or conflicting rows of one person are averaged to a
-    single risk per person key.
+    Repeated or conflicting rows of one person are averaged to a single risk
+    per person key.
     """
-    feats = person_features(persons, units, crashes)
-    model = fit_fatality_model(feats)
-    if model_path:
-        model.write().overwrite().save(model_path)
-    scored = model.transform(feats.where(~is_training()))
-    risk = vector_to_array(F.col("probability"))[1]
-    return scored.groupBy(*PERSON_KEY).agg(F.avg(risk).alias("risk"))
+    def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
+        return model.transform(rows).select(
+            *PERSON_KEY, vector_to_array("probability")[1].alias("risk"))
+
+    feats = stored(person_features(persons, units, crashes), "features")
+    return (score_halves(feats, fit_fatality_model, score, model_path)
+            .groupBy(*PERSON_KEY).agg(F.avg("risk").alias("risk")))
 
 
 def fit_severity_model(features: DataFrame) -> PipelineModel:
@@ -133,28 +152,39 @@ def fit_severity_model(features: DataFrame) -> PipelineModel:
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=1e-3,
                             family="multinomial")
     return Pipeline(stages=[label] + _encoder(PERSON_CATEGORIES) + [lr]).fit(
-        features.where(is_training()))
+        features.where(F.col("PRSN_INJRY_SEV_ID").isNotNull()))
 
 
 def injury_severity_classifier(persons: DataFrame, units: DataFrame, crashes: DataFrame,
                                model_path: str | None = None) -> DataFrame:
-    """Predicted injury severity class of each person of an odd-numbered crash.
+    """Predicted injury severity class of each person, with or without a recorded one.
 
-    Multinomial logistic regression over all recorded severity labels,
-    fitted on even-numbered crashes. Returns the recorded label, the
-    predicted one and the predicted class probability.
+    Nearly everybody is uninjured, so the likeliest class alone would never name
+    an injury. The predicted class is the one whose probability is highest
+    against its share of all persons, which makes rare classes count as much as
+    common ones. Returns one row per person key with the recorded label, the
+    predicted one and its probability; of conflicting rows the surest counts.
     """
-    feats = person_features(persons, units, crashes).where(F.col("PRSN_INJRY_SEV_ID").isNotNull())
-    model = fit_severity_model(feats)
-    if model_path:
-        model.write().overwrite().save(model_path)
-    labels = model.stages[0].labels
-    scored = model.transform(feats.where(~is_training()))
-    names = F.array(*[F.lit(x) for x in labels])
-    return scored.select(
-        *PERSON_KEY, "PRSN_INJRY_SEV_ID",
-        F.element_at(names, F.col("prediction").cast("int") + 1).alias("predicted_severity"),
-        F.array_max(vector_to_array("probability")).alias("predicted_probability"))
+    feats = stored(person_features(persons, units, crashes), "features")
+    known = feats.where(F.col("PRSN_INJRY_SEV_ID").isNotNull())
+    counts = dict(map(tuple, known.groupBy("PRSN_INJRY_SEV_ID").count().collect()))
+    total = sum(counts.values())
+
+    def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
+        # The first stage reads the recorded label, which new records lack.
+        scored = PipelineModel(model.stages[1:]).transform(rows).withColumn(
+            "p", vector_to_array("probability"))
+        classes = F.array(*[F.struct(
+            (F.col("p")[i] * (total / counts[label])).alias("lift"),
+            F.col("p")[i].alias("probability"), F.lit(label).alias("label"))
+            for i, label in enumerate(model.stages[0].labels)])
+        return scored.select(*PERSON_KEY, "PRSN_INJRY_SEV_ID", F.array_max(classes).alias("best"))
+
+    surest = F.max(F.struct("best", "PRSN_INJRY_SEV_ID")).alias("row")
+    return score_halves(feats, fit_severity_model, score, model_path).groupBy(*PERSON_KEY).agg(
+        surest).select(*PERSON_KEY, "row.PRSN_INJRY_SEV_ID",
+                       F.col("row.best.label").alias("predicted_severity"),
+                       F.col("row.best.probability").alias("predicted_probability"))
 
 
 UNIT_CATEGORIES = ("unit_kind", "body_style", "motorcycle", "model_year_band", "factor",
@@ -164,9 +194,8 @@ UNIT_CATEGORIES = ("unit_kind", "body_style", "motorcycle", "model_year_band", "
 
 def unit_features(units: DataFrame, persons: DataFrame, crashes: DataFrame) -> DataFrame:
     """One row per unit key with vehicle, driver (person 1) and crash features and its casualties."""
-    target = (units.where(F.col("CRASH_ID").isNotNull())
-              .groupBy(*KEY).agg(F.max(F.col("TOT_INJRY_CNT") + F.col("DEATH_CNT"))
-                                 .alias("casualties")))
+    target = units.groupBy(*KEY).agg(
+        F.max(F.col("TOT_INJRY_CNT") + F.col("DEATH_CNT")).alias("casualties"))
     driver = best_versions(
         persons.where(F.col("CRASH_ID").isNotNull() & (F.col("PRSN_NBR") == 1))
         .select(*KEY, "PRSN_AGE", "PRSN_GNDR_ID", "PRSN_ALC_RSLT_ID", "DRVR_LIC_CLS_ID"), KEY,
@@ -176,14 +205,14 @@ def unit_features(units: DataFrame, persons: DataFrame, crashes: DataFrame) -> D
                            _text("PRSN_GNDR_ID").alias("driver_gender"),
                            _text("PRSN_ALC_RSLT_ID").alias("driver_alcohol"),
                            _text("DRVR_LIC_CLS_ID").alias("driver_licence"))
-    joined = (unit_context(units).join(target, KEY, "inner").join(driver, KEY, "left")
+    joined = (target.join(unit_context(units), KEY, "left").join(driver, KEY, "left")
               .join(crash_context(crashes), "CRASH_ID", "left"))
     return joined.fillna(MISSING, subset=list(UNIT_CATEGORIES))
 
 
 def fit_casualty_model(features: DataFrame) -> PipelineModel:
     """Poisson regression (log link) of casualties per unit on unit features."""
-    train = features.where(is_training() & F.col("casualties").isNotNull()).withColumn(
+    train = features.where(F.col("casualties").isNotNull()).withColumn(
         "label", F.col("casualties").cast("double"))
     glm = GeneralizedLinearRegression(family="poisson", link="log", maxIter=50, regParam=1e-3,
                                       featuresCol="features", labelCol="label")
@@ -192,38 +221,39 @@ def fit_casualty_model(features: DataFrame) -> PipelineModel:
 
 def unit_casualty_regression(units: DataFrame, persons: DataFrame, crashes: DataFrame,
                              model_path: str | None = None) -> DataFrame:
-    """Predicted injuries plus deaths per unit of an odd-numbered crash.
+    """Predicted injuries plus deaths of each unit, with or without a known count.
 
-    A Poisson regression with log link (counts are small and skewed) fitted
-    on units of even-numbered crashes with a known casualty count.
+    A Poisson regression with log link, as counts are small and skewed. Units
+    without a crash number are scored as units of which nothing is known.
     """
-    feats = unit_features(units, persons, crashes)
-    model = fit_casualty_model(feats)
-    if model_path:
-        model.write().overwrite().save(model_path)
-    scored = model.transform(feats.where(~is_training()))
-    return scored.select(*KEY, "casualties", F.col("prediction").alias("predicted_casualties"))
+    def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
+        return model.transform(rows).select(
+            *KEY, "casualties", F.col("prediction").alias("predicted_casualties"))
+
+    feats = stored(unit_features(units, persons, crashes), "features")
+    return score_halves(feats, fit_casualty_model, score, model_path)
 
 
 def crash_location_clusters(crashes: DataFrame, k: int = 25, seed: int = 7,
                             model_path: str | None = None) -> DataFrame:
-    """Crash locations clustered into ``k`` hotspots; each located crash gets its hotspot.
+    """Crash locations clustered into ``k`` hotspots; each crash gets its hotspot.
 
     k-means (k-means|| start) over latitude and longitude of each crash's
-    current version; crashes without coordinates are left out.
+    current version. Crashes without coordinates have no hotspot.
     """
-    cur = latest_versions(crashes, cols=["LATITUDE", "LONGITUDE"]).where(
-        F.col("LATITUDE").isNotNull() & F.col("LONGITUDE").isNotNull()
-        & ~F.isnan("LATITUDE") & ~F.isnan("LONGITUDE"))
+    every = latest_versions(crashes, cols=["LATITUDE", "LONGITUDE"])
+    located = F.coalesce(~F.isnan(F.col("LATITUDE") + F.col("LONGITUDE"))
+                         & (F.col("LATITUDE") + F.col("LONGITUDE")).isNotNull(), F.lit(False))
+    cur = every.where(located)
     pipe = Pipeline(stages=[VectorAssembler(inputCols=["LATITUDE", "LONGITUDE"], outputCol="xy"),
                             KMeans(k=k, seed=seed, featuresCol="xy", predictionCol="hotspot")])
     model = pipe.fit(cur)
     if model_path:
-        model.write().overwrite().save(model_path)
+        model.save(model_path)
     centers = model.stages[-1].clusterCenters()
     lat = F.array(*[F.lit(float(c[0])) for c in centers])
     lon = F.array(*[F.lit(float(c[1])) for c in centers])
-    out = model.transform(cur)
+    out = model.transform(cur).unionByName(every.where(~located), allowMissingColumns=True)
     return out.select("CRASH_ID", F.col("hotspot").cast("int"), "LATITUDE", "LONGITUDE",
                       F.element_at(lat, F.col("hotspot") + 1).alias("hotspot_latitude"),
                       F.element_at(lon, F.col("hotspot") + 1).alias("hotspot_longitude"))

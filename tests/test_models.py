@@ -19,9 +19,10 @@ def test_fatality_risk_held_out_quality(spark, data_root):
     t = CrashTables.from_folder(spark, f"{data_root}/sf0.1")
     path = tempfile.mkdtemp(prefix="crashlens-model-") + "/fatality"
     risk = models.person_fatality_risk_scores(t.persons, t.units, t.crashes, model_path=path)
-    labels = (t.persons.where(F.col("CRASH_ID") % 2 == 1).groupBy(*PERSON_KEY)
+    labels = (t.persons.groupBy(*PERSON_KEY)
               .agg(F.max((F.col("PRSN_INJRY_SEV_ID") == "KILLED").cast("double")).alias("label")))
-    scored = risk.join(labels, list(PERSON_KEY)).cache()
+    same = [risk[c].eqNullSafe(labels[c]) for c in PERSON_KEY]
+    scored = risk.join(labels, same).select("risk", "label").cache()
     assert scored.count() == risk.count() == labels.count()
     stats = scored.agg(F.min("risk"), F.max("risk"), F.avg("risk"), F.avg("label"),
                        F.sum("label")).collect()[0]
@@ -31,7 +32,8 @@ def test_fatality_risk_held_out_quality(spark, data_root):
         assert auc >= 0.68
         assert abs(stats[2] - stats[3]) <= 0.25 * stats[3]
     assert os.path.isdir(path)
-    PipelineModel.load(path)
+    PipelineModel.load(f"{path}/even_crashes")
+    PipelineModel.load(f"{path}/odd_crashes")
 
 
 def test_other_models_shapes(spark, sf001):
@@ -41,12 +43,16 @@ def test_other_models_shapes(spark, sf001):
                            "predicted_severity", "predicted_probability"]
     labels = {r[0] for r in t.persons.select("PRSN_INJRY_SEV_ID").distinct().collect()}
     assert {r[0] for r in sev.select("predicted_severity").distinct().collect()} <= labels
+    assert sev.count() == t.persons.select(*PERSON_KEY).distinct().count()
     reg = models.unit_casualty_regression(t.units, t.persons, t.crashes)
     assert reg.where(F.col("predicted_casualties") < 0).count() == 0
-    assert reg.where(F.col("CRASH_ID") % 2 == 0).count() == 0
+    assert reg.where("predicted_casualties IS NULL").count() == 0
+    assert reg.count() == t.units.select("CRASH_ID", "UNIT_NBR").distinct().count()
     clusters = models.crash_location_clusters(t.crashes)
     assert clusters.select("CRASH_ID").distinct().count() == clusters.count()
-    assert clusters.select("hotspot").distinct().count() == 25
+    assert clusters.count() == t.crashes.select("CRASH_ID").where(
+        "CRASH_ID IS NOT NULL").distinct().count()
+    assert clusters.where("hotspot IS NOT NULL").select("hotspot").distinct().count() == 25
 
 
 def test_severity_model_beats_class_prior_on_held_out_crashes(spark, data_root):
@@ -54,10 +60,10 @@ def test_severity_model_beats_class_prior_on_held_out_crashes(spark, data_root):
     t = CrashTables.from_folder(spark, f"{data_root}/sf0.1")
     feats = models.person_features(t.persons, t.units, t.crashes).where(
         F.col("PRSN_INJRY_SEV_ID").isNotNull()).cache()
-    model = models.fit_severity_model(feats)
-    test = model.transform(feats.where(~models.is_training()))
+    model = models.fit_severity_model(feats.where(models.in_even_crash()))
+    test = model.transform(feats.where(~models.in_even_crash()))
     loss = MulticlassClassificationEvaluator(metricName="logLoss").evaluate(test)
-    train = feats.where(models.is_training())
+    train = feats.where(models.in_even_crash())
     n = train.count()
     prior = {r[0]: r[1] / n for r in train.groupBy("PRSN_INJRY_SEV_ID").count().collect()}
     held = test.groupBy("PRSN_INJRY_SEV_ID").count().collect()
@@ -66,12 +72,22 @@ def test_severity_model_beats_class_prior_on_held_out_crashes(spark, data_root):
     assert loss < prior_loss
 
 
+def test_severity_classes_are_recalled_beyond_the_commonest(spark, data_root):
+    t = CrashTables.from_folder(spark, f"{data_root}/sf0.1")
+    found = models.injury_severity_classifier(t.persons, t.units, t.crashes)
+    recalls = [r[1] for r in found.where("PRSN_INJRY_SEV_ID IS NOT NULL").groupBy(
+        "PRSN_INJRY_SEV_ID").agg(F.avg((F.col("PRSN_INJRY_SEV_ID") == F.col(
+            "predicted_severity")).cast("double"))).collect()]
+    # Always answering with one class recalls that class alone.
+    assert sum(recalls) / len(recalls) > 1.2 / len(recalls)
+
+
 def test_casualty_model_beats_constant_rate_on_held_out_units(spark, data_root):
     t = CrashTables.from_folder(spark, f"{data_root}/sf0.1")
     feats = models.unit_features(t.units, t.persons, t.crashes).cache()
-    model = models.fit_casualty_model(feats)
-    test = model.transform(feats.where(~models.is_training() & F.col("casualties").isNotNull()))
-    mean = feats.where(models.is_training()).agg(F.avg("casualties")).first()[0]
+    model = models.fit_casualty_model(feats.where(models.in_even_crash()))
+    test = model.transform(feats.where(~models.in_even_crash() & F.col("casualties").isNotNull()))
+    mean = feats.where(models.in_even_crash()).agg(F.avg("casualties")).first()[0]
 
     def deviance(pred):
         y = F.col("casualties").cast("double")
@@ -83,7 +99,7 @@ def test_casualty_model_beats_constant_rate_on_held_out_units(spark, data_root):
 
 def test_hotspots_assign_each_crash_to_its_nearest_center(spark, sf001):
     t = CrashTables.from_folder(spark, sf001)
-    rows = models.crash_location_clusters(t.crashes).collect()
+    rows = models.crash_location_clusters(t.crashes).where("hotspot IS NOT NULL").collect()
     centers = {r["hotspot"]: (r["hotspot_latitude"], r["hotspot_longitude"]) for r in rows}
     assert len(centers) == 25
     for r in rows:
