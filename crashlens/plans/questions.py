@@ -82,14 +82,15 @@ def insured_high_damage_crash_count(units: DataFrame, damages: DataFrame, above:
                                     ) -> DataFrame:
     """Distinct crashes with an insured unit damaged above level ``above`` and no damaged
     property observed: no property note of the crash names real damage (notes that
-    say NONE or NO DAMAGE, NULL notes and crashes without notes all qualify)."""
+    say NONE, NO DAMAGE or just N/A in any case, NULL notes and crashes without notes
+    all qualify)."""
     hit = (units.where(F.col("FIN_RESP_TYPE_ID").contains("INSURANCE") & F.col("CRASH_ID").isNotNull()
                        & ((damage_level("VEH_DMAG_SCL_1_ID") > above)
                           | (damage_level("VEH_DMAG_SCL_2_ID") > above)))
            .select("CRASH_ID").distinct())
-    real_damage = damages.where(F.col("DAMAGED_PROPERTY").isNotNull()
-                                & ~F.col("DAMAGED_PROPERTY").contains("NONE")
-                                & ~F.col("DAMAGED_PROPERTY").contains("NO DAMAGE"))
+    note = F.upper(F.trim("DAMAGED_PROPERTY"))
+    real_damage = damages.where(note.isNotNull() & ~note.contains("NONE")
+                                & ~note.contains("NO DAMAGE") & (note != "N/A"))
     return count_rows(hit.join(real_damage.select("CRASH_ID"), "CRASH_ID", "left_anti"),
                       "DISTINCT_CRASH_IDS_COUNT")
 
@@ -100,8 +101,10 @@ WHERE CRASH_ID IS NOT NULL AND FIN_RESP_TYPE_ID LIKE '%INSURANCE%'
   AND (TRY_CAST(regexp_extract(VEH_DMAG_SCL_1_ID, '^DAMAGED ([0-9]+)', 1) AS INT) > 4
        OR TRY_CAST(regexp_extract(VEH_DMAG_SCL_2_ID, '^DAMAGED ([0-9]+)', 1) AS INT) > 4)
   AND NOT EXISTS (SELECT 1 FROM damages d WHERE d.CRASH_ID = u.CRASH_ID
-                  AND d.DAMAGED_PROPERTY IS NOT NULL AND d.DAMAGED_PROPERTY NOT LIKE '%NONE%'
-                  AND d.DAMAGED_PROPERTY NOT LIKE '%NO DAMAGE%')
+                  AND d.DAMAGED_PROPERTY IS NOT NULL
+                  AND upper(d.DAMAGED_PROPERTY) NOT LIKE '%NONE%'
+                  AND upper(d.DAMAGED_PROPERTY) NOT LIKE '%NO DAMAGE%'
+                  AND upper(trim(d.DAMAGED_PROPERTY)) <> 'N/A')
 """
 
 
