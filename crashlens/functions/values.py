@@ -22,7 +22,7 @@ INJURY_ORDER = ("NOT INJURED", "POSSIBLE INJURY", "SUSPECTED MINOR INJURY",
 DRIVER_TYPES = ("DRIVER", "DRIVER OF MOTORCYCLE TYPE VEHICLE")
 
 # VIN: 17 characters, capital letters other than I, O and Q, or digits.
-VIN_PATTERN = "^[A-HJ-NPR-Z0-9]{17}$"
+VIN_PATTERN = r"^[A-HJ-NPR-Z0-9]{17}\z"
 
 
 def _col(c: str | Column) -> Column:
