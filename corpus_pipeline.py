@@ -57,8 +57,8 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token pieces with their places in sequences of 1024 tokens."""
-    return pack_sequences(docs, default_tokenizer())
+    """Token pieces with their ids and their places in sequences of 1024 tokens."""
+    return pack_sequences(docs, default_tokenizer(), keep_ids=True)
 
 
 STAGES = [
