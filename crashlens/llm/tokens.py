@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import json
+import re
 from array import array
 
 import numpy as np
@@ -48,7 +49,9 @@ def byte_letters() -> dict[str, int]:
 class PieceEncoder:
     """Encodes rows of text with the byte-level BPE of a tokenizer JSON file.
 
-    Special tokens named inside a text are ordinary text.
+    Where a text contains one of the file's added tokens, such as
+    ``<|endoftext|>``, that part becomes the token's own id, and the text before
+    and after it is encoded separately.
     """
 
     def __init__(self, path: str):
@@ -57,6 +60,13 @@ class PieceEncoder:
         with open(path, encoding="utf-8") as file:
             stored = json.load(file)
         special = {token["content"] for token in stored["added_tokens"]}
+        if any(token[rule] for token in stored["added_tokens"]
+               for rule in ("single_word", "lstrip", "rstrip")):
+            raise ValueError(f"{path} has added tokens that depend on the text around them")
+        self.added = {token["content"].encode(): token["id"] for token in stored["added_tokens"]}
+        # Of several tokens that start at one place, the longest counts.
+        self.find_added = re.compile(b"|".join(
+            map(re.escape, sorted(self.added, key=len, reverse=True)))).finditer
         letters = byte_letters()
         self.bpe = tiktoken.Encoding(
             path, pat_str=SPLIT, special_tokens={},
@@ -78,6 +88,13 @@ class PieceEncoder:
             (before[:-2] >= 0xE1) & (before[:-2] <= 0xE3))))
         cut[1:] |= _LETTER[data[:-1]] & _SIGN[data[1:]]
         cut[offsets[:-1][np.diff(offsets) > 0]] = True
+        raw = data.tobytes()
+        if any(token in raw for token in self.added):
+            for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+                for found in self.find_added(raw, a, b):
+                    cut[found.start():found.end()] = False
+                    cut[found.start()] = True
+                    cut[found.end():found.end() + 1] = True
         start = np.flatnonzero(cut)
         end = np.append(start[1:], len(data))
         which, hashes = pd.factorize(run_hashes(data, start, end))
@@ -87,14 +104,16 @@ class PieceEncoder:
             self._forget()
         names = hashes.tolist()
         new = np.array([h not in self.known for h in names], dtype=bool)
-        raw = data.tobytes()
         merge, split = self.bpe._core_bpe.encode_single_piece, self.bpe.encode_ordinary
         for i, a, b in zip(np.flatnonzero(new).tolist(), start[first[new]].tolist(),
                            end[first[new]].tolist()):
             piece = raw[a:b]
-            word = piece.decode()
-            whole = word[1:].isalpha() and (word[0] == " " or word[0].isalpha())
-            self.ids.extend(merge(piece) if whole else split(word))
+            if piece in self.added:
+                self.ids.append(self.added[piece])
+            else:
+                word = piece.decode()
+                whole = word[1:].isalpha() and (word[0] == " " or word[0].isalpha())
+                self.ids.extend(merge(piece) if whole else split(word))
             self.known[names[i]] = len(self.ends)
             self.ends.append(len(self.ids))
         ends = np.array(self.ends)

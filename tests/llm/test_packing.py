@@ -52,6 +52,8 @@ def test_packs_exact_tokens(spark):
     rng = random.Random(3)
     texts = [" ".join(rng.choice(["the", "Été,", "l'an", "x1", "\n\n", "  a", "don't", "  b", "ß"])
                       for _ in range(rng.randrange(80))) for _ in range(60)]
+    end = "<|endoftext|>"
+    texts += [end, f"a  {end}  b{end}{end}don{end}'t", f"{end[:5]}{end} {end[:-1]}", end[-6:]]
     rows = list(enumerate([None, "", " ", "a", *texts, " ".join(texts[:9])]))
     frame = spark.createDataFrame(rows, "doc_id int, text string")
     got = pack_sequences(frame.repartition(4), TOKENIZER, size=64, keep_ids=True).collect()
