@@ -5,9 +5,11 @@ components form balanced bits that keep close vectors close. The codes are cut
 into keys, one table per key. Vectors that share a key in any table are
 compared with their original components in double precision.
 
-The key length follows the number of vectors, so tables keep small buckets, and
-the number of tables follows from the key length and the wanted recall at the
-threshold. Buckets over ``BLOCK`` vectors are compared block by block in
+Signs are taken around the mean of all vectors. Seen from there, a pair at the
+threshold is the further apart the closer it lies to the mean, so the number of
+tables follows from the distances of sampled vectors from the mean, the key
+length and the wanted recall. The key length is the one with the least work for
+the number of vectors: short keys mean more comparisons, long ones more tables. Buckets over ``BLOCK`` vectors are compared block by block in
 separate tasks. A pair that meets in several tables counts in the first only,
 and tasks report counts and groups, never the pairs.
 """
@@ -15,6 +17,7 @@ and tasks report counts and groups, never the pairs.
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import reduce
 
@@ -33,8 +36,8 @@ SAMPLE = 10_000
 RECALL = 0.97
 #: Vectors of one bucket compared at once.
 BLOCK = 1024
-#: Vectors per bucket aimed at.
-BUCKET = 32
+#: Comparisons that take about as long as bringing a vector to one more bucket.
+MOVE = 500
 
 
 def learn_rotations(vectors: np.ndarray, count: int, rounds: int = 30) -> tuple[np.ndarray, ...]:
@@ -55,11 +58,22 @@ def learn_rotations(vectors: np.ndarray, count: int, rounds: int = 30) -> tuple[
     return mean, np.concatenate(found, axis=1)
 
 
-def table_shape(vectors: int, threshold: float) -> tuple[int, int]:
-    """Bits per key and number of tables for so many vectors."""
-    bits = max(1, math.ceil(math.log2(max(2, vectors / BUCKET))))
-    meet = (1 - math.acos(threshold) / math.pi) ** bits
-    return bits, math.ceil(math.log(1 - RECALL) / math.log(1 - meet))
+def table_shape(vectors: int, threshold: float, spread: np.ndarray) -> tuple[int, int]:
+    """Bits per key and number of tables for so many vectors.
+
+    ``spread`` has squared distances of sampled vectors from the mean. Without
+    bits, all vectors share the one bucket of one table.
+    """
+    cosine = 1 - (1 - threshold) / np.maximum(spread, 1e-9)
+    agree = 1 - np.arccos(np.clip(cosine, -1, 1)) / math.pi
+    shapes = []
+    for bits in range(math.ceil(math.log2(max(2, vectors))) + 1):
+        miss = 1 - agree ** bits
+        tables = 1 + bisect_left(range(1, 1 << 40), True,
+                                 key=lambda k: (miss ** k).mean() <= 1 - RECALL)
+        bucket = vectors / 2 ** bits
+        shapes.append((tables * (MOVE * math.ceil(bucket / BLOCK) + bucket), bits, tables))
+    return min(shapes)[1:]
 
 
 def _compare(threshold: float, dim: int) -> callable:
@@ -104,14 +118,15 @@ def _compare(threshold: float, dim: int) -> callable:
 
 def _links(vectors: DataFrame, dim: int, count: int, threshold: float) -> DataFrame:
     """``(a, b, n)``: ``n`` further links of vector ``a``, which belongs with vector ``b``."""
-    bits, tables = table_shape(count, threshold)
     drawn = F.pmod(F.xxhash64("node"), F.lit(1 << 30)) < min(1 << 30, int((1 << 30)
                                                                         * SAMPLE / count))
     sample = vectors.where(drawn).select("node", "unit").toArrow().sort_by("node")
     known = np.frombuffer(b"".join(sample["unit"].to_pylist())).reshape(-1, dim)
     if not len(known):
         known = np.eye(dim)
-    mean, rotation = learn_rotations(known, -(-bits * tables // dim))
+    spread = ((known - known.mean(axis=0)) ** 2).sum(axis=1)
+    bits, tables = table_shape(count, threshold, spread)
+    mean, rotation = learn_rotations(known, max(1, -(-bits * tables // dim)))
     places = 1 << np.arange(bits)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

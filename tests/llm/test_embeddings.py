@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from crashlens.llm import embeddings
 from crashlens.llm.embeddings import similar_vectors
@@ -50,6 +51,23 @@ def test_recall_at_the_threshold(spark):
     assert sum(r.n_links for r in similar_vectors(frame).collect()) >= 0.9 * 800
 
 
+@pytest.mark.parametrize("shared", [0, 0.84])
+def test_recall_with_a_shared_direction(spark, shared):
+    rng = np.random.default_rng(9)
+    first, across = (x / np.linalg.norm(x, axis=1, keepdims=True)
+                     for x in rng.normal(size=(2, 4000, 63)))
+    across -= (across * first).sum(axis=1, keepdims=True) * first
+    across /= np.linalg.norm(across, axis=1, keepdims=True)
+    own = 1 - shared ** 2
+    cosine = (0.905 - shared ** 2) / own
+    vectors = own ** 0.5 * np.concatenate([first, cosine * first + (1 - cosine ** 2) ** 0.5 * across])
+    vectors = np.column_stack([np.full(8000, float(shared)), vectors])
+    assert np.allclose((vectors[:4000] * vectors[4000:]).sum(axis=1), 0.905)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)],
+                                  "vec_id int, embedding array<double>")
+    assert sum(r.n_links > 0 for r in similar_vectors(frame).collect()) >= 0.95 * 8000
+
+
 def test_odd_vectors(spark):
     rows = [(1, None), (2, []), (3, [0.0, 0.0]), (4, [1.0, None]), (5, [float("nan"), 1.0]),
             (6, [float("inf"), 1.0]), (7, [1.0, 1.0]), (8, [1.0, 1.0]), (9, [1e300, 1e300]),
