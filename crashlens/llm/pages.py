@@ -7,7 +7,9 @@ Tags with equal vectors form an equivalence class; classes of several tags that
 occur in most pages make up the template, nested as their tags are. Each
 container of the template is a slot. The main text is read from the innermost
 slot that holds nearly all text of the host, or from its article element, without the slots
-for navigation, adverts and the like, which their tags' names tell.
+for navigation, adverts and the like, which their tags' names tell. A form, or an
+element with such a name, counts as main text all the same where it is wrapped
+around a page's text.
 
 Occurrence vectors are never gathered: the sum of a hash per page, times the
 count in it, is equal for equal vectors, and adds up in any order.
@@ -36,6 +38,8 @@ SUPPORT = 0.5
 CLASS_TAGS = 2
 #: Share of a host's text that its main slot holds, at least.
 SLOT_SHARE = 0.9
+#: Text beside a wrapper, as a share of the text inside it, at most.
+BESIDE_SHARE = 0.1
 #: Elements that can be the main slot, and those that are named after it.
 CONTAINERS = frozenset("article main section div td body center".split())
 NAMED = frozenset(("article", "main"))
@@ -45,7 +49,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements whose content is no markup.
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
 #: Elements that are never main text.
-NOISE = frozenset("script style noscript template head title nav header footer aside form button "
+NOISE = frozenset("script style noscript template head title nav header footer aside button "
                   "select textarea iframe svg canvas dialog menu object noembed noframes".split())
 #: Elements that do not start a new block.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd "
@@ -63,6 +67,7 @@ _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\
                     r"|<[!?][^>]*>|[^<]+|<", re.S)
 _NAMES = re.compile(r"\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?",
                     re.I)
+_LINK = re.compile(r">a(?=[\[>]|$)")
 _DIGITS = re.compile(r"\d+")
 _QUOTES = "\"'"
 #: Elements that an opening tag of the key ends if they are still open.
@@ -130,21 +135,60 @@ def element(path: str) -> str:
 
 
 @functools.lru_cache(maxsize=100_000)
-def is_noise(path: str) -> bool:
-    """Whether an element on the path says that it holds no main text."""
+def noise_names(path: str) -> tuple[str, ...] | None:
+    """The forms and elements named like noise on a path, outermost first.
+
+    None if an element on the path never holds main text.
+    """
     if not path:
-        return False
+        return ()
     outer, _, own = path.rpartition(">")
-    if is_noise(outer):
-        return True
+    found = noise_names(outer)
+    if found is None:
+        return None
     name, _, marks = own.partition("[")
+    if name in NOISE and not (name == "header" and re.search(r">(article|main)\b", path)):
+        return None
     if name in NOISE:
-        return not (name == "header" and re.search(r">(article|main)\b", path))
+        return found
     for mark in marks.rstrip("]").split(" "):
         if mark.startswith("hidden") or mark == "aria-hidden=true":
-            return True
+            return None
     names = re.sub(r"\b(class|id|role)=", " ", marks.rstrip("]"))
-    return name not in {"html", "body", "main", "article"} and bool(NOISE_NAMES.search(names))
+    named = name not in {"html", "body", "main", "article"} and NOISE_NAMES.search(names)
+    return (*found, path) if named or name == "form" else found
+
+
+def is_noise(path: str, wrapper: str = "") -> bool:
+    """Whether an element on the path, outside of the page's wrapper, says it holds no main text."""
+    names = noise_names(path)
+    return names is None or bool(names) and not f"{wrapper}>".startswith(f"{names[-1]}>")
+
+
+def page_wrapper(tokens: list[tuple[str, str, str]]) -> str:
+    """The innermost form or element named like noise that is wrapped around a page's text.
+
+    It occurs once, holds most of the text, and next to nothing stands beside it.
+    Links do not count as text, as menus consist of them. Empty if there is none.
+    """
+    opened, sizes = Counter(), Counter()
+    for kind, path, text in tokens:
+        names = noise_names(path)
+        if kind == "open" and names and names[-1] == path:
+            opened[names] += 1
+        elif kind == "text" and names is not None and not _LINK.search(path):
+            sizes[names] += len(text.strip())
+    within, found = Counter(), ()
+    for names, size in sizes.items():
+        for k in range(len(names) + 1):
+            within[names[:k]] += size
+    for names, times in opened.items():
+        inside = within[names]
+        if times == 1 and inside and 2 * inside >= within[()] and len(names) > len(found):
+            beside = sum(sizes[names[:k]] for k in range(len(names)))
+            if beside <= BESIDE_SHARE * inside:
+                found = names
+    return found[-1] if found else ""
 
 
 def page_text(source: str, slot: str = "") -> str:
@@ -155,9 +199,11 @@ def page_text(source: str, slot: str = "") -> str:
     """
     lines, words, inside = [], [], False
     everything = []
-    for kind, path, text in page_tokens(source):
+    tokens = list(page_tokens(source))
+    wrapper = page_wrapper(tokens)
+    for kind, path, text in tokens:
         if kind == "text":
-            if not is_noise(path):
+            if not is_noise(path, wrapper):
                 words.append(text)
                 inside = inside or path == slot or path.startswith(slot + ">")
         elif element(path) == "br":
@@ -180,10 +226,12 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0, 0])
         for number, host, source in zip(*(batch[c].to_pylist() for c in ("key", "host", "html"))):
             counts, sizes = Counter([""]), Counter()
-            for kind, path, text in page_tokens(source or ""):
+            tokens = list(page_tokens(source or ""))
+            wrapper = page_wrapper(tokens)
+            for kind, path, text in tokens:
                 if kind == "open":
                     counts[path] += 1
-                elif kind == "text" and not is_noise(path):
+                elif kind == "text" and not is_noise(path, wrapper):
                     sizes[path] += len(text.strip())
             for path, size in list(sizes.items()):
                 while path:
@@ -204,10 +252,11 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def main_slot(tags: list[dict]) -> str:
     """The slot of a host's template that holds its main text; empty for the whole page.
 
-    ``tags`` are template tags with ``path`` and ``chars``, the text inside them.
+    ``tags`` are template tags with ``path`` and ``chars``, the text inside them
+    that is not noise.
     """
     total = max((t["chars"] for t in tags), default=0)
-    slots = [t for t in tags if element(t["path"]) in CONTAINERS and not is_noise(t["path"])]
+    slots = [t for t in tags if element(t["path"]) in CONTAINERS and t["chars"]]
     named = [t for t in slots if element(t["path"]) in NAMED and 2 * t["chars"] >= total]
     full = named or [t for t in slots if t["chars"] >= SLOT_SHARE * total]
     return max(full, key=lambda t: (t["path"].count(">"), t["chars"], t["path"]),

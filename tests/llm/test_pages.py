@@ -29,6 +29,24 @@ def test_semantic_and_plain_templates(spark):
         assert got[10 + n] == "\n".join([f"Story {n}", *[long.strip()] * (n + 1)])
 
 
+def test_wrappers_named_like_noise(spark):
+    page = """<html><body><a href=#m>Skip to the story</a>{start}<div class=sidebar><p>About us: we write
+news.</div><div id=middle><h2>Story {n}</h2><p>{story}</div><div id=comments><div class=comment>Nice one!
+</div><div class=comment>{story}</div></div>{end}<div class=cookie-notice>We use cookies</div></body></html>"""
+    starts = ["", "<div class=has-sidebar>", "<div class='sticky-header page'>", "<form id=aspnetForm>",
+              "<div class=has-sidebar><form method=post>"]
+    story = "A long story about something. " * 10
+    rows = [(10 * k + n, f"http://site{k}.example/{n}", page.format(
+        n=n, story=story, start=start, end="</form></div>" if start else ""))
+        for k, start in enumerate(starts) for n in range(4)]
+    # One site with all of the layouts.
+    rows += [(100 + i, f"http://mixed.example/{i}", source) for i, _, source in rows]
+    got = {r.page_id: r.text for r in extract_pages(spark.createDataFrame(
+        rows, "page_id int, url string, html string").repartition(3)).collect()}
+    assert {i: text.removeprefix("Skip to the story\n") for i, text in got.items()} == {
+        i: f"Story {i % 10}\n{story.strip()}" for i, _, _ in rows}
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, "x", ""), (3, None, "just text"), (4, "http://h/", "<p>a<p>b</div>c"),
             (5, "http://h/", "<b>cut <i"), (5, "http://h/", "<b>cut <i"), (6, "http://k/", "<script>x")]
