@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm import (decontamination, embeddings, languages, packing, pages, quality,
-                           similar_sets, substrings, toxicity)
+from crashlens.llm import (decontamination, embeddings, languages, nearest, packing, pages,
+                           quality, similar_sets, substrings, toxicity)
 
 #: Documents with at least this score count as good.
 GOOD_QUALITY = 0.3
@@ -93,3 +93,15 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.score_quality(docs, model).select(
         "doc_id", _held_out(5, 0).alias("held_out"), "score",
         (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest others of every twentieth embedding, by inner product of whole numbers.
+
+    Components are multiplied by 64 and rounded down; vectors with a component
+    that is no finite number are left out.
+    """
+    whole = F.transform(F.col("embedding").cast("array<double>"),
+                        lambda x: F.when(F.abs(x) < float("inf"), F.floor(x * 64)))
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", whole.alias("vector"))
+    return nearest.exact_top_k(vectors, vectors.where("vec_id % 20 = 0"), k=20)

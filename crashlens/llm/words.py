@@ -71,7 +71,8 @@ def run_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     eight = np.ndarray(len(data) + 1, np.uint64, padded, strides=(1,))
     left = end - start
-    out = mix(left.astype(np.uint64) ^ (eight[start] & _FIRST_BYTES[np.minimum(left, 8)]))
+    # The length is scrambled by itself, so that a NUL at the end changes the hash.
+    out = mix(mix(left.astype(np.uint64)) + (eight[start] & _FIRST_BYTES[np.minimum(left, 8)]))
     at = np.flatnonzero(left > 8)
     done = 8
     while len(at):
