@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm import (decontamination, embeddings, languages, nearest, packing, pages,
-                           quality, similar_sets, substrings, toxicity)
+from crashlens.llm import (collocations, decontamination, embeddings, languages, nearest, packing,
+                           pages, quality, similar_sets, substrings, toxicity)
 
 #: Documents with at least this score count as good.
 GOOD_QUALITY = 0.3
@@ -105,3 +105,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
                         lambda x: F.when(F.abs(x) < float("inf"), F.floor(x * 64)))
     vectors = _table(spark, data_dir, "embeddings").select("vec_id", whole.alias("vector"))
     return nearest.exact_top_k(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 firmest phrases of every language, of those that occur 30 times."""
+    return collocations.collocations(_table(spark, data_dir, "documents"), longest=4, threshold=30,
+                                     top=2000)

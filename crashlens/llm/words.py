@@ -20,8 +20,9 @@ SLICE_BYTES = 3 << 20
 #: Rows handled at once.
 SLICE_ROWS = 2000
 
-_WHITE = np.zeros(256, dtype=bool)
-_WHITE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+#: The bytes between words.
+WHITE = np.zeros(256, dtype=bool)
+WHITE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
 
@@ -98,10 +99,13 @@ class Words:
         return np.diff(self.first)
 
 
-def split_words(column: pa.Array, lower: bool = False) -> Words:
-    """Words of every row; ``lower`` folds A-Z before hashing."""
+def split_words(column: pa.Array, lower: bool = False, white: np.ndarray = WHITE) -> Words:
+    """Words of every row; ``lower`` folds A-Z before hashing.
+
+    ``white`` says of each byte whether it separates words.
+    """
     data, offsets = text_bytes(column)
-    inside = ~_WHITE[data]
+    inside = ~white[data]
     row_starts = offsets[:-1][np.diff(offsets) > 0]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
