@@ -34,8 +34,12 @@ NO_LANGUAGE = "und"
 RANGE_BYTES = 1 << 24
 #: Bits of the map of surviving phrases.
 MAP_BITS = 1 << 28
-#: Phrases that a task gathers before it passes their counts on.
-HELD = 1 << 23
+#: Text bytes handled at once; phrases take many times the memory of their text.
+SLICE_BYTES = 1 << 20
+#: Occurrences that a task gathers before it passes their counts on.
+HELD = 1 << 22
+#: Surviving phrases whose counts and texts a task gathers.
+HELD_TEXTS = 1 << 20
 #: Counters that wait before a summary takes them in.
 WAITING = 1 << 19
 
@@ -78,7 +82,9 @@ def _bit(placed: np.ndarray, size: int) -> np.ndarray:
 def _counted(longest: int, ranges: int):
     """Counts of each task's phrases by range, after a row with the number of occurrences."""
     def packed(held: list[np.ndarray]) -> pa.RecordBatch:
-        keys = np.sort(np.concatenate(held))
+        keys = np.concatenate(held)
+        held.clear()
+        keys.sort()
         first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
         counts = np.diff(np.append(first, len(keys)))
         keys = keys[first]
@@ -98,13 +104,13 @@ def _counted(longest: int, ranges: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, max_bytes=SLICE_BYTES):
                 for _, keys in _phrases(part, longest)[2]:
                     held.append(_placed(keys, ranges))
                     size += len(keys)
                 if size >= HELD:
                     yield packed(held)
-                    held, size = [], 0
+                    size = 0
         if size:
             yield packed(held)
 
@@ -212,7 +218,7 @@ def _recounted(longest: int, ranges: int, size: int, survivors):
         known = np.frombuffer(survivors.value, np.uint8)
         held: dict[str, list] = {}
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, max_bytes=SLICE_BYTES):
                 words, rows, found = _phrases(part, longest)
                 first = np.concatenate([at for at, _ in found])
                 last = np.concatenate([at + n for n, (at, _) in enumerate(found)])
@@ -245,7 +251,7 @@ def _recounted(longest: int, ranges: int, size: int, survivors):
                         state[1:] = (merged[order],
                                      np.concatenate([state[2], counts[new]])[order],
                                      np.concatenate([state[3], texts])[order])
-                if sum(len(s[1]) for s in held.values()) >= HELD // 4:
+                if sum(len(s[1]) for s in held.values()) >= HELD_TEXTS:
                     yield packed(held)
                     held = {}
         if held:
