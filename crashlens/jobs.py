@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crashlens.operators.versions import read_merged, upsert_best
+from crashlens.operators.versions import append_reduced, latest_versions, read_reduced
 from crashlens.plans import (
     blocks, estimates, models, narratives, networks, quality, questions, reports, trends)
 from crashlens.plans.batch import REPORTS, run_reports
@@ -195,9 +195,8 @@ def group_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 def crash_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merges all report versions into a fresh current-crash table and reads it back."""
     target = fresh_dir(spark, "current_crashes")
-    upsert_best(spark, target, open_tables(spark, data_dir).crashes, "CRASH_ID",
-                [F.col("RPT_SEQ_NBR")])
-    return read_merged(spark, target)
+    append_reduced(spark, target, open_tables(spark, data_dir).crashes, latest_versions)
+    return read_reduced(spark, target, latest_versions)
 
 
 def crash_snapshot_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

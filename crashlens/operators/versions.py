@@ -15,10 +15,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.session import shared_dir
-from crashlens.sources.csv import move_into_place
+from crashlens.sources.files import folder_names, move_into_place
 
-BUCKET = "_bucket"
+#: Merged tables keep each compacted state in a folder of this name and a number.
+GENERATION = "generation-"
 
 
 def best_versions(df: DataFrame, key: Sequence[str] | str, order: Sequence[Column],
@@ -56,98 +56,51 @@ def as_of(df: DataFrame, cutoff: str, received: str = "RPT_RECEIVED_TS",
     return latest_versions(seen, key, version)
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
-def merge_into(spark: SparkSession, path: str, updates: DataFrame, key: Sequence[str] | str,
-               reduce: Callable[[DataFrame], DataFrame], buckets: int = 64) -> None:
-    """Merges ``updates`` into the parquet table at ``path``, one row per key.
-
-    ``reduce`` combines any number of rows per key into one; it must be
-    idempotent and order-free (a maximum, a minimum, a sum of distinct
-    contributions), so that replaying a batch or merging in another order
-    gives the same table. The table is partitioned by a hash bucket of the
-    key and only the buckets an update touches are read, merged and rewritten
-    with dynamic partition overwrite, one writer per bucket (one row per key
-    after the merge, so buckets are even). Size ``buckets`` so that a bucket
-    is about a gigabyte. Merged buckets are checkpointed first so
-    that the rewrite never reads the files it replaces.
-    """
-    keys = [key] if isinstance(key, str) else list(key)
-    shared_dir(spark)
-
-    def bucketed(df: DataFrame) -> DataFrame:
-        return df.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in keys]),
-                                            F.lit(buckets)).cast("int"))
-
-    cols = [c for c in updates.columns if c != BUCKET]
-    if updates.isEmpty():
-        return
-    fresh = bucketed(reduce(updates.select(*cols)))
-    if not _path_exists(spark, path):
-        staged = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex}"
-        fresh.repartition(BUCKET).write.partitionBy(BUCKET).parquet(staged)
-        move_into_place(spark, staged, path)
-        return
-    current = spark.read.schema(fresh.schema).parquet(path)
-    out_cols = [c for c in fresh.columns if c != BUCKET]
-    touched = fresh.select(BUCKET).distinct()
-    both = (current.join(touched, BUCKET, "left_semi").select(*out_cols)
-            .unionByName(fresh.select(*out_cols)))
-    merged = bucketed(reduce(both)).checkpoint(eager=True)
-    (merged.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
-
-
-def upsert_best(spark: SparkSession, path: str, updates: DataFrame, key: Sequence[str] | str,
-                order: Sequence[Column], buckets: int = 64) -> None:
-    """Merges ``updates`` into the table at ``path`` keeping the best row per key.
-
-    New keys are inserted and worse versions replaced; replaying the same
-    updates leaves the table as it is.
-    """
-    merge_into(spark, path, updates, key, lambda df: best_versions(df, key, order), buckets)
-
-
-def read_merged(spark: SparkSession, path: str) -> DataFrame:
-    """The merged table at ``path`` without its bucket column."""
-    return spark.read.parquet(path).drop(BUCKET)
+def _generations(spark: SparkSession, path: str) -> list[str]:
+    """Folders of the merged table at ``path`` that were published, oldest first."""
+    names = [n for n in folder_names(spark, path) if n.startswith(GENERATION)]
+    return [f"{path.rstrip('/')}/{n}" for n in sorted(names)]
 
 
 def append_reduced(spark: SparkSession, path: str, updates: DataFrame,
                    reduce: Callable[[DataFrame], DataFrame]) -> None:
-    """Appends the reduced ``updates`` to the table at ``path`` (merge on read).
+    """Appends the reduced ``updates`` to the merged table at ``path``.
 
     The cost is that of the update alone, however large the table. Readers
-    apply the same ``reduce`` (``read_reduced``), which must be idempotent and
-    order-free, so rows appended again by a replayed batch change nothing.
-    ``compact`` folds the appended rows into one row per key.
+    apply the same ``reduce`` (``read_reduced``), which must combine any number
+    of rows per key into one, whatever their order, and be idempotent; so rows
+    appended again by a replayed batch change nothing. ``compact`` folds the
+    appended rows into one row per key. Without updates an empty table is made.
     """
-    if updates.isEmpty():
+    made = _generations(spark, path)
+    if made and updates.isEmpty():
         return
-    cols = [c for c in updates.columns if c != BUCKET]
-    reduce(updates.select(*cols)).write.mode("append").parquet(path)
+    target = made[-1] if made else f"{path.rstrip('/')}/{GENERATION}{0:09d}"
+    reduce(updates).write.mode("append").parquet(target)
+
+
+def read_merged(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of the merged table at ``path`` as stored, possibly several per key."""
+    return spark.read.parquet(_generations(spark, path)[-1])
 
 
 def read_reduced(spark: SparkSession, path: str, reduce: Callable[[DataFrame], DataFrame]
                  ) -> DataFrame:
-    """The table at ``path`` with appended rows folded to one row per key."""
+    """The merged table at ``path`` with one row per key."""
     return reduce(read_merged(spark, path))
 
 
-def compact(spark: SparkSession, path: str, reduce: Callable[[DataFrame], DataFrame]) -> None:
-    """Rewrites the table at ``path`` with one reduced row per key.
+def compact(spark: SparkSession, path: str, reduce: Callable[[DataFrame], DataFrame]) -> str:
+    """Stores the merged table at ``path`` anew with one row per key.
 
-    The reduced rows are checkpointed first, so the rewrite reads the
-    checkpoint, never the files it replaces; the table is then replaced by
-    Spark's overwrite.
+    The new generation is written beside the live one and published by one
+    rename, so a stop at any point leaves a complete table. Returns its folder.
+    Older generations stay for those who still read them.
     """
-    shared_dir(spark)
-    if not _path_exists(spark, path):
-        return
-    merged = reduce(read_merged(spark, path)).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(path)
+    newest = _generations(spark, path)[-1]
+    number = int(newest.rsplit(GENERATION, 1)[1]) + 1
+    staged = f"{path.rstrip('/')}/_staging-{uuid.uuid4().hex}"
+    reduce(read_merged(spark, path)).write.parquet(staged)
+    target = f"{path.rstrip('/')}/{GENERATION}{number:09d}"
+    move_into_place(spark, staged, target)
+    return target

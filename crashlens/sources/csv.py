@@ -5,10 +5,11 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from crashlens.sources.files import publish_file, remove_own_folder
 from crashlens.sources.tables import apply_types
 
 # Timestamps are written with microseconds so that a CSV round trip is exact.
@@ -44,32 +45,6 @@ def _writer_options() -> dict[str, str]:
             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(conf)
-
-
-def move_into_place(spark: SparkSession, staged: str, target: str) -> None:
-    """Renames a fully written ``staged`` folder to ``target``, which must not exist yet."""
-    src, fs = _hadoop_path(spark, staged)
-    dst, _ = _hadoop_path(spark, target)
-    if fs.exists(dst):
-        raise IOError(f"{target} already exists")
-    parent = dst.getParent()
-    if parent is not None and not fs.exists(parent):
-        fs.mkdirs(parent)
-    if not fs.rename(src, dst):
-        raise IOError(f"could not move {staged} to {target}")
-
-
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Removes a staging folder this run created itself."""
-    p, fs = _hadoop_path(spark, path)
-    fs.delete(p, True)
-
-
 def write_report(df: DataFrame, path: str, order_by: Sequence[str | Column] = ()) -> None:
     """Replaces ``path`` with exactly one CSV part file holding ``df`` and a header.
 
@@ -79,33 +54,35 @@ def write_report(df: DataFrame, path: str, order_by: Sequence[str | Column] = ()
     spaces are kept. An empty
     result still gives one file holding only the header.
 
-    The report is first computed into a staging folder made by this call, so
-    a failure while computing it leaves ``path`` as it was. The small
-    finished file is then copied over ``path`` with Spark's overwrite, text
-    for text, and the staging folder is removed.
+    The report is written to a folder of its own beside ``path`` and takes the
+    place of the old file by a rename. A failure at any point leaves the old
+    report readable.
     """
-    spark = df.sparkSession
-    staged = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex}"
+    path = path.rstrip("/")
+    staged = f"{path}.staging-{uuid.uuid4().hex}"
     one = df.repartition(1)
     if order_by:
         one = one.sortWithinPartitions(*order_by)
-    opts = _writer_options()
-    one.write.options(**opts).mode("errorifexists").csv(staged)
-    text = (spark.read.schema(T.StructType([T.StructField(c, T.StringType()) for c in df.columns]))
-            .option("header", "true").option("multiLine", "true").csv(staged))
-    text.coalesce(1).write.options(**opts).mode("overwrite").csv(path)
-    remove_own_folder(spark, staged)
+    try:
+        one.write.options(**_writer_options()).csv(staged)
+    except Exception:
+        remove_own_folder(df.sparkSession, staged)
+        raise
+    publish_file(df.sparkSession, staged, path)
 
 
-def export_table(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Copies every row and column of ``df`` to CSV files with a header.
+def export_table(df: DataFrame, path: str, single_file: bool = False) -> int:
+    """Copies every row and column of ``df`` to CSV files with a header; returns how many rows.
 
     Files are written in parallel, one per partition, and outer spaces inside
     values are kept. ``single_file`` gathers the rows into one file instead,
     for small extracts meant for people.
     """
-    out = df.repartition(1) if single_file else df
+    written = Observation()
+    out = (df.repartition(1) if single_file else df).observe(
+        written, F.count(F.lit(1)).alias("rows"))
     out.write.options(**_writer_options()).mode("overwrite").csv(path)
+    return written.get["rows"]
 
 
 def csv_row_count(spark: SparkSession, path: str) -> DataFrame:

@@ -18,13 +18,20 @@ def male_fatal_crash_count(source: DataFrame) -> DataFrame:
     return crashes.groupBy().agg(F.count(F.lit(1)).alias("MALE_KILLED_COUNT"))
 
 
+def largest_male_count(df: DataFrame) -> DataFrame:
+    """The largest running count seen (the count only grows)."""
+    return df.agg(F.max("MALE_KILLED_COUNT").alias("MALE_KILLED_COUNT"))
+
+
 def start_male_fatal_count(source: DataFrame, table: str, checkpoint: str,
-                           trigger: dict | None = None) -> StreamingQuery:
-    """Replaces the one-row table at ``table`` with the current count after every batch."""
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(table)
+                           trigger: dict | None = None, compact_every: int = COMPACT_EVERY
+                           ) -> StreamingQuery:
+    """Keeps the one-row table at ``table`` equal to the running count.
 
-    writer = male_fatal_crash_count(source).writeStream.outputMode("complete").foreachBatch(publish)
+    Read it with ``read_table(spark, table, largest_male_count)``.
+    """
+    merge = merge_batch(table, largest_male_count, compact_every)
+    writer = male_fatal_crash_count(source).writeStream.outputMode("complete").foreachBatch(merge)
     return start(writer, checkpoint, trigger)
 
 

@@ -57,7 +57,7 @@ def male_fatal_crash_count(spark: SparkSession, source: str) -> DataFrame:
     table, ckpt = _folders(spark, "stream_male_fatal")
     counters.start_male_fatal_count(read_stream(spark, source, "persons"), table, ckpt
                                     ).awaitTermination()
-    return spark.read.parquet(table)
+    return crash_versions.read_table(spark, table, counters.largest_male_count)
 
 
 def speeding_make_counts(spark: SparkSession, charges_source: str, units: DataFrame

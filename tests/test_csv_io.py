@@ -80,12 +80,31 @@ def test_write_report_one_file_header_order_and_replace(spark, sf001):
         "VEH_BODY_STYL_ID,PRSN_ETHNICITY_ID,TOTAL_CNT"]
 
 
+def test_failed_report_leaves_the_old_one(spark):
+    folder = f"{scratch()}/report"
+    write_report(spark.range(3), folder)
+    failing = spark.range(3).select(F.raise_error(F.lit("made up for the test")).alias("id"))
+    with pytest.raises(Exception, match="made up"):
+        write_report(failing, folder)
+    assert scan_csv(spark, folder).count() == 3
+    assert os.listdir(os.path.dirname(folder)) == ["report"]
+    write_report(spark.range(5), folder)
+    assert scan_csv(spark, folder).count() == 5 and len(data_files(folder)) == 1
+
+
+def test_report_replaces_a_folder_of_several_files(spark):
+    folder = f"{scratch()}/report"
+    export_table(spark.range(8).repartition(3), folder)
+    write_report(spark.range(2), folder)
+    assert scan_csv(spark, folder).count() == 2 and len(data_files(folder)) == 1
+
+
 def test_export_keeps_outer_spaces_and_all_rows(spark):
     # Made-up charge texts with outer spaces, as raw exports carry them.
     df = spark.createDataFrame([(1, "  SPEEDING  "), (1, "  SPEEDING  "), (2, None)],
                                "CRASH_ID bigint, CHARGE string")
     folder = f"{scratch()}/extract"
-    export_table(df, folder)
+    assert export_table(df, folder) == 3
     back = scan_csv(spark, folder, types={"CRASH_ID": TABLE_TYPES["charges"]["CRASH_ID"]})
     assert bag(back.collect()) == bag(df.collect())
 

@@ -8,8 +8,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from crashlens.operators import versions
 from crashlens.schema import struct_of
-from crashlens.streaming import counters, crash_versions
+from crashlens.streaming import counters, crash_versions, runs
 from crashlens.streaming.sources import read_stream
 
 D = dt.datetime
@@ -95,7 +96,8 @@ def test_male_fatal_count_and_speeding_counts(spark):
     persons.write.parquet(f"{base}/persons/b")
     counters.start_male_fatal_count(read_stream(spark, f"{base}/persons/*", "persons"),
                                     f"{base}/count", f"{base}/ckpt").awaitTermination()
-    assert spark.read.parquet(f"{base}/count").collect()[0][0] == 2
+    count = crash_versions.read_table(spark, f"{base}/count", counters.largest_male_count)
+    assert count.collect()[0][0] == 2
     units = spark.createDataFrame([(1, 1, "FORD"), (1, 1, "FORD"), (2, 1, None)],
                                   "CRASH_ID bigint, UNIT_NBR int, VEH_MAKE_ID string")
     charges = spark.createDataFrame(
@@ -109,3 +111,31 @@ def test_male_fatal_count_and_speeding_counts(spark):
     table = crash_versions.read_table(spark, f"{base}/speeding", counters.largest_make_count)
     got = {r[0]: r[1] for r in table.collect()}
     assert got == {"FORD": 2, None: 1}
+
+
+def test_stopped_compaction_is_made_up_for_on_restart(spark, arrivals, monkeypatch):
+    src = read_stream(spark, f"{arrivals}/in/batch=*", "crashes", files_per_trigger=1)
+    paths = f"{arrivals}/current", f"{arrivals}/ckpt"
+
+    def stopped(*_):
+        raise OSError("made up for the test")
+
+    with monkeypatch.context() as m:
+        m.setattr(versions, "move_into_place", stopped)
+        with pytest.raises(Exception, match="made up"):
+            crash_versions.start_current_upsert(src, *paths, compact_every=2).awaitTermination()
+    table = crash_versions.read_table(spark, paths[0], crash_versions.latest_crash)
+    assert {r[0]: r[1] for r in table.collect()} == {1: 2, 2: 1, 3: 1}
+    crash_versions.start_current_upsert(src, *paths, compact_every=2).awaitTermination()
+    table = crash_versions.read_table(spark, paths[0], crash_versions.latest_crash)
+    assert {r[0]: r[1] for r in table.collect()} == {1: 2, 2: 2, 3: 1, 4: 1}
+
+
+def test_streams_in_which_nothing_qualifies(spark, arrivals):
+    spark.createDataFrame([crash(9, 1, 1, D(2023, 1, 2))], struct_of("crashes")).write.parquet(
+        f"{arrivals}/calm/a")
+    spark.createDataFrame([(1, 1, 1, "NO LIGHTS", None)], struct_of("charges")).write.parquet(
+        f"{arrivals}/charges/a")
+    assert runs.fatal_crash_alerts(spark, f"{arrivals}/calm/*").collect() == []
+    units = spark.createDataFrame([(1, 1, "FORD")], "CRASH_ID bigint, UNIT_NBR int, VEH_MAKE_ID string")
+    assert runs.speeding_make_counts(spark, f"{arrivals}/charges/*", units).collect() == []

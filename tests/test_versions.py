@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from crashlens.operators.versions import as_of, latest_versions, merge_into, read_merged, upsert_best
+from crashlens.operators.versions import (
+    append_reduced, as_of, best_versions, compact, latest_versions, read_merged, read_reduced)
 from tests.conftest import bag
 
 # Report versions made up for the test, one of them resent.
@@ -30,45 +32,69 @@ def test_as_of_cutoff(spark):
     assert bag(as_of(df, "2030-01-01 00:00:00").collect()) == bag(latest_versions(df).collect())
 
 
-def test_upsert_in_any_order_and_replayed_gives_same_table(spark):
-    df = spark.createDataFrame(ROWS, SCHEMA)
-    a = tempfile.mkdtemp(prefix="crashlens-merge-") + "/t"
-    b = tempfile.mkdtemp(prefix="crashlens-merge-") + "/t"
-    order = [F.col("RPT_SEQ_NBR")]
+def highest(df):
+    return best_versions(df, "CRASH_ID", [F.col("RPT_SEQ_NBR")])
+
+
+def scratch():
+    return tempfile.mkdtemp(prefix="crashlens-merge-") + "/t"
+
+
+def test_merged_in_any_order_and_replayed_gives_same_table(spark):
+    a, b = scratch(), scratch()
     for rows in (ROWS[:2], ROWS[2:], ROWS[:2]):
-        upsert_best(spark, a, spark.createDataFrame(rows, SCHEMA), "CRASH_ID", order, buckets=4)
+        append_reduced(spark, a, spark.createDataFrame(rows, SCHEMA), highest)
     for rows in (ROWS[2:], ROWS[:2]):
-        upsert_best(spark, b, spark.createDataFrame(rows, SCHEMA), "CRASH_ID", order, buckets=4)
+        append_reduced(spark, b, spark.createDataFrame(rows, SCHEMA), highest)
+    df = spark.createDataFrame(ROWS, SCHEMA)
     expected = bag(latest_versions(df).collect())
-    assert bag(read_merged(spark, a).select(*df.columns).collect()) == expected
-    assert bag(read_merged(spark, b).select(*df.columns).collect()) == expected
+    assert bag(read_reduced(spark, a, highest).select(*df.columns).collect()) == expected
+    assert bag(read_reduced(spark, b, highest).select(*df.columns).collect()) == expected
 
 
-def test_merge_into_with_null_key_group(spark):
-    path = tempfile.mkdtemp(prefix="crashlens-merge-") + "/t"
-    schema = "county string, n bigint"
+def test_merge_with_null_key_group(spark):
+    path, schema = scratch(), "county string, n bigint"
 
     def reduce(df):
         return df.groupBy("county").agg(F.max("n").alias("n"))
 
-    merge_into(spark, path, spark.createDataFrame([("A", 1), (None, 2)], schema), "county", reduce)
-    merge_into(spark, path, spark.createDataFrame([("A", 3), (None, 1)], schema), "county", reduce)
-    merge_into(spark, path, spark.createDataFrame([], schema), "county", reduce)
-    assert bag(read_merged(spark, path).select("county", "n").collect()) == bag([("A", 3), (None, 2)])
+    for rows in ([("A", 1), (None, 2)], [("A", 3), (None, 1)], []):
+        append_reduced(spark, path, spark.createDataFrame(rows, schema), reduce)
+    assert bag(read_reduced(spark, path, reduce).collect()) == bag([("A", 3), (None, 2)])
 
 
 def test_append_then_compact_keeps_the_folded_table(spark):
-    from crashlens.operators.versions import append_reduced, best_versions, compact, read_reduced
-    path = tempfile.mkdtemp(prefix="crashlens-merge-") + "/t"
-
-    def reduce(df):
-        return best_versions(df, "CRASH_ID", [F.col("RPT_SEQ_NBR")])
-
+    path = scratch()
     for rows in (ROWS[:2], ROWS[2:], ROWS[:2], []):
-        append_reduced(spark, path, spark.createDataFrame(rows, SCHEMA), reduce)
+        append_reduced(spark, path, spark.createDataFrame(rows, SCHEMA), highest)
     expected = bag(latest_versions(spark.createDataFrame(ROWS, SCHEMA)).collect())
-    assert spark.read.parquet(path).count() == 4
-    assert bag(read_reduced(spark, path, reduce).collect()) == expected
-    compact(spark, path, reduce)
-    assert spark.read.parquet(path).count() == 2
-    assert bag(read_reduced(spark, path, reduce).collect()) == expected
+    assert read_merged(spark, path).count() == 4
+    assert bag(read_reduced(spark, path, highest).collect()) == expected
+    compact(spark, path, highest)
+    assert read_merged(spark, path).count() == 2
+    assert bag(read_reduced(spark, path, highest).collect()) == expected
+    append_reduced(spark, path, spark.createDataFrame(ROWS[:1], SCHEMA), highest)
+    assert bag(read_reduced(spark, path, highest).collect()) == expected
+
+
+def test_failed_compaction_leaves_the_table(spark):
+    path = scratch()
+    append_reduced(spark, path, spark.createDataFrame(ROWS, SCHEMA), highest)
+
+    def failing(df):
+        return highest(df).withColumn("NOTE", F.raise_error(F.lit("made up for the test")))
+
+    with pytest.raises(Exception, match="made up"):
+        compact(spark, path, failing)
+    assert read_reduced(spark, path, highest).count() == 2
+    compact(spark, path, highest)
+    assert read_merged(spark, path).count() == 2
+
+
+def test_merging_nothing_gives_an_empty_table(spark):
+    path = scratch()
+    append_reduced(spark, path, spark.createDataFrame([], SCHEMA), highest)
+    assert read_reduced(spark, path, highest).collect() == []
+    compact(spark, path, highest)
+    assert read_reduced(spark, path, highest).columns == ["CRASH_ID", "RPT_SEQ_NBR",
+                                                         "RPT_RECEIVED_TS", "NOTE"]
