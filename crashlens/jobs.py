@@ -9,13 +9,16 @@ cluster's shared checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashlens.operators.versions import append_reduced, latest_versions, read_reduced
 from crashlens.plans import (
-    blocks, estimates, models, narratives, networks, quality, questions, reports, trends)
+    amendments, blocks, estimates, models, narratives, networks, odds, patterns, publication,
+    quality, questions, reports, sites, trends)
 from crashlens.plans.batch import REPORTS, run_reports
 from crashlens.schema import RECORD_TABLES, REPORT_TABLES
 from crashlens.session import fresh_dir
@@ -23,6 +26,8 @@ from crashlens.sources.csv import export_table, scan_csv, write_report
 from crashlens.sources.ingest import read_typed_csv
 from crashlens.sources.tables import CrashTables, load_tables, table_row_counts
 
+log = logging.getLogger(__name__)
+
 
 def open_tables(spark: SparkSession, data_dir: str) -> CrashTables:
     """The crash-record tables stored as ``<data_dir>/<name>.parquet``."""
@@ -394,9 +399,13 @@ def report_file_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def male_person_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exports every male person row to CSV in parallel files and reads the export back."""
+    """Exports every male person row to CSV in parallel files and reads the export back.
+
+    The number of written rows goes to the log.
+    """
     folder = fresh_dir(spark, "male_persons")
-    export_table(reports.person_extract(open_tables(spark, data_dir).persons), folder)
+    rows = export_table(reports.person_extract(open_tables(spark, data_dir).persons), folder)
+    log.info("%d rows written to %s", rows, folder)
     return read_typed_csv(spark, folder, "persons")
 
 
@@ -498,3 +507,58 @@ def repeat_speeding_vins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def county_severity_mix_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.county_severity_mix_shift(open_tables(spark, data_dir).crashes)
+
+
+def charged_motorcycle_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = open_tables(spark, data_dir)
+    return questions.charged_motorcycle_units(t.units, t.charges)
+
+
+def charged_driver_speeding_makes(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = open_tables(spark, data_dir)
+    return questions.charged_driver_speeding_makes(t.units, t.charges, t.persons)
+
+
+def night_crash_share_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = open_tables(spark, data_dir)
+    return questions.night_crash_share_by_age(t.persons, t.crashes)
+
+
+# Sites, patterns and risk factors --------------------------------------------
+
+def crash_site_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sites.crash_site_history(open_tables(spark, data_dir).crashes)
+
+
+def fatal_circumstance_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = open_tables(spark, data_dir)
+    return patterns.fatal_circumstance_patterns(t.crashes, t.units)
+
+
+def severe_injury_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = open_tables(spark, data_dir)
+    return odds.severe_injury_odds_ratios(t.persons, t.crashes)
+
+
+# Tables for others ------------------------------------------------------------
+
+def crash_amendment_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return amendments.crash_amendment_log(open_tables(spark, data_dir).crashes)
+
+
+def person_public_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the public person table and reads it back; logs how many persons are withheld."""
+    t = open_tables(spark, data_dir)
+    folder = fresh_dir(spark, "public_persons")
+    withheld = publication.publish_persons(t.persons, t.crashes, folder)
+    log.info("%d persons withheld from %s", withheld, folder)
+    return spark.read.parquet(folder)
+
+
+def crash_summary_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the summary table for later analyses and reads it back."""
+    t = open_tables(spark, data_dir)
+    folder = fresh_dir(spark, "crash_summary")
+    publication.crash_summary_table(t.crashes, t.units, t.persons, t.charges,
+                                    t.damages).write.parquet(folder)
+    return spark.read.parquet(folder)

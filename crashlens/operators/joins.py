@@ -3,7 +3,7 @@
 Spark picks the join algorithm: a side below the broadcast threshold is
 broadcast after adaptive execution has measured it, anything larger is a
 shuffled sort-merge join, and skewed partitions are split by adaptive skew
-handling. No side is broadcast by hint.
+handling. Only value sets are broadcast by hint, after measuring their size.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from crashlens.operators.aggregates import count_by
 from crashlens.operators.ranking import top_ranks
+from crashlens.session import stored
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -40,6 +41,23 @@ def join_chain(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     return out
 
 
+#: Value sets up to this many bytes are sent to every task.
+BROADCAST_BYTES = 8 << 20
+
+
+def keep_values(df: DataFrame, values: DataFrame, col: str) -> DataFrame:
+    """Keeps rows of ``df`` whose ``col`` is among ``values``, without moving ``df`` if possible.
+
+    The planner cannot tell that the result of an aggregation is small, and would
+    shuffle ``df`` by ``col``, where one value may hold most rows. So the values are
+    stored and measured first: a small set is broadcast, a larger one joined.
+    """
+    values = stored(values.select(col), "values")
+    size = values.agg(F.sum(F.octet_length(F.col(col).cast("string")) + 16)).first()[0] or 0
+    return df.join(F.broadcast(values) if size <= BROADCAST_BYTES else values, col,
+                   "left_semi").select(*df.columns)
+
+
 def top_values(basis: DataFrame, col: str, k: int, exclude: Sequence[str] = ()) -> DataFrame:
     """The values of ``col`` among the ``k`` most frequent in ``basis``, ties kept.
 
@@ -56,11 +74,10 @@ def keep_top_values(df: DataFrame, col: str, k: int, exclude: Sequence[str] = ()
                     basis: DataFrame | None = None) -> DataFrame:
     """Keeps rows of ``df`` whose ``col`` is among the top ``k`` values of ``basis``.
 
-    The value set is a semi join, so it stays in the cluster instead of being
-    collected into a literal list.
+    The value set is found first, then ``df`` is filtered where it lies.
     """
     basis = df if basis is None else basis
-    return df.join(top_values(basis, col, k, exclude), col, "left_semi").select(*df.columns)
+    return keep_values(df, top_values(basis, col, k, exclude), col)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"

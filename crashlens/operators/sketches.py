@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -53,16 +54,34 @@ def frequent_values(df: DataFrame, col: str, support: float, name: str) -> DataF
             .where(F.col(name) >= F.lit(support) * F.col("__total")).drop("__total", "__k"))
 
 
+def _with_identity(df: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """Rows with columns that tell every row apart, however the input is split into tasks.
+
+    That is the place in its file where the source knows it, and otherwise
+    the content and the number of the copy.
+    """
+    place = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    try:
+        df.select(*place)
+    except AnalysisException:
+        copies = Window.partitionBy(*df.columns).orderBy(F.lit(1))
+        return df.withColumn("__copy", F.row_number().over(copies)), [
+            *[F.col(c) for c in df.columns], F.col("__copy")]
+    return df, place
+
+
 def stratified_sample(df: DataFrame, stratum: Column, fractions: Mapping[str, float],
                       default: float, seed: int = 42) -> DataFrame:
     """Keeps each row independently with its stratum's probability.
 
     ``fractions`` maps stratum labels to keep probabilities; any other label
-    or NULL uses ``default``. The draw is a seeded per-row random number, so
-    the same input and seed give the same sample, and a probability of 1
-    keeps every row of its stratum.
+    or NULL uses ``default``. The draw is a hash of the seed and the row's identity, so
+    the same input and seed give the same sample on any cluster, and a
+    probability of 1 keeps every row of its stratum.
     """
     prob = F.lit(default)
     for label, p in fractions.items():
         prob = F.when(stratum == label, F.lit(p)).otherwise(prob)
-    return df.where(F.rand(seed) < prob)
+    rows, identity = _with_identity(df)
+    draw = F.pmod(F.xxhash64(F.lit(seed), *identity), F.lit(1 << 40)) / float(1 << 40)
+    return rows.where(draw < prob).select(*df.columns)

@@ -22,12 +22,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.functions.values import FATAL_SEVERITY
+from crashlens.functions.values import FATAL_SEVERITY, contains
 from crashlens.operators.aggregates import count_rows
 from crashlens.operators.joins import top_values
 from crashlens.operators.ranking import leaders, top_ranks
 from crashlens.operators.versions import latest_versions
-from crashlens.plans.reports import KEY, STATE_PLACEHOLDERS, licensed_persons, speeding_charges
+from crashlens.plans.reports import (
+    KEY, STATE_PLACEHOLDERS, color_state_units, licensed_persons, speeding_charges, speeding_fanout)
 from crashlens.plans.trends import LATEST_CRASHES_SQL, drivers
 
 
@@ -170,13 +171,10 @@ def offence_state_speeding_makes(units: DataFrame, charges: DataFrame, persons:
                 .agg(F.sum(F.col("__units") * F.col("__charges")).alias("__offences")))
     top_states = top_ranks(offences, "__offences", states, "__r").select("VEH_LIC_STATE_ID")
     top_colors = top_values(units, "VEH_COLOR_ID", colors, exclude=("NA",))
-    u = (units.select(*KEY, "VEH_MAKE_ID", "VEH_COLOR_ID", "VEH_LIC_STATE_ID")
-         .join(top_colors, "VEH_COLOR_ID", "left_semi").join(top_states, "VEH_LIC_STATE_ID", "left_semi")
-         .groupBy(*KEY, "VEH_MAKE_ID").agg(F.count(F.lit(1)).alias("__u")))
-    c = speeding_charges(charges).groupBy(*KEY).agg(F.count(F.lit(1)).alias("__c"))
-    p = licensed_persons(persons).groupBy(*KEY).agg(F.count(F.lit(1)).alias("__p"))
-    counts = (c.join(p, KEY).join(u, KEY).groupBy("VEH_MAKE_ID")
-              .agg(F.sum(F.col("__u") * F.col("__c") * F.col("__p")).alias("VEH_MAKE_ID_COUNT")))
+    counts = (speeding_fanout(units, charges, persons)
+              .join(top_colors, "VEH_COLOR_ID", "left_semi")
+              .join(top_states, "VEH_LIC_STATE_ID", "left_semi")
+              .groupBy("VEH_MAKE_ID").agg(F.sum("rows").alias("VEH_MAKE_ID_COUNT")))
     return top_ranks(counts, "VEH_MAKE_ID_COUNT", k, "RANK")
 
 
@@ -197,3 +195,83 @@ FROM (SELECT u.VEH_MAKE_ID, count(*) AS n, dense_rank() OVER (ORDER BY count(*)
         AND u.VEH_LIC_STATE_ID IN (SELECT VEH_LIC_STATE_ID FROM states) GROUP BY 1)
 WHERE r <= 5
 """
+
+
+def charged_motorcycle_units(units: DataFrame, charges: DataFrame) -> DataFrame:
+    """Motorcycles booked for a crash: units with a charge against any person in them.
+
+    Each unit counts once, whatever its number of rows and charges. One row, 0 if none.
+    """
+    motorcycles = units.where(contains("VEH_BODY_STYL_ID", "MOTORCYCLE")).select(*KEY).distinct()
+    return count_rows(motorcycles.join(charges.select(*KEY), KEY, "left_semi"),
+                      "TWO_WHEELERS_BOOKED_COUNT")
+
+
+CHARGED_MOTORCYCLE_UNITS_SQL = """
+SELECT count(*) AS TWO_WHEELERS_BOOKED_COUNT
+FROM (SELECT DISTINCT CRASH_ID, UNIT_NBR FROM units WHERE VEH_BODY_STYL_ID LIKE '%MOTORCYCLE%') u
+WHERE EXISTS (SELECT 1 FROM charges c WHERE c.CRASH_ID = u.CRASH_ID AND c.UNIT_NBR = u.UNIT_NBR)
+"""
+
+
+def charged_driver_speeding_makes(units: DataFrame, charges: DataFrame, persons: DataFrame,
+                                  k: int = 5, colors: int = 10, states: int = 25) -> DataFrame:
+    """Makes with the most licensed drivers who are themselves charged with speeding.
+
+    Unlike the speeding report, a charge counts only for the person it was
+    filed against, and every driver counts once. Units are those of the top
+    colours and plate states over all units.
+    """
+    person = [*KEY, "PRSN_NBR"]
+    charged = (licensed_persons(drivers(persons)).select(*person).distinct()
+               .join(speeding_charges(charges).select(*person), person, "left_semi")
+               .groupBy(*KEY).agg(F.count(F.lit(1)).alias("drivers")))
+    makes = color_state_units(units, colors, states).select(*KEY, "VEH_MAKE_ID").distinct()
+    counts = makes.join(charged, KEY).groupBy("VEH_MAKE_ID").agg(
+        F.sum("drivers").alias("VEH_MAKE_ID_COUNT"))
+    return top_ranks(counts, "VEH_MAKE_ID_COUNT", k, "RANK")
+
+
+CHARGED_DRIVER_SPEEDING_MAKES_SQL = """
+WITH colors AS (SELECT VEH_COLOR_ID FROM units WHERE VEH_COLOR_ID <> 'NA' GROUP BY 1
+                QUALIFY dense_rank() OVER (ORDER BY count(*) DESC) <= 10),
+     states AS (SELECT VEH_LIC_STATE_ID FROM units WHERE VEH_LIC_STATE_ID <> 'NA' GROUP BY 1
+                QUALIFY dense_rank() OVER (ORDER BY count(*) DESC) <= 25),
+     d AS (SELECT DISTINCT CRASH_ID, UNIT_NBR, PRSN_NBR FROM persons SEMI JOIN (
+             SELECT CRASH_ID, UNIT_NBR, PRSN_NBR FROM charges WHERE CHARGE LIKE '%SPEED%')
+             USING (CRASH_ID, UNIT_NBR, PRSN_NBR)
+           WHERE PRSN_TYPE_ID IN ('DRIVER', 'DRIVER OF MOTORCYCLE TYPE VEHICLE')
+             AND DRVR_LIC_CLS_ID <> 'UNLICENSED'),
+     u AS (SELECT DISTINCT CRASH_ID, UNIT_NBR, VEH_MAKE_ID FROM units
+           SEMI JOIN colors USING (VEH_COLOR_ID) SEMI JOIN states USING (VEH_LIC_STATE_ID))
+SELECT VEH_MAKE_ID, count(*) AS VEH_MAKE_ID_COUNT,
+       CAST(dense_rank() OVER (ORDER BY count(*) DESC) AS INT) AS RANK
+FROM u JOIN d USING (CRASH_ID, UNIT_NBR) GROUP BY 1 QUALIFY RANK <= 5
+"""
+
+
+def night_crash_share_by_age(persons: DataFrame, crashes: DataFrame) -> DataFrame:
+    """Per ten-year age band of drivers, the share of their crashes that happen in darkness.
+
+    A crash counts once in every band it has drivers of. Drivers under ten and
+    those of unknown age are left out.
+    """
+    light = latest_versions(crashes, cols=["LIGHT_COND_ID"])
+    bands = (drivers(persons).where("PRSN_AGE >= 10")
+             .select("CRASH_ID", (F.floor(F.col("PRSN_AGE") / 10) * 10).cast("int").alias("age_band"))
+             .distinct())
+    dark = F.count_if(F.col("LIGHT_COND_ID").startswith("DARK"))
+    return (bands.join(light, "CRASH_ID").groupBy("age_band")
+            .agg(F.count(F.lit(1)).alias("crash_count"), dark.alias("dark_crash_count"))
+            .withColumn("dark_share", F.col("dark_crash_count") / F.col("crash_count")))
+
+
+NIGHT_CRASH_SHARE_BY_AGE_SQL = f"""
+WITH cur AS ({LATEST_CRASHES_SQL})
+SELECT age_band, count(*) AS crash_count,
+       count(*) FILTER (LIGHT_COND_ID LIKE 'DARK%') AS dark_crash_count,
+       count(*) FILTER (LIGHT_COND_ID LIKE 'DARK%') / count(*) AS dark_share
+FROM (SELECT DISTINCT CRASH_ID, CAST(PRSN_AGE // 10 * 10 AS INT) AS age_band FROM persons
+      WHERE PRSN_TYPE_ID IN ('DRIVER', 'DRIVER OF MOTORCYCLE TYPE VEHICLE') AND PRSN_AGE >= 10)
+     JOIN cur USING (CRASH_ID) GROUP BY 1
+"""

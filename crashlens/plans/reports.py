@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from crashlens.functions.values import contains
 from crashlens.operators.aggregates import count_by, count_rows, sum_by
 from crashlens.operators.filters import any_like, drop_placeholders
-from crashlens.operators.joins import shared_keys, top_values
+from crashlens.operators.joins import keep_top_values, shared_keys, top_values
 from crashlens.operators.ranking import group_leaders, leaders, rank_band, top_ranks
 from crashlens.schema import UNIT_KEY
 
@@ -234,22 +234,30 @@ def licensed_persons(persons: DataFrame) -> DataFrame:
 
 def color_state_units(units: DataFrame, colors: int = 10, states: int = 25) -> DataFrame:
     """Unit rows among the top colours and top plate states, both ranked over all units."""
-    top_colors = top_values(units, "VEH_COLOR_ID", colors, exclude=("NA",))
-    top_states = top_values(units, "VEH_LIC_STATE_ID", states, exclude=("NA",))
-    return (units.join(top_colors, "VEH_COLOR_ID", "left_semi")
-            .join(top_states, "VEH_LIC_STATE_ID", "left_semi").select(*units.columns))
+    kept = keep_top_values(units, "VEH_COLOR_ID", colors, exclude=("NA",))
+    return keep_top_values(kept, "VEH_LIC_STATE_ID", states, exclude=("NA",), basis=units)
+
 
+def speeding_fanout(units: DataFrame, charges: DataFrame, persons: DataFrame) -> DataFrame:
+    """How many rows the join of all three tables gives per make, colour and plate state.
 
-def _speeding_fanout(units: DataFrame, charges: DataFrame, persons: DataFrame,
-                     colors: int, states: int) -> DataFrame:
-    """Per unit key and make, how many rows the three-way join gives there."""
-    u = (color_state_units(units.select(*KEY, "VEH_MAKE_ID", "VEH_COLOR_ID", "VEH_LIC_STATE_ID"),
-                           colors, states)
-         .groupBy(*KEY, "VEH_MAKE_ID").agg(F.count(F.lit(1)).alias("__u")))
+    Filters on colours or states can then work on these few rows, instead of
+    moving every unit by its colour.
+    """
+    traits = ["VEH_MAKE_ID", "VEH_COLOR_ID", "VEH_LIC_STATE_ID"]
+    u = units.groupBy(*KEY, *traits).agg(F.count(F.lit(1)).alias("__u"))
     c = speeding_charges(charges).groupBy(*KEY).agg(F.count(F.lit(1)).alias("__c"))
     p = licensed_persons(persons).groupBy(*KEY).agg(F.count(F.lit(1)).alias("__p"))
-    joined = c.join(p, KEY, "inner").join(u, KEY, "inner")
-    return joined.select("VEH_MAKE_ID", (F.col("__u") * F.col("__c") * F.col("__p")).alias("rows"))
+    return c.join(p, KEY, "inner").join(u, KEY, "inner").groupBy(*traits).agg(
+        F.sum(F.col("__u") * F.col("__c") * F.col("__p")).alias("rows"))
+
+
+def among_top(counts: DataFrame, units: DataFrame, colors: int, states: int) -> DataFrame:
+    """The ``counts`` of the top colours and plate states over all units."""
+    top_colors = top_values(units, "VEH_COLOR_ID", colors, exclude=("NA",))
+    top_states = top_values(units, "VEH_LIC_STATE_ID", states, exclude=("NA",))
+    return (counts.join(top_colors, "VEH_COLOR_ID", "left_semi")
+            .join(top_states, "VEH_LIC_STATE_ID", "left_semi"))
 
 
 def speeding_make_top5(units: DataFrame, charges: DataFrame, persons: DataFrame, k: int = 5,
@@ -261,7 +269,7 @@ def speeding_make_top5(units: DataFrame, charges: DataFrame, persons: DataFrame,
     and two licensed persons counts four times; person number is not part of
     the key.
     """
-    fanout = _speeding_fanout(units, charges, persons, colors, states)
+    fanout = among_top(speeding_fanout(units, charges, persons), units, colors, states)
     counts = fanout.groupBy("VEH_MAKE_ID").agg(F.sum("rows").alias("VEH_MAKE_ID_COUNT"))
     return top_ranks(counts, "VEH_MAKE_ID_COUNT", k, "RANK")
 
@@ -291,13 +299,17 @@ def speeding_stage_counts(units: DataFrame, charges: DataFrame, persons: DataFra
         return df.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(stage).alias("stage"), "row_count")
 
-    joined = (_speeding_fanout(units, charges, persons, colors, states)
-              .agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("row_count"))
-              .select(F.lit("joined_rows").alias("stage"), "row_count"))
+    def summed(stage: str, counts: DataFrame) -> DataFrame:
+        kept = among_top(counts, units, colors, states)
+        return kept.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("row_count")
+                        ).select(F.lit(stage).alias("stage"), "row_count")
+
+    unit_rows = units.groupBy("VEH_COLOR_ID", "VEH_LIC_STATE_ID").agg(
+        F.count(F.lit(1)).alias("rows"))
     return (counted("speeding_charges", speeding_charges(charges))
             .unionByName(counted("licensed_persons", licensed_persons(persons)))
-            .unionByName(counted("color_state_units", color_state_units(units, colors, states)))
-            .unionByName(joined))
+            .unionByName(summed("color_state_units", unit_rows))
+            .unionByName(summed("joined_rows", speeding_fanout(units, charges, persons))))
 
 
 SPEEDING_STAGE_COUNTS_SQL = """

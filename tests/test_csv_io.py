@@ -154,3 +154,13 @@ def test_multi_line_values_need_the_option(spark):
     rows = scan_csv(spark, path, types=TABLE_TYPES["crashes"], multiLine="true").collect()
     assert [(r[0], r[1]) for r in sorted(rows)] == [(1, "UNIT 1 STOPPED.\nUNIT 2 DID NOT"),
                                                     (2, "CLEAR")]
+
+
+def test_ingest_keeps_values_with_line_breaks(spark):
+    # Made-up damage notes, one of which runs over three lines.
+    path = write_text(f"{scratch()}/damages.csv", 'CRASH_ID,DAMAGED_PROPERTY\n1,"FENCE\n\n2,OWNER"\n2,NONE\n')
+    out = f"{scratch()}/typed"
+    assert [tuple(r) for r in ingest_tables(spark, {"damages": path}, out).collect()] \
+        == [("damages", 2, 2)]
+    assert bag(spark.read.parquet(f"{out}/damages").collect()) == bag(
+        [(1, "FENCE\n\n2,OWNER"), (2, "NONE")])

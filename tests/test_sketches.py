@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from crashlens import jobs
+from crashlens.operators.sketches import stratified_sample
+from tests.conftest import bag
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
@@ -67,3 +69,20 @@ def test_stratified_sample_bounds_and_determinism(spark, sf001):
         n = persons.where(cond).count()
         k = sample.where(cond).count()
         assert abs(k - n * p) <= 4 * math.sqrt(n * p * (1 - p)) + 1
+
+
+def test_sample_does_not_depend_on_the_split(spark, sf001):
+    persons = spark.read.parquet(f"{sf001}/persons.parquet")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    samples = []
+    for size in (before, "20000"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        samples.append(bag(jobs.stratified_person_sample(spark, sf001).collect()))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert samples[0] == samples[1]
+    # Rows without a file are told apart by content and copy.
+    made = spark.createDataFrame([("NOT INJURED",)] * 4000, "PRSN_INJRY_SEV_ID string")
+    kept = [stratified_sample(made.repartition(n), F.col("PRSN_INJRY_SEV_ID"), {}, 0.25).count()
+            for n in (2, 7)]
+    assert kept[0] == kept[1] and 890 < kept[0] < 1110
+    assert persons.count() > sum(samples[0].values()) > 0

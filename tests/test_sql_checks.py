@@ -10,7 +10,9 @@ import duckdb
 import pytest
 
 from crashlens import jobs
-from crashlens.plans import batch, blocks, estimates, narratives, quality, questions, reports, trends
+from crashlens.plans import (
+    amendments, batch, blocks, estimates, narratives, patterns, publication, quality, questions,
+    reports, sites, trends)
 from crashlens.sources import tables
 from tests.conftest import bag
 
@@ -95,6 +97,12 @@ for _name in ("duplicate_row_audit", "unit_key_validation", "orphan_row_quaranti
               "code_value_validation", "death_count_reconciliation", "citation_reuse_audit",
               "vin_check_quarantine"):
     CASES[_name] = (getattr(jobs, _name), getattr(quality, _name.upper() + "_SQL"))
+for _plans, _name in ((sites, "crash_site_history"), (patterns, "fatal_circumstance_patterns"),
+                      (amendments, "crash_amendment_log"), (publication, "person_public_release"),
+                      (publication, "crash_summary_table"), (questions, "charged_motorcycle_units"),
+                      (questions, "charged_driver_speeding_makes"),
+                      (questions, "night_crash_share_by_age")):
+    CASES[_name] = (getattr(jobs, _name), getattr(_plans, _name.upper() + "_SQL"))
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
