@@ -55,8 +55,13 @@ class ItemIndex:
         split = split_words(pc.utf8_lower(pa.array([text for _, text in items], pa.string())))
         self.ids, self.sizes, self.shingles, self.prints = [], [], [], []
         places = defaultdict(list)
+        # Items shorter than a shingle are one shingle of their own length.
+        self.short: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
         for (item, _), a, b in zip(items, split.first[:-1], split.first[1:]):
             if b - a < words:
+                if b > a:
+                    own = window_hashes(split.hash[a:b], int(b - a))
+                    self.short[int(b - a)][int(own[0])].append(item)
                 continue
             own = window_hashes(split.hash[a:b], words)
             for at, shingle in enumerate(own.tolist()):
@@ -83,6 +88,17 @@ class ItemIndex:
     def search(self, texts: pa.Array, similarity: float) -> Iterator[tuple]:
         """``(row, item_id, start, words, similarity)`` for each place that resembles an item."""
         split = split_words(pc.utf8_lower(texts))
+        for size, items in self.short.items():
+            own = window_hashes(split.hash, size)
+            hits = np.flatnonzero(np.isin(own, np.array(list(items), np.uint64))
+                                  & window_starts(split.first, size))
+            rows = np.searchsorted(split.first, hits, "right") - 1
+            seen = set()
+            for row, at, shingle in zip(rows.tolist(), hits.tolist(), own[hits].tolist()):
+                if (row, shingle) not in seen:
+                    seen.add((row, shingle))
+                    for item in items[shingle]:
+                        yield row, item, at - int(split.first[row]), size, 1.0
         shingles = window_hashes(split.hash, self.words)
         if not len(self.known) or not len(shingles):
             return
@@ -128,8 +144,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, shingle_words: i
     place), ``n_words`` and ``similarity`` of the best place for each pair of
     document and item. Letters are compared without case.
 
-    NULL, empty and short texts (under ``shingle_words`` words) match nothing,
-    on either side. Repeated rows are found under the same ids once.
+    An item with fewer than ``shingle_words`` words is found where all of its words
+    occur in order. NULL and empty texts match nothing, on either side. Repeated
+    rows are found under the same ids once.
     """
     spark = docs.sparkSession
     schema = "doc_id long, item_id long, start long, n_words long, similarity double"

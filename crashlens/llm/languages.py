@@ -5,7 +5,9 @@ trigrams learns each bit, that is, to tell one set of languages from the rest.
 A text belongs to the language whose codeword loses least against the
 classifiers' outputs, where each bit counts by how well its classifier did in
 training; a bit that fails is outvoted by the others. If the second-best
-codeword is nearly as good, the result is flagged as ambiguous.
+codeword is nearly as good, the result is flagged as ambiguous. A text that fits
+every codeword and every language's mean trigram shares worse than nearly all training
+texts of its length is like none of the languages.
 """
 
 from __future__ import annotations
@@ -28,6 +30,14 @@ UNDETERMINED = "und"
 FEATURES = 2048
 #: Training texts per language at most.
 SAMPLE = 1000
+#: Texts are compared with training texts of their length, in classes that double up to this one.
+LENGTHS = 16
+#: Shorter texts (in bytes) are never taken for texts in no language.
+TELLING = 128
+#: Share of training texts that may lie beyond either limit, since some are junk themselves.
+OUTLIERS = 0.005
+#: Such a text is at most this share as like a language as the limit.
+MARGIN = 0.95
 #: A result is ambiguous if the best language's share is below this.
 CLEAR = 0.6
 
@@ -77,17 +87,42 @@ class LanguageModel:
     weights: np.ndarray
     bias: np.ndarray
     trust: np.ndarray
+    means: np.ndarray
+    #: Highest loss and lowest likeness of most training texts in each length class.
+    limits: np.ndarray | None = None
+
+    def losses(self, features: np.ndarray) -> np.ndarray:
+        """What each language's codeword loses against the classifiers."""
+        out = features @ self.weights + self.bias
+        return np.stack([np.logaddexp(0, -code * out) @ self.trust for code in self.codes], axis=1)
 
     def shares(self, features: np.ndarray) -> np.ndarray:
         """How well each language's codeword fits, as shares that add up to 1."""
-        out = features @ self.weights + self.bias
-        loss = np.stack([np.logaddexp(0, -code * out) @ self.trust for code in self.codes], axis=1)
+        loss = self.losses(features)
         fit = np.exp(loss.min(axis=1, keepdims=True) - loss)
         return fit / fit.sum(axis=1, keepdims=True)
 
+    def distance(self, features: np.ndarray) -> np.ndarray:
+        """Loss of the best codeword, and likeness to the nearest mean, of every text."""
+        return np.stack([self.losses(features).min(axis=1), (features @ self.means.T).max(axis=1)])
+
+    def unlike(self, features: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Whether texts of so many bytes are further from all languages than training texts."""
+        loss, likeness = self.distance(features)
+        most, least = self.limits[:, length_class(sizes)]
+        return (sizes >= TELLING) & (loss > most) & (likeness < MARGIN * least)
+
 
-def fit_languages(features: np.ndarray, labels: list[str], rounds: int = 120) -> LanguageModel:
-    """Logistic bit classifiers, fitted together by accelerated gradient steps."""
+def length_class(sizes: np.ndarray) -> np.ndarray:
+    return np.minimum(np.log2(np.maximum(sizes, 1)).astype(np.int64), LENGTHS)
+
+
+def fit_languages(features: np.ndarray, labels: list[str], sizes: np.ndarray, rounds: int = 120
+                  ) -> LanguageModel:
+    """Logistic bit classifiers, fitted together by accelerated gradient steps.
+
+    ``sizes`` are the texts' numbers of bytes.
+    """
     languages = sorted(set(labels))
     codes = codewords(len(languages))
     own = np.searchsorted(languages, labels)
@@ -106,8 +141,16 @@ def fit_languages(features: np.ndarray, labels: list[str], rounds: int = 120) ->
         weights, bias = new, new_bias
     right = (np.sign(features @ weights + bias) == target) * weight
     trust = np.maximum(2 * right.sum(axis=0) - 1, 0.01)
-    return LanguageModel(languages, codes, weights, bias,
-                         (trust / trust.mean()).astype(np.float32))
+    means = np.stack([features[own == k].mean(axis=0) for k in range(len(languages))])
+    model = LanguageModel(languages, codes, weights, bias, (trust / trust.mean()).astype(np.float32),
+                          means / np.maximum(np.linalg.norm(means, axis=1, keepdims=True), 1e-9))
+    loss, likeness = model.distance(features)
+    # Shorter texts lie further off, so those of the next shorter class set the limits too.
+    near = [length_class(sizes) >= k - 1 for k in range(LENGTHS + 1)]
+    near = [n if n.any() else np.full(len(n), True) for n in near]
+    model.limits = np.array([[np.quantile(loss[n], 1 - OUTLIERS) for n in near],
+                             [np.quantile(likeness[n], OUTLIERS) for n in near]])
+    return model
 
 
 def learn_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel | None:
@@ -125,25 +168,28 @@ def learn_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel
                 found = trigram_shares(part["text"]).astype(np.float16)
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"].cast(pa.int64()), part["lang"],
+                     pc.binary_length(part["text"]).cast(pa.int64()),
                      pa.array([x.tobytes() for x in found], pa.binary())],
-                    names=["doc_id", "lang", "x"])
+                    names=["doc_id", "lang", "size", "x"])
 
-    rows = chosen.mapInArrow(features, "doc_id long, lang string, x binary").toArrow()
+    rows = chosen.mapInArrow(features, "doc_id long, lang string, size long, x binary").toArrow()
     if not rows.num_rows:
         return None
     rows = rows.sort_by([("doc_id", "ascending"), ("lang", "ascending")])
     found = np.frombuffer(b"".join(rows["x"].to_pylist()), np.float16).reshape(-1, FEATURES)
-    return fit_languages(found.astype(np.float32), rows["lang"].to_pylist())
+    return fit_languages(found.astype(np.float32), rows["lang"].to_pylist(),
+                         rows["size"].to_numpy())
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """Adds ``lang_pred``, ``score`` (0 to 1) and ``ambiguous`` from the whole ``text``.
+    """Adds ``lang_pred``, ``score`` (0 to 1), ``ambiguous`` and ``unlike`` from the whole ``text``.
 
-    Texts that are NULL or have no letter are ``und`` with score 0, not
-    ambiguous; so is every text if there is no model. Columns of the added
-    names are replaced, all others are kept.
+    ``unlike`` marks texts that are like none of the learned languages; they
+    still get the nearest one. Texts that are NULL or have no letter are ``und`` with
+    score 0, neither ambiguous nor unlike; so is every text if there is no
+    model. Columns of the added names are replaced, all others are kept.
     """
-    docs = docs.drop("lang_pred", "score", "ambiguous")
+    docs = docs.drop("lang_pred", "score", "ambiguous", "unlike")
     names = docs.columns
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,16 +201,20 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
                 if model is None:
                     lettered[:] = False
                     best, score = np.zeros(len(texts), np.int64), np.zeros(len(texts))
+                    unlike = lettered
                 else:
-                    shares = model.shares(trigram_shares(texts)).astype(np.float64)
+                    features = trigram_shares(texts)
+                    shares = model.shares(features).astype(np.float64)
                     best, score = shares.argmax(axis=1), shares.max(axis=1)
+                    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+                    unlike = lettered & model.unlike(features, sizes)
                 found = [model.languages[k] if known else UNDETERMINED
                          for k, known in zip(best, lettered)]
                 yield pa.RecordBatch.from_arrays(
                     [part[n] for n in names]
                     + [pa.array(found, pa.string()), pa.array(np.where(lettered, score, 0.0)),
-                       pa.array(lettered & (score < CLEAR))],
-                    names=[*names, "lang_pred", "score", "ambiguous"])
+                       pa.array(lettered & (score < CLEAR)), pa.array(unlike)],
+                    names=[*names, "lang_pred", "score", "ambiguous", "unlike"])
 
     return docs.mapInArrow(predict, with_fields(
-        docs.schema, "lang_pred string, score double, ambiguous boolean"))
+        docs.schema, "lang_pred string, score double, ambiguous boolean, unlike boolean"))

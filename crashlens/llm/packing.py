@@ -25,8 +25,8 @@ from crashlens.llm.tokens import encoder
 from crashlens.llm.words import text_slices
 from crashlens.session import stored
 
-#: Parts in which the pieces of one length are numbered side by side.
-NUMBERING_PARTS = 64
+#: Pieces of one length that are numbered by one task, about.
+NUMBERED = 1 << 20
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int,
@@ -114,9 +114,14 @@ def plan_sequences(counts: dict[int, int], size: int) -> list[tuple[int, list[in
 def place_pieces(pieces: DataFrame, size: int) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to pieces with a ``length`` of 1 to ``size``.
 
-    Sequences have no gaps; their numbers start at 0. ``pieces`` needs a stable
-    order by ``doc_id`` and ``piece``, so it should be a stored table.
+    Sequences have no gaps. Full pieces, the bulk of long texts, are sequences
+    of their own with negative numbers and are not moved; the numbers of the others start at 0.
+    ``pieces`` needs a stable order, so it should be a stored table.
     """
+    full = pieces.where(F.col("length") == size).select(
+        "*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"),
+        F.lit(0).cast("long").alias("offset"))
+    pieces = pieces.where(F.col("length") < size)
     counts = dict(map(tuple, pieces.groupBy("length").count().collect()))
     starts: dict[int, int] = dict.fromkeys(counts, 0)
     slots, sequence = [], 0
@@ -129,15 +134,15 @@ def place_pieces(pieces: DataFrame, size: int) -> DataFrame:
         sequence += times
     first, sequences, offsets = np.array(sorted(slots) or [(0, 0, 0)], dtype=np.int64).T
 
-    part = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(NUMBERING_PARTS))
+    parts = 1 + max(counts.values(), default=0) // NUMBERED
+    part = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(parts))
     numbered = pieces.withColumn("__part", part)
     before = (numbered.groupBy("length", "__part").count().withColumn(
         "__before", F.sum("count").over(Window.partitionBy("length").orderBy("__part"))
         - F.col("count")).drop("count"))
     within = F.row_number().over(
         Window.partitionBy("length", "__part").orderBy("doc_id", "piece")) - 1
-    numbered = (numbered.withColumn("__within", within).join(F.broadcast(before),
-                                                            ["length", "__part"])
+    numbered = (numbered.withColumn("__within", within).join(before, ["length", "__part"])
                 .withColumn("__number", F.col("__within") + F.col("__before"))
                 .drop("__part", "__within", "__before"))
     names = pieces.columns
@@ -151,8 +156,8 @@ def place_pieces(pieces: DataFrame, size: int) -> DataFrame:
                                              pa.array(offsets[slot])],
                 names=[*names, "sequence_id", "offset"])
 
-    return numbered.mapInArrow(place, with_fields(
-        pieces.schema, "sequence_id long, offset long"))
+    return full.unionByName(numbered.mapInArrow(place, with_fields(
+        pieces.schema, "sequence_id long, offset long")))
 
 
 def pack_sequences(docs: DataFrame, tokenizer: str, size: int = 1024, end_id: int = 2,

@@ -56,14 +56,24 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
                    "label mark q rp rt ruby s samp small span strike strong sub sup time tt u var "
                    "wbr".split())
 #: Words in class, id or role attributes that mark what is not main text.
-NOISE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|banner|sponsor(?:ed)?|promo(?:tion)?|"
+_NOISE_WORDS = (
+    r"(?:ads?|adverts?|advertisement|advertising|banner|sponsor(?:ed)?|promo(?:tion)?|"
     r"nav|navbar|navigation|menu|breadcrumbs?|header|masthead|footer|sidebar|aside|complementary|"
     r"contentinfo|related|recommended|share|sharing|social|comments?|commentlist|respond|disqus|"
     r"replies|cookies?|consent|notice|alert|popup|modal|overlay|newsletter|subscribe|signup|login|"
-    r"search|pagination|pager|widget|toolbar|skip)(?=$|[\s_-]|\d)", re.I)
-
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    r"search|pagination|pager|widget|toolbar|skip)")
+NOISE_NAMES = re.compile(rf"(?:^|[\s_-]){_NOISE_WORDS}(?=$|[\s_-]|\d)", re.I)
+#: Ids are often made from headings, so all of their words must say so.
+NOISE_IDS = re.compile(
+    rf"(?:(?:{_NOISE_WORDS}|area|bar|block|bottom|box|container|form|left|links|list|posts|right|"
+    r"section|top|wrap|wrapper)[\s_-]*\d*[\s_-]*)+", re.I)
+#: Headers of the text itself rather than of the site.
+TEXT_HEADERS = re.compile(r"\b(?:article|chapter|content|entry|page|post|section|story)[_-]+header\b",
+                          re.I)
+#: Elements whose names say nothing about their part on the page.
+UNNAMED = frozenset("html body main article p h1 h2 h3 h4 h5 h6 blockquote pre table figure".split())
+
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
                     r"|<[!?][^>]*>|[^<]+|<", re.S)
 _NAMES = re.compile(r"\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?",
                     re.I)
@@ -91,8 +101,15 @@ def page_tokens(source: str) -> Iterator[tuple[str, str, str]]:
     with the page; comments and declarations are no tokens.
     """
     opened: list[tuple[str, str]] = []
-    at = 0
+    at, last_end = 0, source.rfind(">")
     while at < len(source):
+        if at > last_end and not source.startswith("<!--", at):
+            # No tag can end any more; looking for its end from every sign would take forever.
+            upto = source.find("<!--", at)
+            upto = len(source) if upto < 0 else upto
+            yield "text", opened[-1][1] if opened else "", source[at:upto]
+            at = upto
+            continue
         found = _TOKEN.match(source, at)
         at = found.end()
         name = (found[2] or "").lower()
@@ -154,9 +171,20 @@ def noise_names(path: str) -> tuple[str, ...] | None:
     for mark in marks.rstrip("]").split(" "):
         if mark.startswith("hidden") or mark == "aria-hidden=true":
             return None
-    names = re.sub(r"\b(class|id|role)=", " ", marks.rstrip("]"))
-    named = name not in {"html", "body", "main", "article"} and NOISE_NAMES.search(names)
-    return (*found, path) if named or name == "form" else found
+    return (*found, path) if name == "form" or named_like_noise(name, marks.rstrip("]")) else found
+
+
+def named_like_noise(name: str, marks: str) -> bool:
+    """Whether the class, role or id of an element says that it is no main text."""
+    if name in UNNAMED or name in INLINE:
+        return False
+    values = dict.fromkeys(("class", "role", "id"), "")
+    for kind, value in re.findall(r"\b(class|role|id)=(.*?)(?= (?:class|role|id|hidden|aria-hidden)\b|$)",
+                                  marks):
+        values[kind] = value
+    classes = TEXT_HEADERS.sub(" ", values["class"])
+    return bool(NOISE_NAMES.search(f"{classes} {values['role']}")
+                or NOISE_NAMES.search(values["id"]) and NOISE_IDS.fullmatch(values["id"]))
 
 
 def is_noise(path: str, wrapper: str = "") -> bool:

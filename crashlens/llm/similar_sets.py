@@ -117,18 +117,21 @@ def _likely_pairs(percent: int, across: bool) -> Callable:
             maps = maps.reshape(len(tile), -1)
             ends = np.searchsorted(tile, tile, "right")
             found = []
+            starts = np.flatnonzero(np.append(True, tile[1:] != tile[:-1]))
+            mixed = np.minimum.reduceat(group, starts) < np.maximum.reduceat(group, starts)
+            mixed = np.repeat(mixed, np.diff(np.append(starts, len(tile))))
             paired = np.zeros(len(tile), dtype=bool)
-            for i in range(len(tile) - 1):
+            for i in np.flatnonzero(mixed).tolist():
                 most = i + 1 + int(np.searchsorted(size[i + 1:ends[i]], size[i] * 100 // percent,
                                                    "right"))
-                if most == i + 1:
+                # Bitmaps are read only where a link would tell something new.
+                other = group[i + 1:most] != group[i] if across else ~paired[i + 1:most]
+                other = np.flatnonzero(other) + i + 1
+                if not len(other):
                     continue
-                other = slice(i + 1, most)
                 differ = np.bitwise_count(maps[other] ^ maps[i]).sum(axis=1, dtype=np.int64)
                 both = size[i] + size[other]
-                fits = (both - differ) // 2 * (100 + percent) >= percent * both
-                fits &= group[other] != group[i] if across else ~paired[other]
-                hit = np.flatnonzero(fits) + i + 1
+                hit = other[(both - differ) // 2 * (100 + percent) >= percent * both]
                 paired[hit] = True
                 found += [(node[i], node[j]) if node[i] < node[j] else (node[j], node[i])
                           for j in hit]

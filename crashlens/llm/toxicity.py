@@ -6,14 +6,18 @@ thresholds split the weighted sum into grades. The expected grade of a text is
 the sum of the probabilities of passing each threshold.
 
 Features say whether a word, or a word beginning of a few bytes, occurs anywhere
-in the text. Only those whose frequency differs clearly between toxic and other
-training texts are used, so a long harmless text does not add up to a toxic one.
+in the text. Two kinds are used: common ones whose frequency differs clearly between toxic and
+other training texts, and rare ones that occur almost only in toxic texts, as
+many as chance does not explain. So a long harmless text does not add up to a
+toxic one. Copies among the training texts count once, as their other words would
+seem to go with toxicity.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +25,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from crashlens.llm.tables import balanced_sample, with_fields
-from crashlens.llm.words import mix, run_hashes, split_words, text_slices
+from crashlens.llm.words import mix, run_hashes, split_words, text_slices, window_hashes
 
 #: Bytes of the word beginnings used as features, beside whole words.
 BEGINNINGS = (4, 5, 6)
-#: Features kept, those with the clearest difference.
+#: Common features kept, those with the clearest difference.
 FEATURES = 200
+#: Rare features may be in this share of texts that are not toxic; so many of them may be chance.
+ELSEWHERE, CHANCE = 0.05, 0.05
+#: Words of the windows, and number of hashes, by which copies are recognised.
+COPY_WORDS, COPY_HASHES = 5, 4
 #: A feature needs this many training texts, and this many standard errors of difference.
 LEAST_TEXTS, LEAST_SCORE = 4, 8.0
 #: Training texts per label at most.
@@ -100,6 +108,51 @@ def fit_grades(present: np.ndarray, grades: np.ndarray,
     return weights, np.cumsum(np.append(gaps[0], np.exp(gaps[1:])))
 
 
+def first_copies(texts: pa.Array) -> np.ndarray:
+    """Mask of the texts that are no near copy of an earlier one.
+
+    Copies share most word windows, so one of a few smallest hashes is nearly always equal.
+    """
+    words = split_words(texts)
+    rng, seen = np.random.default_rng(3), [set() for _ in range(COPY_HASHES)]
+    factors = rng.integers(1, 1 << 63, COPY_HASHES, dtype=np.uint64) | np.uint64(1)
+    first = np.ones(len(texts), dtype=bool)
+    for i, (a, b) in enumerate(zip(words.first[:-1].tolist(), words.first[1:].tolist())):
+        if b > a:
+            own = window_hashes(words.hash[a:b], min(COPY_WORDS, b - a))
+            lowest = [int((own * f).min()) for f in factors]
+            first[i] = not any(h in known for h, known in zip(lowest, seen))
+            for h, known in zip(lowest, seen):
+                known.add(h)
+    return first
+
+
+def rarely_elsewhere(inside: np.ndarray, outside: np.ndarray, share: float) -> np.ndarray:
+    """Which features occur almost only in toxic texts, and more often than by chance.
+
+    ``inside`` and ``outside`` count toxic and other texts with the feature, and
+    ``share`` is how many texts are toxic. Chance makes as many features one-sided the other way, so
+    those tell how one-sided a feature must be for few to be chance.
+    """
+    tested = np.flatnonzero(inside + outside >= LEAST_TEXTS)
+
+    def chance(most: np.ndarray, few: np.ndarray, share: float) -> np.ndarray:
+        """How likely a feature falls on one side at least this clearly."""
+        pairs, which = np.unique(np.stack([most + few, few])[:, tested].astype(int), axis=1,
+                                 return_inverse=True)
+        tail = [sum(comb(n, j) * share ** (n - j) * (1 - share) ** j for j in range(k + 1))
+                if k <= ELSEWHERE * n and n < 1000 else 1.0 for n, k in pairs.T.tolist()]
+        return np.array(tail)[which.ravel()]
+
+    if not len(tested) or not 0 < share < 1:
+        return tested[:0]
+    toxic, other = chance(inside, outside, share), np.sort(chance(outside, inside, 1 - share))
+    bars = np.unique(toxic[toxic < 1])
+    by_chance = np.searchsorted(other, bars, "right") + 1
+    good = by_chance <= CHANCE * np.searchsorted(np.sort(toxic), bars, "right")
+    return tested[toxic <= bars[good].max()] if good.any() else tested[:0]
+
+
 def fit_toxicity(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     """Chooses the features and fits the model to labelled texts."""
     row, found = text_features(texts)
@@ -109,14 +162,16 @@ def fit_toxicity(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     fresh[1:] = (row[1:] != row[:-1]) | (found[1:] != found[:-1])
     row, found = row[fresh], found[fresh]
     features, which = np.unique(found, return_inverse=True)
-    inside = np.bincount(which, toxic[row], len(features))
-    outside = np.bincount(which, ~toxic[row], len(features))
-    n, m = toxic.sum(), (~toxic).sum()
+    once = first_copies(texts)
+    inside = np.bincount(which, (toxic & once)[row], len(features))
+    outside = np.bincount(which, (~toxic & once)[row], len(features))
+    n, m = (toxic & once).sum(), (~toxic & once).sum()
     share = (inside + outside) / (n + m)
     score = (inside / max(1, n) - outside / max(1, m)) / np.sqrt(
         np.maximum(share * (1 - share), 1e-9) * (1 / max(1, n) + 1 / max(1, m)))
     useful = np.flatnonzero((np.abs(score) >= LEAST_SCORE) & (inside + outside >= LEAST_TEXTS))
-    kept = np.sort(useful[np.argsort(-np.abs(score[useful]), kind="stable")[:FEATURES]])
+    common = useful[np.argsort(-np.abs(score[useful]), kind="stable")[:FEATURES]]
+    kept = np.union1d(common, rarely_elsewhere(inside, outside, n / max(1, n + m)))
     place = np.full(len(features), -1)
     place[kept] = np.arange(len(kept))
     known = place[which] >= 0

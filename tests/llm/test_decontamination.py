@@ -64,6 +64,7 @@ def test_odd_tables(spark):
     items = spark.createDataFrame([(1, None), (2, ""), (3, "a b c"), (4, "a b c d e f"),
                                    (4, "a b c d e f"), (None, "a b c d e f")],
                                   "item_id int, text string")
-    assert [tuple(r) for r in find_benchmark_items(docs, items).collect()] == [(4, 4, 1, 6, 1.0)]
+    assert sorted(map(tuple, find_benchmark_items(docs, items).collect())) == [
+        (3, 3, 0, 3, 1.0), (4, 3, 1, 3, 1.0), (4, 4, 1, 6, 1.0)]
     assert find_benchmark_items(docs.limit(0), items).collect() == []
     assert find_benchmark_items(docs, items.limit(0)).collect() == []

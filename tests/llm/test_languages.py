@@ -36,3 +36,18 @@ def test_odd_texts(spark):
     assert learn_languages(docs.limit(0)) is None
     assert {r.lang_pred for r in identify_languages(docs, None).collect()} == {"und"}
     assert identify_languages(docs.limit(0), None).collect() == []
+
+
+def test_texts_like_no_language(spark, sf001):
+    """Random letters are told from held-out texts, which stay."""
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    rng = np.random.default_rng(4)
+    noise = [(-1 - i, " ".join("".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), rng.integers(2, 9)))
+                               for _ in range(200)), None) for i in range(40)]
+    rows = docs.where(held_out).unionByName(spark.createDataFrame(noise, docs.schema))
+    got = identify_languages(rows, learn_languages(docs.where(~held_out))).toPandas()
+    assert got.unlike[got.doc_id < 0].mean() > 0.8
+    # A held-out text may be junk too: one word over and over.
+    wrong = got.text[got.unlike & (got.doc_id >= 0)]
+    assert len(wrong) < 5 and all(len(set(text.split())) < 5 for text in wrong)

@@ -56,3 +56,24 @@ def test_odd_pages(spark):
                    (6, "")]
     assert extract_pages(frame.limit(0)).collect() == []
     assert page_text("<p>&lt;b&gt; &#233;</p>") == "<b> é"
+
+
+def test_article_text_with_noisy_names_stays(spark):
+    """Ids made from headings, and classes of the text's own parts, remove nothing."""
+    story = "A long story about something. " * 10
+    page = """<html><body><div id=search>Find</div><h1 class="page-header">Title {n}</h1><article>
+<div class="article-header"><h1>Story {n}</h1></div><h2 id="search">Search</h2><p>{story}
+<section id="related-work"><h2 id="social-effects">Social effects</h2><p class="has-share-price">Cheap {n}
+</section><div class="related-posts">More</div></article></body></html>"""
+    rows = [(n, f"http://h/{n}", page.format(n=n, story=story)) for n in range(5)]
+    got = {r.page_id: r.text for r in extract_pages(spark.createDataFrame(
+        rows, "page_id int, url string, html string")).collect()}
+    assert got == {n: f"Story {n}\nSearch\n{story.strip()}\nSocial effects\nCheap {n}"
+                   for n in range(5)}
+    bare = "<body><div class=nav>Home</div><h1 class='page-header'>Title</h1><p>Text</p></body>"
+    assert page_text(bare) == "Title\nText"
+
+
+def test_tags_that_never_end_take_no_time():
+    assert page_text("<p>x " + "<a " * 400_000).startswith("x <a <a")
+    assert page_text("<p>x</p>" + "<a href='" * 100_001 + ">").startswith("x")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from crashlens.llm.quality import CHUNK, WIDTH, chunks, learn_quality, score_quality
-from crashlens.llm.toxicity import fit_grades, grade_toxicity, learn_toxicity
+from crashlens.llm.toxicity import (
+    first_copies, fit_grades, fit_toxicity, grade_toxicity, learn_toxicity)
 
 ODD = [(1, None), (2, ""), (3, " "), (4, "x"), (4, "x"), (5, "word " * 50000)]
 
@@ -43,6 +46,30 @@ def test_held_out_documents(spark, data_root):
     assert means[1] > means[0] + 0.5
 
 
+def test_rare_toxic_words():
+    """200 toxic words, each in one of 200 toxic texts; made-up syllables, not real words."""
+    rng = random.Random(2)
+    usual = [f"{a}{b}{i:x}{c}" for i, (a, b, c) in enumerate(
+        rng.choices("bcdfgklmnprst", k=3) for _ in range(3000))]
+    toxic = ["".join(rng.choices("abcdefghijklmnoprstuvwz", k=7)) for _ in range(200)]
+    texts = []
+    for i in range(6000):
+        words = rng.choices(usual, [1 / (k + 5) for k in range(3000)], k=rng.randrange(20, 80))
+        texts.append(" ".join(words + [rng.choice(toxic)] * (i % 2)))
+    label = np.arange(6000) % 2 == 1
+    model = fit_toxicity(pa.array(texts[:4000]), label[:4000])
+    found = (model.passed(pa.array(texts[4000:])) >= 0.5).any(axis=1)
+    assert found[label[4000:]].mean() > 0.8 and found[~label[4000:]].mean() < 0.05
+
+
+def test_near_copies_are_recognised():
+    rng = random.Random(7)
+    base = [f"w{rng.randrange(900)}" for _ in range(200)]
+    copies = [" ".join(base[:k] + ["changed"] + base[k:]) for k in range(0, 200, 20)]
+    texts = [" ".join(base), None, *copies, "a b", "", "a b", " ".join(reversed(base))]
+    assert np.flatnonzero(first_copies(pa.array(texts))).tolist() == [0, 1, 12, 13, 15]
+
+
 def test_odd_texts(spark):
     docs = spark.createDataFrame(ODD, "doc_id int, text string")
     labelled = docs.withColumn("toxic", F.col("doc_id") % 2).withColumn("quality", F.lit(None))

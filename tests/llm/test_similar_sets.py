@@ -44,7 +44,8 @@ def invented_rows(seed):
                 w[rng.randrange(len(w))] = rng.choice(["X", "y", "Ünd"])
             rows.append((len(rows) * 31 % 1009, " ".join(w).upper() if rng.random() < 0.2
                          else "\n".join(w)))
-    return rows + [(2000, None), (2001, ""), (2002, " \t"), (2003, "a B c"), (2004, "A b C")]
+    return rows + [(2000, None), (2001, ""), (2002, " \t"), (2003, "a B c"), (2004, "A b C"),
+                   (2005, "b"), (2006, "a\0"), (2007, "a"), (2008, "abcdefgh\0"), (2009, "abcdefgh")]
 
 
 @pytest.mark.parametrize("size, percent", [(4, 85), (5, 80)])

@@ -59,6 +59,12 @@ def test_matches_brute_force(spark):
             == brute_force(rows, size)
 
 
+def test_words_that_end_in_nul_differ(spark):
+    rows = [(i, " ".join([end] * 13)) for i, end in enumerate(("b", "a\0", "a", "a\0\0", "c\0"))]
+    got = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.n_removed for r in got.collect()} == {0}
+
+
 def test_odd_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, keys string")
     assert remove_repeated_passages(empty).collect() == []
