@@ -19,15 +19,20 @@ from crashlens.llm.similar_sets import similar_groups
 from crashlens.llm.substrings import remove_repeated_passages
 from crashlens.session import stored
 
+#: Shorter benchmark items occur in harmless texts by chance.
+LEAST_WORDS = 5
+
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents without a language: no text, or not one letter in it.
+    """Drops documents in no language: without a letter, or unlike every recorded language.
 
     The others get their predicted language in ``lang`` where none is recorded.
+    If no document has one, all that hold a letter stay as they are.
     """
     found = identify_languages(docs, learn_languages(docs))
-    return (found.where(F.col("lang_pred") != UNDETERMINED)
-            .withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns))
+    predicted = F.nullif(F.col("lang_pred"), F.lit(UNDETERMINED))
+    return (found.where(F.col("text").rlike(r"\p{L}") & ~F.col("unlike"))
+            .withColumn("lang", F.coalesce("lang", predicted)).select(docs.columns))
 
 
 def one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -50,10 +55,17 @@ def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents that contain an item of the benchmark table."""
+    """Drops documents that contain an item of the benchmark table.
+
+    A few words that happen to be an item prove nothing inside a longer text, so
+    items under ``LEAST_WORDS`` words only count as the whole document.
+    """
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    leaks = find_benchmark_items(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    items = find_benchmark_items(docs, benchmark)
+    leaks = items.where(F.col("n_words") >= LEAST_WORDS).select("doc_id").distinct()
+    whole = (items.where(F.col("n_words") < LEAST_WORDS).join(docs.select("doc_id", "text"), "doc_id")
+             .where(F.size(F.split(F.trim("text"), r"\s+")) == F.col("n_words")).select("doc_id"))
+    return docs.join(leaks.union(whole), "doc_id", "left_anti").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
