@@ -135,6 +135,8 @@ def shared_group_pagerank(membership: DataFrame, nodes: DataFrame, member: str,
             delta = new.agg(F.sum(F.abs(F.col("r") - F.col("old")))).first()[0] or 0.0
             if delta + iso_change < tol:
                 break
+    else:
+        raise RuntimeError(f"scores still change by {delta + iso_change} after {max_iterations} rounds")
     scored = all_nodes.join(ranks.select("m", "r"), "m", "left").select(
         "m", F.coalesce(F.col("r"), F.lit(r_iso)).alias("r"))
     return scored.select(F.col("m").alias(member), F.col("r").alias("score"))
