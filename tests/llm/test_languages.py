@@ -48,6 +48,6 @@ def test_texts_like_no_language(spark, sf001):
     rows = docs.where(held_out).unionByName(spark.createDataFrame(noise, docs.schema))
     got = identify_languages(rows, learn_languages(docs.where(~held_out))).toPandas()
     assert got.unlike[got.doc_id < 0].mean() > 0.8
-    # A held-out text may be junk too: mostly one word, over and over.
+    # A held-out text may be junk too: a few words, each over and over.
     wrong = [text.split() for text in got.text[got.unlike & (got.doc_id >= 0)]]
-    assert len(wrong) < 5 and all(2 * max(map(w.count, w)) > len(w) for w in wrong)
+    assert len(wrong) < 5 and all(len(set(w)) < len(w) / 10 for w in wrong)
