@@ -17,11 +17,11 @@ from pyspark.sql import types as T
 
 from crashlens.operators.versions import append_reduced, latest_versions, read_reduced
 from crashlens.plans import (
-    amendments, blocks, estimates, models, narratives, networks, odds, patterns, publication,
-    quality, questions, reports, sites, trends)
+    amendments, blocks, comparisons, editions, estimates, models, narratives, networks, odds,
+    patterns, publication, quality, questions, reports, sites, tiles, trends, vehicles)
 from crashlens.plans.batch import REPORTS, run_reports
 from crashlens.schema import RECORD_TABLES, REPORT_TABLES
-from crashlens.session import fresh_dir
+from crashlens.session import fresh_dir, stored
 from crashlens.sources.csv import export_table, scan_csv, write_report
 from crashlens.sources.ingest import read_typed_csv
 from crashlens.sources.tables import CrashTables, load_tables, table_row_counts
@@ -562,3 +562,34 @@ def crash_summary_table(spark: SparkSession, data_dir: str) -> DataFrame:
     publication.crash_summary_table(t.crashes, t.units, t.persons, t.charges,
                                     t.damages).write.parquet(folder)
     return spark.read.parquet(folder)
+
+
+def crash_map_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the tile table for the map, sorted so that a view reads few blocks, and reads it back."""
+    found = tiles.crash_map_tiles(open_tables(spark, data_dir).crashes)
+    return stored(found.sortWithinPartitions("zoom", "tile_x", "tile_y"), "map_tiles")
+
+
+def vehicle_master_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the master table of vehicles and reads it back."""
+    t = open_tables(spark, data_dir)
+    return stored(vehicles.vehicle_master_records(t.units, t.crashes), "vehicle_master")
+
+
+# Comparisons ------------------------------------------------------------------
+
+def county_death_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = open_tables(spark, data_dir)
+    return comparisons.county_death_ratio(t.persons, t.crashes)
+
+
+def crash_count_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return comparisons.crash_count_nowcast(open_tables(spark, data_dir).crashes)
+
+
+def report_edition_changes(spark: SparkSession, data_dir: str,
+                           cutoff: str = "2023-07-01 00:00:00") -> DataFrame:
+    """Changes of the reports since ``cutoff``; the records known by then are stored once for all."""
+    new = load_tables(spark, table_paths(data_dir, tuple(editions.REPORT_COLUMNS)), fmt="parquet")
+    old = editions.records_as_of(new, open_tables(spark, data_dir).crashes, cutoff)
+    return editions.report_edition_changes({n: stored(df, "edition") for n, df in old.items()}, new)

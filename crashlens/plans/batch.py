@@ -83,7 +83,7 @@ def run_reports(tables: Mapping[str, DataFrame], destinations: Mapping[str, str]
     return written_row_counts(spark, destinations, names)
 
 
-_REPORT_SQL = {
+REPORT_SQL = {
     "analysis1": reports.MALE_FATAL_CRASH_COUNT_SQL,
     "analysis2": reports.MOTORCYCLE_UNIT_COUNT_SQL,
     "analysis3": reports.FEMALE_LICENSE_STATE_LEADERS_SQL,
@@ -98,7 +98,7 @@ _REPORT_SQL = {
 def report_row_counts_sql(names: Sequence[str]) -> str:
     """SQL giving ``(report, row_count)`` for the named reports."""
     return " UNION ALL ".join(
-        f"SELECT '{n}' AS report, count(*) AS row_count FROM ({_REPORT_SQL[n]})" for n in names)
+        f"SELECT '{n}' AS report, count(*) AS row_count FROM ({REPORT_SQL[n]})" for n in names)
 
 
 REPORT_BATCH_RUN_SQL = report_row_counts_sql(list(REPORTS))

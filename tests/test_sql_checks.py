@@ -11,8 +11,8 @@ import pytest
 
 from crashlens import jobs
 from crashlens.plans import (
-    amendments, batch, blocks, estimates, narratives, patterns, publication, quality, questions,
-    reports, sites, trends)
+    amendments, batch, blocks, comparisons, editions, estimates, narratives, patterns, publication,
+    quality, questions, reports, sites, tiles, trends, vehicles)
 from crashlens.sources import tables
 from tests.conftest import bag
 
@@ -101,7 +101,10 @@ for _plans, _name in ((sites, "crash_site_history"), (patterns, "fatal_circumsta
                       (amendments, "crash_amendment_log"), (publication, "person_public_release"),
                       (publication, "crash_summary_table"), (questions, "charged_motorcycle_units"),
                       (questions, "charged_driver_speeding_makes"),
-                      (questions, "night_crash_share_by_age")):
+                      (questions, "night_crash_share_by_age"),
+                      (comparisons, "county_death_ratio"), (comparisons, "crash_count_nowcast"),
+                      (tiles, "crash_map_tiles"), (editions, "report_edition_changes"),
+                      (vehicles, "vehicle_master_records")):
     CASES[_name] = (getattr(jobs, _name), getattr(_plans, _name.upper() + "_SQL"))
 
 
