@@ -20,7 +20,7 @@ from crashlens.plans import (
     amendments, blocks, comparisons, editions, estimates, models, narratives, networks, odds,
     patterns, publication, quality, questions, reports, sites, tiles, trends, vehicles)
 from crashlens.plans.batch import REPORTS, run_reports
-from crashlens.schema import RECORD_TABLES, REPORT_TABLES
+from crashlens.schema import RECORD_TABLES, REPORT_TABLES, VERSION_KEY
 from crashlens.session import fresh_dir, stored
 from crashlens.sources.csv import export_table, scan_csv, write_report
 from crashlens.sources.ingest import read_typed_csv
@@ -290,7 +290,9 @@ def casualty_rollup_state_make(spark: SparkSession, data_dir: str) -> DataFrame:
 # Data quality ---------------------------------------------------------------
 
 def duplicate_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.duplicate_row_audit(open_tables(spark, data_dir), RECORD_TABLES)
+    """Repeated rows per table; rows of one report version are copies of each other."""
+    return quality.duplicate_row_audit(open_tables(spark, data_dir), RECORD_TABLES,
+                                       keys={"crashes": VERSION_KEY})
 
 
 def unit_key_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -319,13 +321,15 @@ def orphan_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def code_value_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarises unlisted coded values; the offending rows are written for review."""
+    """Writes the rows with unlisted coded values for review, and summarises what was written."""
     t = open_tables(spark, data_dir)
-    out = fresh_dir(spark, "code_review")
+    counts = []
     for name in ("units", "persons"):
         fields = quality.coded_fields(t.codebook, t[name])
-        quality.invalid_code_rows(t[name], t.codebook, fields).write.parquet(f"{out}/{name}")
-    return quality.code_value_validation(t.units, t.persons, t.codebook)
+        flagged = stored(quality.invalid_code_rows(t[name], t.codebook, fields), "code_review")
+        counts.append(quality.invalid_code_counts(flagged, fields))
+    return (counts[0].unionByName(counts[1]).groupBy("field_name", "code_value")
+            .agg(F.sum("row_count").alias("row_count")))
 
 
 def death_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 Each current narrative is read whole: it is upper-cased and split into words
 at every character that is not a letter or digit, and a keyword counts when
 it is one of the words (a whole-word match, so ``DEER`` does not match
-``DEERFIELD``). All keywords are tested in one aggregation pass; the word
-arrays never leave their rows.
+``DEERFIELD``). Narratives never leave the scan: what moves to find each crash's
+latest version are the keywords found in them.
 """
 
 from __future__ import annotations
@@ -33,9 +33,10 @@ def narrative_words(col: str = "INVESTIGATOR_NARRATIVE") -> F.Column:
 
 def narrative_keyword_counts(crashes: DataFrame, keywords: Sequence[str] = KEYWORDS) -> DataFrame:
     """Per keyword: current crashes whose narrative mentions it, fatal ones, and their share."""
-    cur = latest_versions(crashes, cols=["INVESTIGATOR_NARRATIVE", "CRASH_SEV_ID"])
-    words = cur.select(narrative_words().alias("__w"),
-                       (F.col("CRASH_SEV_ID") == FATAL_SEVERITY).alias("__fatal"))
+    found = F.array_intersect(narrative_words(), F.array(*[F.lit(kw) for kw in keywords]))
+    words = latest_versions(crashes.select(
+        "CRASH_ID", "RPT_SEQ_NBR", found.alias("__w"),
+        (F.col("CRASH_SEV_ID") == FATAL_SEVERITY).alias("__fatal")))
     aggs = []
     for i, kw in enumerate(keywords):
         hit = F.coalesce(F.array_contains("__w", kw), F.lit(False))

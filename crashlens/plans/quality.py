@@ -23,11 +23,17 @@ def row_multiplicity(df: DataFrame, name: str = "__copies") -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(name))
 
 
-def duplicate_row_audit(tables: Mapping[str, DataFrame], names: Sequence[str]) -> DataFrame:
-    """Per table: rows and distinct rows; their difference is the surplus repeats."""
+def duplicate_row_audit(tables: Mapping[str, DataFrame], names: Sequence[str],
+                        keys: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+    """Per table: rows and distinct rows; their difference is the surplus repeats.
+
+    ``keys`` names the columns of a table that tell its rows apart, so that
+    long texts beside them are not compared; other tables compare whole rows.
+    """
     parts = []
     for name in names:
-        m = row_multiplicity(tables[name])
+        columns = (keys or {}).get(name, tables[name].columns)
+        m = row_multiplicity(tables[name].select(*columns))
         parts.append(m.agg(F.coalesce(F.sum("__copies"), F.lit(0)).cast("bigint").alias("row_count"),
                            F.count(F.lit(1)).alias("distinct_row_count"))
                      .select(F.lit(name.lower()).alias("table_name"), "row_count",
@@ -136,14 +142,6 @@ def coded_fields(codebook: DataFrame, table: DataFrame) -> list[str]:
     return [c for c in table.columns if c in names]
 
 
-def _coded_values(df: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """One (field_name, code_value) row per non-NULL coded value of ``df``."""
-    pairs = F.array(*[F.struct(F.lit(f).alias("field_name"),
-                               F.col(f).cast("string").alias("code_value")) for f in fields])
-    return df.select(F.explode(pairs).alias("__p")).select("__p.*").where(
-        F.col("code_value").isNotNull())
-
-
 def invalid_code_rows(df: DataFrame, codebook: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Rows of ``df`` holding a value the dictionary does not list, flagged for review.
 
@@ -160,21 +158,18 @@ def invalid_code_rows(df: DataFrame, codebook: DataFrame, fields: Sequence[str])
         out = out.join(codes, F.col(f).cast("string") == F.col(f"__code{i}"), "left")
         flags.append(F.when(F.col(f).isNotNull() & F.col(f"__ok{i}").isNull(), F.lit(f)))
         out = out.drop(f"__code{i}")
-    out = out.withColumn("invalid_fields", F.filter(F.array(*flags), lambda x: x.isNotNull()))
+    out = out.withColumn("invalid_fields", F.array_compact(F.array(*flags).cast("array<string>")))
     out = out.drop(*[f"__ok{i}" for i in range(len(fields))])
     return out.where(F.size("invalid_fields") > 0)
 
 
-def code_value_validation(units: DataFrame, persons: DataFrame, codebook: DataFrame) -> DataFrame:
-    """Coded values not listed in the dictionary for their field, with row counts."""
-    parts = [_coded_values(t, fs) for t in (units, persons) if (fs := coded_fields(codebook, t))]
-    vals = parts[0]
-    for p in parts[1:]:
-        vals = vals.unionByName(p)
-    counts = vals.groupBy("field_name", "code_value").agg(F.count(F.lit(1)).alias("row_count"))
-    codes = codebook.select(F.col("FIELD_NAME").alias("field_name"),
-                            F.col("CODE_ID").alias("code_value")).distinct()
-    return counts.join(codes, ["field_name", "code_value"], "left_anti")
+def invalid_code_counts(flagged: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Unlisted values per field with row counts, from the rows of ``invalid_code_rows``."""
+    pairs = F.array(*[F.when(F.array_contains("invalid_fields", f),
+                             F.struct(F.lit(f), F.col(f).cast("string"))) for f in fields])
+    kind = "array<struct<field_name:string,code_value:string>>"
+    return (flagged.select(F.inline(F.array_compact(pairs.cast(kind))))
+            .groupBy("field_name", "code_value").agg(F.count(F.lit(1)).alias("row_count")))
 
 
 _CODED_CANDIDATES = {

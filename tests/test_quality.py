@@ -42,3 +42,23 @@ def test_invalid_code_rows_flag_fields(spark):
     assert fields == ["VEH_COLOR_ID", "VEH_MAKE_ID"]
     got = {r["CRASH_ID"]: r["invalid_fields"] for r in quality.invalid_code_rows(units, codebook, fields).collect()}
     assert got == {2: ["VEH_COLOR_ID"], 3: ["VEH_MAKE_ID"], 4: ["VEH_COLOR_ID", "VEH_MAKE_ID"]}
+    flagged = quality.invalid_code_rows(units, codebook, fields)
+    assert {tuple(r) for r in quality.invalid_code_counts(flagged, fields).collect()} == {
+        ("VEH_COLOR_ID", "red", 1), ("VEH_COLOR_ID", "PNK", 1), ("VEH_MAKE_ID", "FORDD", 1),
+        ("VEH_MAKE_ID", "KIA", 1)}
+
+
+def test_no_coded_fields_give_no_invalid_rows(spark):
+    units = spark.createDataFrame([(1, "RED")], "CRASH_ID bigint, VEH_COLOR_ID string")
+    codebook = spark.createDataFrame([], "FIELD_NAME string, CODE_ID string, CODE_DESC string")
+    flagged = quality.invalid_code_rows(units, codebook, [])
+    assert flagged.schema["invalid_fields"].dataType.simpleString() == "array<string>"
+    counts = quality.invalid_code_counts(flagged, [])
+    assert counts.columns == ["field_name", "code_value", "row_count"] and counts.count() == 0
+
+
+def test_duplicate_audit_compares_whole_rows_or_keys(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (1, None), (1, None), (2, "b")], "k int, v string")
+    assert [tuple(r) for r in quality.duplicate_row_audit({"t": rows}, ["t"]).collect()] == [("t", 5, 3)]
+    by_key = quality.duplicate_row_audit({"t": rows}, ["t"], keys={"t": ["k"]})
+    assert [tuple(r) for r in by_key.collect()] == [("t", 5, 2)]
