@@ -29,7 +29,9 @@ def county_death_ratio(persons: DataFrame, crashes: DataFrame) -> DataFrame:
     known, or whose crash has no report, are left out.
     """
     places = latest_versions(crashes, cols=["RPT_CNTY_ID", "CRASH_SPEED_LIMIT"])
-    known = persons.where(F.col("PRSN_INJRY_SEV_ID") != "UNKNOWN").distinct()
+    # Placed by crash first, repeated rows are found and joined in one shuffle.
+    known = (persons.where((F.col("PRSN_INJRY_SEV_ID") != "UNKNOWN") & F.col("CRASH_ID").isNotNull())
+             .repartition("CRASH_ID").distinct())
     kinds = (known.join(places, "CRASH_ID")
              .groupBy("RPT_CNTY_ID", "PRSN_TYPE_ID", F.floor(F.col("PRSN_AGE") / 10).alias("age_band"),
                       F.when(F.col("CRASH_SPEED_LIMIT") >= 0, F.col("CRASH_SPEED_LIMIT"))

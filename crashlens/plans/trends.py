@@ -15,7 +15,6 @@ from crashlens.functions.calendar import day_of_week, hours_between, month_start
 from crashlens.functions.values import (
     DRIVER_TYPES, FATAL_SEVERITY, contains, severity_label, severity_level)
 from crashlens.operators.aggregates import count_by
-from crashlens.operators.joins import join_null_safe
 from crashlens.operators.quantiles import exact_median_by
 from crashlens.operators.ranking import top_ranks, top_ranks_within
 from crashlens.operators.versions import as_of, latest_versions
@@ -460,7 +459,8 @@ def driver_zip_quarter_trend(persons: DataFrame, crashes: DataFrame) -> DataFram
 
     A crash counts once per postal code of its drivers; its date is that of
     its current version. ``previous_count`` is the count of the calendar
-    quarter just before (0 when that quarter had none).
+    quarter just before (0 when that quarter had none). A code that falls to no
+    crash has a row for that quarter too, unless the quarter has none at all.
     """
     zips = (drivers(persons).where(F.col("DRVR_ZIP").isNotNull() & F.col("CRASH_ID").isNotNull())
             .select("DRVR_ZIP", "CRASH_ID").distinct())
@@ -468,12 +468,16 @@ def driver_zip_quarter_trend(persons: DataFrame, crashes: DataFrame) -> DataFram
         "CRASH_ID", F.trunc(F.to_date("CRASH_DATE"), "quarter").alias("quarter_start"))
     counts = (zips.join(dates, "CRASH_ID").groupBy("DRVR_ZIP", "quarter_start")
               .agg(F.count(F.lit(1)).alias("crash_count")))
-    w = Window.partitionBy("DRVR_ZIP").orderBy("quarter_start")
-    prev_q = F.lag("quarter_start").over(w)
-    prev_n = F.lag("crash_count").over(w)
-    previous = F.when(prev_q == F.add_months(F.col("quarter_start"), -3), prev_n).otherwise(F.lit(0))
-    return (counts.withColumn("previous_count", previous.cast("bigint"))
-            .withColumn("change", F.col("crash_count") - F.col("previous_count")))
+    following = counts.select("DRVR_ZIP", F.add_months("quarter_start", 3).alias("quarter_start"),
+                              F.lit(0).cast("bigint").alias("crash_count"),
+                              F.col("crash_count").alias("previous_count"))
+    return (counts.withColumn("previous_count", F.lit(0).cast("bigint")).unionByName(following)
+            .groupBy("DRVR_ZIP", "quarter_start")
+            .agg(F.sum("crash_count").alias("crash_count"),
+                 F.sum("previous_count").alias("previous_count"))
+            .join(dates.select("quarter_start").distinct(), "quarter_start", "left_semi")
+            .select("DRVR_ZIP", "quarter_start", "crash_count", "previous_count",
+                    (F.col("crash_count") - F.col("previous_count")).alias("change")))
 
 
 DRIVER_ZIP_QUARTER_TREND_SQL = f"""
@@ -482,11 +486,17 @@ WITH z AS (SELECT DISTINCT DRVR_ZIP, CRASH_ID FROM persons
              AND DRVR_ZIP IS NOT NULL AND CRASH_ID IS NOT NULL),
      q AS (SELECT z.DRVR_ZIP, CAST(date_trunc('quarter', c.CRASH_DATE) AS DATE) AS quarter_start,
                   count(*) AS crash_count
-           FROM z JOIN ({LATEST_CRASHES_SQL}) c ON z.CRASH_ID = c.CRASH_ID GROUP BY 1, 2)
-SELECT a.DRVR_ZIP, a.quarter_start, a.crash_count, coalesce(b.crash_count, 0) AS previous_count,
-       a.crash_count - coalesce(b.crash_count, 0) AS change
-FROM q a LEFT JOIN q b ON a.DRVR_ZIP = b.DRVR_ZIP
-  AND b.quarter_start = CAST(a.quarter_start - INTERVAL 3 MONTH AS DATE)
+           FROM z JOIN ({LATEST_CRASHES_SQL}) c ON z.CRASH_ID = c.CRASH_ID GROUP BY 1, 2),
+     k AS (SELECT DRVR_ZIP, quarter_start FROM q
+           UNION SELECT DRVR_ZIP, CAST(quarter_start + INTERVAL 3 MONTH AS DATE) FROM q)
+SELECT k.DRVR_ZIP, k.quarter_start, coalesce(a.crash_count, 0) AS crash_count,
+       coalesce(b.crash_count, 0) AS previous_count,
+       coalesce(a.crash_count, 0) - coalesce(b.crash_count, 0) AS change
+FROM k LEFT JOIN q a ON k.DRVR_ZIP = a.DRVR_ZIP AND k.quarter_start = a.quarter_start
+       LEFT JOIN q b ON k.DRVR_ZIP = b.DRVR_ZIP
+                    AND b.quarter_start = CAST(k.quarter_start - INTERVAL 3 MONTH AS DATE)
+WHERE k.quarter_start IN (SELECT CAST(date_trunc('quarter', CRASH_DATE) AS DATE)
+                          FROM ({LATEST_CRASHES_SQL}))
 """
 
 
@@ -701,35 +711,40 @@ def county_severity_mix_shift(crashes: DataFrame) -> DataFrame:
     Crashes are taken in their current versions. ``share`` is the class's
     crashes over the county's crashes that year; ``previous_share`` is the
     same for the calendar year before (0 when the county had crashes then
-    but none of this class, NULL when it had no crashes then).
+    but none of this class, NULL when it had no crashes then). A class that
+    falls to none has a row too, if the county had any crash that year.
     """
     cur = latest_versions(crashes, cols=["RPT_CNTY_ID", "CRASH_DATE", "CRASH_SEV_ID"])
     counts = (cur.groupBy("RPT_CNTY_ID", F.year("CRASH_DATE").alias("crash_year"), "CRASH_SEV_ID")
               .agg(F.count(F.lit(1)).alias("crash_count")))
-    totals = (counts.groupBy("RPT_CNTY_ID", "crash_year")
-              .agg(F.sum("crash_count").alias("__total")))
-    shares = join_null_safe(counts, totals, ["RPT_CNTY_ID", "crash_year"]).withColumn(
-        "share", F.col("crash_count") / F.col("__total"))
-    prev_totals = totals.select("RPT_CNTY_ID", (F.col("crash_year") + 1).alias("crash_year"),
-                                F.lit(True).alias("__had_prev"))
-    prev_shares = shares.select("RPT_CNTY_ID", (F.col("crash_year") + 1).alias("crash_year"),
-                                "CRASH_SEV_ID", F.col("share").alias("__prev"))
-    out = join_null_safe(shares, prev_totals, ["RPT_CNTY_ID", "crash_year"], "left")
-    out = join_null_safe(out, prev_shares, ["RPT_CNTY_ID", "crash_year", "CRASH_SEV_ID"], "left")
-    previous = F.when(F.col("__had_prev").isNotNull(), F.coalesce(F.col("__prev"), F.lit(0.0)))
-    return out.select("RPT_CNTY_ID", F.col("crash_year").cast("int").alias("crash_year"),
-                      "CRASH_SEV_ID", "crash_count", "share", previous.alias("previous_share"))
+    following = counts.select("RPT_CNTY_ID", (F.col("crash_year") + 1).alias("crash_year"),
+                              "CRASH_SEV_ID", F.lit(0).cast("bigint").alias("crash_count"),
+                              F.col("crash_count").alias("before"))
+    both = (counts.withColumn("before", F.lit(0).cast("bigint")).unionByName(following)
+            .groupBy("RPT_CNTY_ID", "crash_year", "CRASH_SEV_ID")
+            .agg(F.sum("crash_count").alias("crash_count"), F.sum("before").alias("before")))
+    county = Window.partitionBy("RPT_CNTY_ID", "crash_year")
+    totals = (both.withColumn("total", F.sum("crash_count").over(county))
+              .withColumn("total_before", F.nullif(F.sum("before").over(county), F.lit(0))))
+    return totals.where("total > 0").select(
+        "RPT_CNTY_ID", "crash_year", "CRASH_SEV_ID", "crash_count",
+        (F.col("crash_count") / F.col("total")).alias("share"),
+        (F.col("before") / F.col("total_before")).alias("previous_share"))
 
 
 COUNTY_SEVERITY_MIX_SHIFT_SQL = f"""
 WITH c AS (SELECT RPT_CNTY_ID, CAST(year(CRASH_DATE) AS INT) AS crash_year, CRASH_SEV_ID, count(*) AS n
            FROM ({LATEST_CRASHES_SQL}) GROUP BY 1, 2, 3),
      t AS (SELECT RPT_CNTY_ID, crash_year, sum(n) AS total FROM c GROUP BY 1, 2),
-     s AS (SELECT c.RPT_CNTY_ID, c.crash_year, c.CRASH_SEV_ID, c.n, c.n / t.total AS share FROM c
-           JOIN t ON c.RPT_CNTY_ID IS NOT DISTINCT FROM t.RPT_CNTY_ID AND c.crash_year = t.crash_year)
-SELECT s.RPT_CNTY_ID, s.crash_year, s.CRASH_SEV_ID, s.n AS crash_count, s.share,
-       CASE WHEN pt.total IS NOT NULL THEN coalesce(ps.share, 0.0) END AS previous_share
-FROM s LEFT JOIN t pt ON s.RPT_CNTY_ID IS NOT DISTINCT FROM pt.RPT_CNTY_ID AND pt.crash_year = s.crash_year - 1
-       LEFT JOIN s ps ON s.RPT_CNTY_ID IS NOT DISTINCT FROM ps.RPT_CNTY_ID AND ps.crash_year = s.crash_year - 1
-                     AND s.CRASH_SEV_ID IS NOT DISTINCT FROM ps.CRASH_SEV_ID
+     k AS (SELECT RPT_CNTY_ID, crash_year, CRASH_SEV_ID FROM c
+           UNION SELECT RPT_CNTY_ID, crash_year + 1, CRASH_SEV_ID FROM c)
+SELECT k.RPT_CNTY_ID, k.crash_year, k.CRASH_SEV_ID, coalesce(c.n, 0) AS crash_count,
+       coalesce(c.n, 0) / t.total AS share, CASE WHEN pt.total > 0 THEN coalesce(p.n, 0) / pt.total END
+         AS previous_share
+FROM k JOIN t ON k.RPT_CNTY_ID IS NOT DISTINCT FROM t.RPT_CNTY_ID AND k.crash_year = t.crash_year
+  LEFT JOIN c ON k.RPT_CNTY_ID IS NOT DISTINCT FROM c.RPT_CNTY_ID AND k.crash_year = c.crash_year
+             AND k.CRASH_SEV_ID IS NOT DISTINCT FROM c.CRASH_SEV_ID
+  LEFT JOIN t pt ON k.RPT_CNTY_ID IS NOT DISTINCT FROM pt.RPT_CNTY_ID AND k.crash_year = pt.crash_year + 1
+  LEFT JOIN c p ON k.RPT_CNTY_ID IS NOT DISTINCT FROM p.RPT_CNTY_ID AND k.crash_year = p.crash_year + 1
+               AND k.CRASH_SEV_ID IS NOT DISTINCT FROM p.CRASH_SEV_ID
 """

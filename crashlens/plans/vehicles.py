@@ -48,8 +48,7 @@ def vehicle_master_records(units: DataFrame, crashes: DataFrame) -> DataFrame:
     times = latest_versions(crashes, cols=["CRASH_DATE"]).select(
         "CRASH_ID", F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"),
                                      F.col("CRASH_DATE")).alias("time"))
-    seen = (units.where(vin_is_well_formed("VIN")).select("CRASH_ID", "VIN", *ATTRIBUTES).distinct()
-            .join(times, "CRASH_ID", "left")
+    seen = (units.where(vin_is_well_formed("VIN")).join(times, "CRASH_ID", "left")
             .select("CRASH_ID", "VIN", "time", F.inline(_sightings(units))).distinct())
     values = seen.groupBy("VIN", "attribute", "text", "number").agg(
         F.count(F.lit(1)).alias("n"), F.coalesce(-F.max("time"), F.lit(NEVER)).alias("age"))
