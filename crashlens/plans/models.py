@@ -28,7 +28,7 @@ from crashlens.functions.values import contains
 from crashlens.operators.versions import best_versions, latest_versions
 from crashlens.plans.reports import KEY
 from crashlens.schema import PERSON_KEY
-from crashlens.session import stored
+from crashlens.session import fresh_dir, stored
 
 MISSING = "__missing__"
 
@@ -111,14 +111,17 @@ def score_halves(features: DataFrame, fit: Callable[[DataFrame], PipelineModel],
     """Scores every row with a model fitted on the other half of the crashes.
 
     The models go to ``even_crashes`` and ``odd_crashes`` below ``model_path``,
-    named for the crashes they were fitted on. Existing models are not replaced.
+    or a new folder, named for the crashes they were fitted on. Existing models
+    are not replaced. Rows are scored by the stored models: a model just fitted
+    still holds its training summary and with it the session, which tasks can't
+    always be sent.
     """
+    base = model_path or fresh_dir(features.sparkSession, "models")
     scored = []
     for name, half in (("even", in_even_crash()), ("odd", ~in_even_crash())):
-        model = fit(features.where(half))
-        if model_path:
-            model.save(f"{model_path}/{name}_crashes")
-        scored.append(score(model, features.where(~half)))
+        path = f"{base}/{name}_crashes"
+        fit(features.where(half)).save(path)
+        scored.append(score(PipelineModel.load(path), features.where(~half)))
     return scored[0].unionByName(scored[1])
 
 

@@ -8,11 +8,13 @@ import tempfile
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from crashlens.plans import models
 from crashlens.schema import PERSON_KEY
 from crashlens.sources.tables import CrashTables
+from tests.conftest import table
 
 
 def test_fatality_risk_held_out_quality(spark, data_root):
@@ -36,6 +38,20 @@ def test_fatality_risk_held_out_quality(spark, data_root):
     PipelineModel.load(f"{path}/odd_crashes")
 
 
+def test_fatality_risk_in_a_session_that_has_observed_rows(spark):
+    spark.range(3).observe(Observation(), F.count(F.lit(1)).alias("n")).collect()
+    # Made-up persons: every third one is killed.
+    persons = table(spark, "persons", [
+        (i, 1, 1, "KILLED" if i % 3 == 0 else "NOT INJURED", "DRIVER", "MALE", "NA", "NA", "NA", i)
+        for i in range(1, 41)], [*PERSON_KEY, "PRSN_INJRY_SEV_ID", "PRSN_TYPE_ID", "PRSN_GNDR_ID",
+                                 "PRSN_HELMET_ID", "PRSN_ALC_RSLT_ID", "DRVR_LIC_CLS_ID", "PRSN_AGE"])
+    units = table(spark, "units", [], ["CRASH_ID", "UNIT_NBR", *models.UNIT_FEATURE_COLUMNS])
+    crashes = table(spark, "crashes", [], ["CRASH_ID", "RPT_SEQ_NBR", "CRASH_DATE",
+                                           "CRASH_SPEED_LIMIT", "WTHR_COND_ID", "LIGHT_COND_ID"])
+    found = models.person_fatality_risk_scores(persons, units, crashes).collect()
+    assert len(found) == 40 and all(0 < r["risk"] < 1 for r in found)
+
+
 def test_other_models_shapes(spark, sf001):
     t = CrashTables.from_folder(spark, sf001)
     sev = models.injury_severity_classifier(t.persons, t.units, t.crashes)
