@@ -91,10 +91,14 @@ def crash_site_history(crashes: DataFrame, km: float = 1.0, days: int = 365) ->
 
     def near(later: DataFrame, earlier: DataFrame, on: list[str], when: Column, keys: list[str],
              name: str) -> DataFrame:
-        """Sums of the earlier rows around each later one."""
+        """Sums of the earlier rows around each later one.
+
+        The later rows are spread over their cells just before the join, so
+        their size isn't known when it is planned; neither side is broadcast.
+        """
         earlier = grid.placed(earlier).select(
             "band", "cell", *on, *[F.col(c).alias(f"e_{c}") for c in ("lat", "lon", *keys, "n", "fatal")])
-        pairs = grid.spread(later).join(earlier, ["band", "cell", *on]).where(
+        pairs = grid.spread(later).hint("merge").join(earlier, ["band", "cell", *on]).where(
             when & (distance_km("lat", "lon", "e_lat", "e_lon") <= km))
         return pairs.groupBy("lat", "lon", *keys).agg(F.sum("e_n").alias(name),
                                                       F.sum("e_fatal").alias(f"{name}_fatal"))

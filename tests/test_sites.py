@@ -63,3 +63,13 @@ def test_latest_version_decides_the_place(spark):
     got = crash_site_history(table(spark, "crashes", rows, COLS)).collect()
     assert sorted(map(tuple, got)) == [(1, 0, 0), (2, 1, 0), (3, 0, 0)]
     assert crash_site_history(table(spark, "crashes", [], COLS)).collect() == []
+
+
+def test_rows_spread_over_their_cells_are_not_broadcast(spark, capsys):
+    rows = [(i, 1, dt.datetime(2022, 5, 1 + i // 2, i), FATAL, 10.0, 10.0) for i in range(6)]
+    found = crash_site_history(table(spark, "crashes", rows, COLS))
+    assert {r[0]: r[1] for r in found.collect()} == {i: i for i in range(6)}
+    found.explain()
+    plan = capsys.readouterr().out.split("Initial Plan")[0]
+    assert "SortMergeJoin [band" in plan
+    assert "BroadcastHashJoin [band" not in plan
