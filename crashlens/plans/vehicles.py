@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ ATTRIBUTES = ("VEH_MAKE_ID", "VEH_MOD_YEAR", "VEH_BODY_STYL_ID", "VEH_COLOR_ID",
 LASTING = ("VEH_MAKE_ID", "VEH_MOD_YEAR")
 #: Texts and numbers that stand for no value, in any attribute.
 NO_VALUES = ("NA", "UNKNOWN", "98", "99", "9999")
+#: Sightings that one task takes apart into their attribute values.
+TASK_ROWS = 100_000
 EPOCH = "1970-01-01 00:00:00"
 NEVER = 2 ** 63 - 1
 
@@ -43,12 +47,16 @@ def vehicle_master_records(units: DataFrame, crashes: DataFrame) -> DataFrame:
     last, then the smallest. ``contradictory`` marks vehicles seen with several
     makes or model years, as cloned or mistyped numbers are. Values are counted
     before they are brought together by VIN, so a number that fills a large
-    part of the table is no burden to a single task.
+    part of the table is no burden to a single task. A sighting becomes up to six
+    rows, which a task keeps in memory to tell them apart, so the number of tasks
+    grows with the table.
     """
+    tasks = math.ceil(units.count() / TASK_ROWS) or 1
     times = latest_versions(crashes, cols=["CRASH_DATE"]).select(
         "CRASH_ID", F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"),
                                      F.col("CRASH_DATE")).alias("time"))
-    seen = (units.where(vin_is_well_formed("VIN")).join(times, "CRASH_ID", "left")
+    seen = (units.where(vin_is_well_formed("VIN")).repartition(tasks, "CRASH_ID")
+            .join(times.repartition(tasks, "CRASH_ID").hint("merge"), "CRASH_ID", "left")
             .select("CRASH_ID", "VIN", "time", F.inline(_sightings(units))).distinct())
     values = seen.groupBy("VIN", "attribute", "text", "number").agg(
         F.count(F.lit(1)).alias("n"), F.coalesce(-F.max("time"), F.lit(NEVER)).alias("age"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from crashlens.plans import vehicles
 from crashlens.plans.vehicles import vehicle_master_records
 from tests.conftest import table
 
@@ -43,3 +44,14 @@ def test_malformed_numbers_and_empty_tables(spark):
     assert merged(spark, []) == {}
     nothing = [(1, 1, A, "UNKNOWN", 98, None, "NA", "OTHER")]
     assert merged(spark, nothing) == {A: (None, None, None, None, None, 1, False)}
+
+
+def test_sightings_are_taken_apart_by_more_tasks_in_a_larger_table(spark, monkeypatch, capsys):
+    monkeypatch.setattr(vehicles, "TASK_ROWS", 2)
+    units = table(spark, "units", [(i, 1, A, "FORD", 2001, "SEDAN", "RED", "TX") for i in range(21)],
+                  UNIT)
+    crashes = table(spark, "crashes", [], ["CRASH_ID", "RPT_SEQ_NBR", "CRASH_DATE"])
+    found = vehicle_master_records(units, crashes)
+    found.explain()
+    assert ", 11), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert [tuple(r) for r in found.collect()] == [(A, "FORD", 2001, "SEDAN", "RED", "TX", 21, False)]
