@@ -92,11 +92,17 @@ def person_features(persons: DataFrame, units: DataFrame, crashes: DataFrame) ->
     return joined.fillna(MISSING, subset=list(PERSON_CATEGORIES))
 
 
-def _encoder(categories: Sequence[str]) -> list:
+def _encoder(categories: Sequence[str], unseen_column: bool = True) -> list:
+    """Stages that turn ``categories`` into one vector of zeros and ones.
+
+    A value that was not seen in training gets a column of its own, which is
+    zero in all training rows, or without ``unseen_column`` no column.
+    """
     idx = [f"{c}__idx" for c in categories]
     vec = [f"{c}__vec" for c in categories]
     return [StringIndexer(inputCols=list(categories), outputCols=idx, handleInvalid="keep"),
-            OneHotEncoder(inputCols=idx, outputCols=vec, handleInvalid="keep"),
+            OneHotEncoder(inputCols=idx, outputCols=vec,
+                          handleInvalid="keep" if unseen_column else "error"),
             VectorAssembler(inputCols=vec, outputCol="features")]
 
 
@@ -214,12 +220,22 @@ def unit_features(units: DataFrame, persons: DataFrame, crashes: DataFrame) -> D
 
 
 def fit_casualty_model(features: DataFrame) -> PipelineModel:
-    """Poisson regression (log link) of casualties per unit on unit features."""
+    """Poisson regression (log link) of casualties per unit on unit features.
+
+    Every iteration of the fit reads all rows, so they are encoded once and kept.
+    Columns that are zero throughout would make its equations singular; they are
+    then solved only roughly, and the fit does not settle within its iterations.
+    """
     train = features.where(F.col("casualties").isNotNull()).withColumn(
         "label", F.col("casualties").cast("double"))
+    encoder = Pipeline(stages=_encoder(UNIT_CATEGORIES, unseen_column=False)).fit(train)
     glm = GeneralizedLinearRegression(family="poisson", link="log", maxIter=50, regParam=1e-3,
                                       featuresCol="features", labelCol="label")
-    return Pipeline(stages=_encoder(UNIT_CATEGORIES) + [glm]).fit(train)
+    encoded = encoder.transform(train).select("features", "label").persist()
+    try:
+        return PipelineModel([*encoder.stages, glm.fit(encoded)])
+    finally:
+        encoded.unpersist()
 
 
 def unit_casualty_regression(units: DataFrame, persons: DataFrame, crashes: DataFrame,

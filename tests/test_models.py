@@ -122,3 +122,25 @@ def test_hotspots_assign_each_crash_to_its_nearest_center(spark, sf001):
         dist = {h: (r["LATITUDE"] - c[0]) ** 2 + (r["LONGITUDE"] - c[1]) ** 2
                 for h, c in centers.items()}
         assert dist[r["hotspot"]] <= min(dist.values()) + 1e-9
+
+
+def test_casualty_model_settles_and_encodes_its_rows_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(rows):
+        for row in rows:
+            read.add(1)
+            yield row
+
+    # Made-up units with three values in each category.
+    rows = [(*(str((i * 7 + i // (k + 2)) % 3) for k in range(len(models.UNIT_CATEGORIES))),
+             1 if i % 5 == 0 else 0) for i in range(300)]
+    schema = ", ".join(f"{c} string" for c in models.UNIT_CATEGORIES) + ", casualties int"
+    feats = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).mapPartitions(counted),
+                                  schema)
+    model = models.fit_casualty_model(feats)
+    assert read.value <= 4 * len(rows)
+    assert model.stages[-1].summary.numIterations < 50
+    unseen = spark.createDataFrame([("new",) * len(models.UNIT_CATEGORIES)],
+                                   list(models.UNIT_CATEGORIES))
+    assert model.transform(unseen).first()["prediction"] > 0
