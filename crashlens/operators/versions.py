@@ -70,11 +70,10 @@ def append_reduced(spark: SparkSession, path: str, updates: DataFrame,
     apply the same ``reduce`` (``read_reduced``), which must combine any number
     of rows per key into one, whatever their order, and be idempotent; so rows
     appended again by a replayed batch change nothing. ``compact`` folds the
-    appended rows into one row per key. Without updates an empty table is made.
+    appended rows into one row per key. ``updates`` are computed only once, so
+    without any an empty file is appended.
     """
     made = _generations(spark, path)
-    if made and updates.isEmpty():
-        return
     target = made[-1] if made else f"{path.rstrip('/')}/{GENERATION}{0:09d}"
     reduce(updates).write.mode("append").parquet(target)
 

@@ -82,7 +82,7 @@ def start_daily_county_counts(source: DataFrame, table: str, checkpoint: str,
     the same as replacing it, and a replayed batch changes nothing. Read the
     table with ``read_table(spark, table, largest_count)``.
     """
-    merge = merge_batch(table, largest_count, compact_every)
+    merge = merge_batch(table, largest_count, compact_every, one_per_key=True)
     writer = daily_county_counts(source).writeStream.outputMode("update").foreachBatch(merge)
     return start(writer, checkpoint, trigger)
 

@@ -17,9 +17,13 @@ KEPT_GENERATIONS = 2
 
 
 def merge_batch(target: str, reduce: Callable[[DataFrame], DataFrame],
-                compact_every: int = COMPACT_EVERY) -> Callable[[DataFrame, int], None]:
+                compact_every: int = COMPACT_EVERY, one_per_key: bool = False
+                ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function appending each batch reduced per key to ``target``.
 
+    Batches that hold ``one_per_key`` row already, as those of a streaming
+    aggregation do, are appended as they are, without grouping them again.
+
     Every ``compact_every`` batches the table is compacted to one row per
     key. A replayed batch appends rows that the reducer folds away. Of the
     generations that this run has compacted, all but the newest are removed.
@@ -28,7 +32,7 @@ def merge_batch(target: str, reduce: Callable[[DataFrame], DataFrame],
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        append_reduced(spark, target, batch, reduce)
+        append_reduced(spark, target, batch, (lambda rows: rows) if one_per_key else reduce)
         if compact_every and batch_id % compact_every == compact_every - 1:
             made.append(compact(spark, target, reduce))
             while len(made) > KEPT_GENERATIONS:

@@ -72,6 +72,23 @@ def test_daily_counts_count_each_original_once(spark, arrivals):
     assert got == {("Travis", 1): 2, (None, 2): 2}
 
 
+def test_running_counts_are_appended_without_grouping_them_again(spark, arrivals, monkeypatch):
+    grouped = []
+
+    def largest_count(df):
+        grouped.append(df)
+        return df
+
+    monkeypatch.setattr(crash_versions, "largest_count", largest_count)
+    src = read_stream(spark, f"{arrivals}/in/batch=*", "crashes", files_per_trigger=1)
+    crash_versions.start_daily_county_counts(src, f"{arrivals}/daily", f"{arrivals}/ckpt"
+                                             ).awaitTermination()
+    assert not grouped
+    rows = versions.read_merged(spark, f"{arrivals}/daily").collect()
+    assert sorted((r[0] or "", r[1].day, r[2]) for r in rows) == [
+        ("", 2, 1), ("", 2, 2), ("Travis", 1, 2)]
+
+
 def test_fatal_alerts_once_with_earliest_fatal_version(spark, arrivals):
     src = read_stream(spark, f"{arrivals}/in/batch=*", "crashes", files_per_trigger=1)
     crash_versions.start_fatal_alerts(src, f"{arrivals}/alerts", f"{arrivals}/ckpt"

@@ -77,6 +77,20 @@ def test_append_then_compact_keeps_the_folded_table(spark):
     assert bag(read_reduced(spark, path, highest).collect()) == expected
 
 
+def test_updates_are_computed_once(spark):
+    path, computed = scratch(), spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        computed.add(1)
+        return row
+
+    for _ in range(2):
+        rows = spark.sparkContext.parallelize(ROWS, 1).map(counted)
+        append_reduced(spark, path, spark.createDataFrame(rows, SCHEMA), highest)
+    assert computed.value == 2 * len(ROWS)
+    assert read_merged(spark, path).count() == 4
+
+
 def test_failed_compaction_leaves_the_table(spark):
     path = scratch()
     append_reduced(spark, path, spark.createDataFrame(ROWS, SCHEMA), highest)
