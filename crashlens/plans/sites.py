crash_site_history repeats its rows less to find neighbours

Symptom: The job shuffled about ten times as many bytes as its input has.
Evidence: Each crash was copied to nine cells for each of two periods, and again to
nine cells for the first and the last day: 36 rows per crash and three quarters of all
shuffled bytes.
Fix: Later crashes are now copied to the cells in reach and earlier ones to the times
they count in, never one row for both. Cells are wider, most of all where only crashes
of the same day meet, and latitudes are compared before distances are computed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 899 -> 497 s, shuffle 5.68 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 289 -> 352 MB; at 6 GB of input CPU 4542 -> 2094 s, shuffle 37.28 -> 14.64 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 80 -> 25 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 940 -> 524 s, shuffle 5.80 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 289 -> 352 MB.

@@ -24,11 +24,16 @@ def distance_km(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
 
 
 class Grid:
-    """Cells of about ``km`` a side, in bands of latitude; columns wrap around the globe."""
+    """Cells to find places within ``km``, in bands of latitude; columns wrap around the globe.
 
-    def __init__(self, km: float):
+    A cell is about ``side`` km high and wide. In wider cells a place reaches
+    into fewer of them, but more places meet in each.
+    """
+
+    def __init__(self, km: float, side: float):
         self.angle = math.degrees(km / EARTH_KM)
-        self.height = self.angle * 1.001
+        self.reach = self.angle * 1.001
+        self.height = math.degrees(side / EARTH_KM)
 
     def band(self, lat: Column) -> Column:
         return F.floor((lat + 90) / self.height)
@@ -51,8 +56,8 @@ class Grid:
 
     def spread(self, df: DataFrame) -> DataFrame:
         """Each row once for every cell that may hold a place within ``km``."""
-        df = df.withColumn("band", F.explode(F.sequence(self.band(F.col("lat")) - 1,
-                                                        self.band(F.col("lat")) + 1)))
+        df = df.withColumn("band", F.explode(F.sequence(self.band(F.col("lat") - self.reach),
+                                                        self.band(F.col("lat") + self.reach))))
         ratio = F.lit(math.sin(math.radians(self.angle))) / F.cos(F.radians("lat"))
         reach = F.when(F.abs("lat") + self.angle >= 90, 180.0).otherwise(
             F.degrees(F.asin(F.least(ratio, F.lit(1.0)))) * 1.001)
@@ -74,8 +79,11 @@ def crash_site_history(crashes: DataFrame, km: float = 1.0, days: int = 365) ->
     Whole days between two crashes are compared by their counts; only for the
     first and last day of the period do exact times matter. So a place that
     many records share, such as a default location, costs a few rows a day.
+
+    To meet, later rows are repeated for each cell in reach and earlier ones for
+    each time they count in; no row is repeated for both. Few crashes share a
+    day, so those compared by exact times meet in wider cells.
     """
-    grid = Grid(km)
     latest = latest_versions(crashes, cols=["CRASH_DATE", "CRASH_SEV_ID", "LATITUDE", "LONGITUDE"])
     located = F.col("LATITUDE").between(-90, 90) & F.col("LONGITUDE").between(-180, 180)
     moment = F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col("CRASH_DATE"))
@@ -89,37 +97,35 @@ def crash_site_history(crashes: DataFrame, km: float = 1.0, days: int = 365) ->
         return rows.where("lat IS NOT NULL").groupBy("lat", "lon", *keys).agg(
             F.count(F.lit(1)).alias("n"), F.sum("fatal").alias("fatal"))
 
-    def near(later: DataFrame, earlier: DataFrame, on: list[str], when: Column, keys: list[str],
-             name: str) -> DataFrame:
+    def near(grid: Grid, later: DataFrame, earlier: DataFrame, on: str, when: Column,
+             keys: list[str], name: str) -> DataFrame:
         """Sums of the earlier rows around each later one.
 
         The later rows are spread over their cells just before the join, so
         their size isn't known when it is planned; neither side is broadcast.
+        They stand on the right, whose rows of one key the join keeps in memory:
+        in a crowded cell they are the fewer.
         """
         earlier = grid.placed(earlier).select(
-            "band", "cell", *on, *[F.col(c).alias(f"e_{c}") for c in ("lat", "lon", *keys, "n", "fatal")])
-        pairs = grid.spread(later).hint("merge").join(earlier, ["band", "cell", *on]).where(
-            when & (distance_km("lat", "lon", "e_lat", "e_lon") <= km))
+            "band", "cell", on, *[F.col(c).alias(f"e_{c}") for c in ("lat", "lon", *keys, "n", "fatal")])
+        pairs = earlier.join(grid.spread(later).hint("merge"), ["band", "cell", on]).where(
+            when & (F.abs(F.col("lat") - F.col("e_lat")) <= grid.reach)
+            & (distance_km("lat", "lon", "e_lat", "e_lon") <= km))
         return pairs.groupBy("lat", "lon", *keys).agg(F.sum("e_n").alias(name),
                                                       F.sum("e_fatal").alias(f"{name}_fatal"))
 
     by_day, by_moment = counted("day"), counted("t", "day")
-    # Whole days: both sides fall into periods; a day looks back into its own and the one before.
+    # Whole days: a day counts for later ones in its own period and the next one.
     period = F.floor(F.col("day") / days)
-    back = by_day.select("lat", "lon", "day", F.explode(F.array(period, period - 1)).alias("period"))
     gap = F.col("day") - F.col("e_day")
-    whole = near(back, by_day.withColumn("period", period), ["period"],
+    whole = near(Grid(km, 1.5 * km), by_day.select("lat", "lon", "day", period.alias("period")),
+                 by_day.withColumn("period", F.explode(F.array(period, period + 1))), "period",
                  (gap >= 1) & (gap < days), ["day"], "whole")
-    # First and last day: crashes of the first day are moved on by the length of the period.
-    moved = F.explode(F.array(F.lit(0), F.lit(days))).alias("moved")
-    ends = by_moment.select("lat", "lon", "t", "day", "n", "fatal", moved).select(
-        "lat", "lon", (F.col("t") + F.col("moved") * DAY).alias("t"),
-        (F.col("day") + F.col("moved")).alias("on_day"), "n", "fatal", "moved")
-    inside = F.when(F.col("moved") == 0, F.col("e_t") < F.col("t")).otherwise(
-        F.col("e_t") >= F.col("t"))
-    edge = near(by_moment.select("lat", "lon", "t", F.col("day").alias("on_day"),
-                                 F.explode(F.array(F.lit(0), F.lit(days))).alias("moved")),
-                ends, ["on_day", "moved"], inside, ["t"], "edge")
+    # First and last day: exact times decide on the day itself and on the one that ends the period.
+    age = F.col("t") - F.col("e_t")
+    edge = near(Grid(km, 8 * km), by_moment.select("lat", "lon", "t", F.col("day").alias("on_day")),
+                by_moment.withColumn("on_day", F.explode(F.array("day", F.col("day") + days))),
+                "on_day", (age > 0) & (age <= days * DAY), ["t"], "edge")
 
     def total(suffix: str, name: str) -> Column:
         both = [F.coalesce(f"{part}{suffix}", F.lit(0)) for part in ("whole", "edge")]

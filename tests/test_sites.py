@@ -6,7 +6,7 @@ import datetime as dt
 import math
 import random
 
-from crashlens.plans.sites import crash_site_history
+from crashlens.plans.sites import Grid, crash_site_history
 from tests.conftest import table
 
 COLS = ["CRASH_ID", "RPT_SEQ_NBR", "CRASH_DATE", "CRASH_SEV_ID", "LATITUDE", "LONGITUDE"]
@@ -65,6 +65,33 @@ def test_latest_version_decides_the_place(spark):
     assert crash_site_history(table(spark, "crashes", [], COLS)).collect() == []
 
 
+def test_crashes_without_a_date_have_no_neighbours(spark):
+    day = dt.datetime(2022, 5, 1)
+    rows = [(1, 1, None, FATAL, 10.0, 10.0), (2, 1, day, FATAL, 10.0, 10.0), (3, 1, None, None, None, 10.0),
+            (4, 1, day + dt.timedelta(365), None, 10.0, 10.0)]
+    got = crash_site_history(table(spark, "crashes", rows, COLS)).collect()
+    assert sorted(map(tuple, got)) == [(1, 0, 0), (2, 0, 0), (3, None, None), (4, 1, 1)]
+
+
+def test_places_are_repeated_only_for_cells_in_reach(spark):
+    rng = random.Random(5)
+    places = spark.createDataFrame(
+        [(rng.uniform(29, 31), rng.uniform(-98, -96)) for _ in range(400)], "lat double, lon double")
+    wide, narrow = (Grid(1.0, side).spread(places).count() / 400 for side in (8.0, 1.5))
+    assert 1 < wide < 2 and narrow < 7
+
+
+def test_later_crashes_are_repeated_for_cells_only(spark, capsys):
+    rows = [(1, 1, dt.datetime(2022, 5, 1), FATAL, 10.0, 10.0)]
+    crash_site_history(table(spark, "crashes", rows, COLS)).explain()
+    joins = capsys.readouterr().out.split("SortMergeJoin [band")[1:]
+    assert len(joins) == 2
+    for join in joins:
+        earlier, later = join.split("Exchange hashpartitioning(band")[1:3]
+        assert earlier.count("Generate explode") == 1
+        assert later.split("Exchange")[0].count("Generate explode") == 2
+
+
 def test_rows_spread_over_their_cells_are_not_broadcast(spark, capsys):
     rows = [(i, 1, dt.datetime(2022, 5, 1 + i // 2, i), FATAL, 10.0, 10.0) for i in range(6)]
     found = crash_site_history(table(spark, "crashes", rows, COLS))
