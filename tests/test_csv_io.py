@@ -125,6 +125,17 @@ def test_ingest_counts_and_overwrites(spark, sf0001):
             spark.read.parquet(f"{sf0001}/{name}.parquet").collect())
 
 
+def test_ingest_counts_exports_while_it_converts_them(spark):
+    # Made-up damage notes: repeats, an empty value, a blank line, and an export without rows.
+    base = scratch()
+    exports = {"damages": write_text(f"{base}/damages.csv", "CRASH_ID,DAMAGED_PROPERTY\n1,FENCE\n1,FENCE\n\n2,\n"),
+               "charges": write_text(f"{base}/charges.csv", "CRASH_ID,CHARGE\n")}
+    counts = ingest_tables(spark, exports, f"{base}/typed")
+    assert not any(".csv" in path for path in counts.inputFiles())
+    assert sorted(map(tuple, counts.collect())) == [("charges", 0, 0), ("damages", 3, 3)]
+    assert [kind for _, kind in counts.dtypes] == ["string", "bigint", "bigint"]
+
+
 def test_lazy_tables_missing_file_is_fine_until_used(spark, sf0001):
     paths = {"units": f"{sf0001}/units.parquet", "restrictions": f"{scratch()}/missing.parquet"}
     tables = load_tables(spark, paths, fmt="parquet")
