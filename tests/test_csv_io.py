@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from crashlens.plans import reports
 from crashlens.schema import TABLE_TYPES
 from crashlens.sources.csv import export_table, scan_csv, write_report
-from crashlens.sources.ingest import ingest_tables, read_typed_csv
+from crashlens.sources.ingest import has_broken_lines, ingest_tables, read_typed_csv
 from crashlens.sources.tables import CrashTables, load_tables, table_row_counts
 from tests.conftest import bag
 
@@ -167,6 +167,16 @@ def test_multi_line_values_need_the_option(spark):
                                                     (2, "CLEAR")]
 
 
+def test_broken_lines_are_found_by_their_quotes(spark):
+    # Made-up lines with quotes in awkward places.
+    texts = {"1,PLAIN\n": False, "": False, '1,"A, B"\n': False, '1,"A ""B"" C"\n': False,
+             '1,"\u00e9 \u00fc"\n': False, '1,"\u00e9\n\u00fc"\n': True, '1,"A\nB"\n': True,
+             '1,"A \\"\nB"\n': True}
+    base = scratch()
+    for i, (text, broken) in enumerate(texts.items()):
+        assert has_broken_lines(spark, write_text(f"{base}/{i}.csv", text)) is broken, text
+
+
 def test_ingest_keeps_values_with_line_breaks(spark):
     # Made-up damage notes, one of which runs over three lines.
     path = write_text(f"{scratch()}/damages.csv", 'CRASH_ID,DAMAGED_PROPERTY\n1,"FENCE\n\n2,OWNER"\n2,NONE\n')
